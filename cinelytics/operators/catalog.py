@@ -507,3 +507,20 @@ def fetch_payloads(
 def fetch_requests(movies: DataFrame, links: DataFrame) -> DataFrame:
     """Distinct linked external ids to request."""
     return link_movies(movies, links).select("tmdbId").distinct()
+
+
+def refresh_catalog(stored: DataFrame, new_payloads: DataFrame) -> DataFrame:
+    """Merge newly arrived responses into a stored enriched catalog.
+
+    A row is replaced when its tmdbId has a status-200 response among
+    `new_payloads` (all later than what built `stored`): its description and
+    error are recomputed from the latest such response. Other rows are kept as
+    stored; repeated link rows stay repeated. Applying the same responses again
+    gives the same table. Write the result to a new location.
+    """
+    changed = decoded_latest(new_payloads)
+    kept = stored.join(changed.select("tmdbId"), "tmdbId", "left_anti")
+    replaced = attach_descriptions(stored.drop("description", "error"), changed).join(
+        changed.select("tmdbId"), "tmdbId", "left_semi"
+    )
+    return kept.select(*stored.columns).unionByName(replaced.select(*stored.columns))

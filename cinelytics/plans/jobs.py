@@ -10,10 +10,15 @@ checkpoint directory.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinelytics.operators import approx, catalog, profile, ratings, reshape
-from cinelytics.sources.collections import read_table, schema_report as _schema_report
-from cinelytics.sources.schemas import USERS
+from cinelytics.functions.columns import dot
+from cinelytics.operators import approx, catalog, cluster, merge, profile, ratings, recommend, reshape
+from cinelytics.sources import ingest
+from cinelytics.session import fresh_path, stable_path
+from cinelytics.sources.collections import read_table, table_path, write_collection
+from cinelytics.sources.collections import schema_report as _schema_report
+from cinelytics.sources.schemas import DECLARED, USERS
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -246,3 +251,208 @@ def approx_daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
 def sample_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.sample_ratings(_t(spark, base_dir, "rating_events"), fraction=0.01, seed=1)
 
+
+
+# Rating models -----------------------------------------------------------------
+
+
+def _triples(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reshape.rating_triples(_t(spark, base_dir, "users"))
+
+
+def _model_path(spark: SparkSession, base_dir: str, model_path: str | None) -> str:
+    """The saved model of a data folder lives at one stable place unless named."""
+    return model_path or stable_path(spark, "als_model", base_dir)
+
+
+def als_fit(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit ALS (rank 10, 10 iterations, regularisation 0.1, seed 1) on all ratings,
+    save it, and return its factors as (side, id, features)."""
+    model = recommend.als_fit(_triples(spark, base_dir).cache())
+    model.write().overwrite().save(model_path or fresh_path(spark, "als_fit"))
+    return recommend.factor_table(model)
+
+
+def evaluate_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit on the hash-split training rows; held-out RMSE against the training mean."""
+    triples = _triples(spark, base_dir)
+    train, test = recommend.split_rows(triples, "42")
+    train = train.cache()
+    model = recommend.als_fit(train)
+    mean = train.agg(F.avg("rating")).scalar()
+    u = recommend.user_factors(model).withColumnRenamed("features", "uf")
+    m = recommend.movie_factors(model).withColumnRenamed("features", "mf")
+    joined = test.join(u, "user_id", "left").join(m, "movie_id", "left")
+    ok = F.col("uf").isNotNull() & F.col("mf").isNotNull()
+    err = F.col("rating").cast("double") - dot("uf", "mf")
+    base_err = F.col("rating").cast("double") - mean
+    return joined.agg(
+        F.round(F.sqrt(F.avg(F.when(ok, err * err))), 6).alias("rmse"),
+        F.round(F.sqrt(F.avg(F.when(ok, base_err * base_err))), 6).alias("baseline_rmse"),
+        F.count_if(ok).alias("n_scored"),
+        F.count_if(~ok).alias("n_dropped"),
+    )
+
+
+def grid_search(spark: SparkSession, base_dir: str, parallelism: int = 3) -> DataFrame:
+    """All 27 (rank, max_iter, reg_param) trials on the outer training split."""
+    train, _ = recommend.split_rows(_triples(spark, base_dir), "42")
+    trials, _ = recommend.grid_search(train, parallelism=parallelism)
+    return trials
+
+
+def fit_or_load_model(
+    spark: SparkSession, base_dir: str, model_path: str | None = None, parallelism: int = 3
+) -> DataFrame:
+    """Load or search-and-train the rating model, then score the held-out split."""
+    triples = _triples(spark, base_dir)
+    result = recommend.fit_or_load(triples, _model_path(spark, base_dir, model_path), parallelism=parallelism)
+    _, test = recommend.split_rows(triples, "42")
+    metrics = recommend.evaluate(
+        test, recommend.user_factors(result.model), recommend.movie_factors(result.model), round_scores=False
+    )
+    p = result.params
+    return metrics.select(
+        F.lit(p.rank).cast("int").alias("rank"),
+        F.lit(p.max_iter).cast("int").alias("max_iter"),
+        F.lit(p.reg_param).cast("double").alias("reg_param"),
+        F.col("rmse").alias("test_rmse"),
+        "n_scored",
+        "n_dropped",
+        F.lit(result.loaded).alias("loaded"),
+    )
+
+
+def recommend_titles(
+    spark: SparkSession, base_dir: str, user_id: int | None = None, k: int = 7, min_count: int = 100,
+    model_path: str | None = None,
+) -> DataFrame:
+    """One user's top k popular movies under the fit-or-loaded model, with titles."""
+    users = _t(spark, base_dir, "users")
+    movies = _t(spark, base_dir, "movies")
+    model = recommend.fit_or_load(
+        reshape.rating_triples(users), _model_path(spark, base_dir, model_path), parallelism=3
+    ).model
+    popular = ratings.popular_movies(users, min_count)
+    candidates = recommend.popular_candidates(popular, recommend.movie_factors(model))
+    uid = F.lit(user_id) if user_id is not None else users.agg(F.min("_id")).scalar()
+    top = recommend.recommend_for_user(uid, candidates, recommend.user_factors(model), k)
+    return recommend.with_titles(movies, top)
+
+
+def recommend_all_users(
+    spark: SparkSession, base_dir: str, out_path: str | None = None, k: int = 7, min_count: int = 100
+) -> DataFrame:
+    """Top k popular unseen movies for every user under ALS on all ratings, written as a table."""
+    users = _t(spark, base_dir, "users")
+    model = recommend.als_fit(reshape.rating_triples(users).cache())
+    popular = ratings.popular_movies(users, min_count)
+    candidates = recommend.popular_candidates(popular, recommend.movie_factors(model))
+    seen = (
+        users.select(F.col("_id").alias("user_id"), F.explode("movies.movieId").alias("movie_id"))
+        .where(F.col("movie_id").isNotNull())
+        .join(popular.select("movie_id"), "movie_id", "left_semi")
+    )
+    recs = recommend.recommend_for_all(recommend.user_factors(model), candidates, k, seen=seen)
+    path = out_path or fresh_path(spark, "recommend_all_users")
+    write_collection(recs, path)
+    return spark.read.parquet(path)
+
+
+def cluster_users_by_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two-cluster k-means over ALS user factors, with each user's silhouette."""
+    model = recommend.als_fit(_triples(spark, base_dir).cache())
+    factors = recommend.user_factors(model).select(
+        "user_id", F.transform("features", lambda x: x.cast("double")).alias("features")
+    ).cache()
+    km = cluster.kmeans_fit(factors, k=2, seed=1)
+    centers = [[float(x) for x in c] for c in km.clusterCenters()]
+    labelled = cluster.assign_nearest(factors, centers)
+    return cluster.point_silhouettes(labelled).select("user_id", "cluster", "silhouette")
+
+
+# Clustering --------------------------------------------------------------------
+
+
+def _embedding_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cluster.clean_vectors(_t(spark, base_dir, "embeddings"), "vec_id", "embedding")
+
+
+def kmeans_fit(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Two-cluster k-means on the embedding vectors, saved; centres with size and cost."""
+    vectors = _embedding_vectors(spark, base_dir).cache()
+    model = cluster.kmeans_fit(vectors, k=2, seed=1, max_iter=20, tol=1e-4)
+    model.write().overwrite().save(model_path or fresh_path(spark, "kmeans_model"))
+    return cluster.kmeans_summary(model, vectors)
+
+
+def cluster_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hash-split embeddings, fit on training rows, label and score held-out rows."""
+    return cluster.cluster_report(_embedding_vectors(spark, base_dir).cache())
+
+
+def genre_multi_hot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cluster.genre_multi_hot(_t(spark, base_dir, "movies"))
+
+
+def cluster_movies_by_genre(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
+    """k-means (k = 8, seed 1) over genre indicator vectors; one cluster per movie."""
+    vectors = cluster.genre_multi_hot(_t(spark, base_dir, "movies")).select("_id", "features").cache()
+    model = cluster.kmeans_fit(vectors, k=k, seed=1, max_iter=20)
+    return cluster.kmeans_labels(model, vectors, "_id")
+
+
+# Writing jobs --------------------------------------------------------------------
+
+
+def build_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Link, decode the latest successful response once per id, attach it, and
+    save the enriched catalog as table `movies_full`; returns the saved table."""
+    out = out_dir or fresh_path(spark, "build_catalog")
+    enriched = catalog.enriched_catalog(*_catalog_inputs(spark, base_dir))
+    write_collection(enriched, f"{out}/movies_full")
+    return spark.read.parquet(f"{out}/movies_full")
+
+
+def refresh_catalog(
+    spark: SparkSession, base_dir: str, cutoff: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Build the catalog from responses before `cutoff`, then upsert the later ones.
+
+    The merged catalog goes to a new location next to the stored one. Without
+    a cutoff, the median request time splits the log.
+    """
+    movies, links, payloads = _catalog_inputs(spark, base_dir)
+    if cutoff is None:
+        cutoff_col = payloads.agg(
+            F.timestamp_micros(F.percentile_approx(F.unix_micros("fetched_at"), 0.5))
+        ).scalar()
+    else:
+        cutoff_col = F.lit(cutoff).cast("timestamp")
+    out = out_dir or fresh_path(spark, "refresh_catalog")
+    before = payloads.where(F.col("fetched_at") < cutoff_col)
+    after = payloads.where(F.col("fetched_at") >= cutoff_col)
+    write_collection(catalog.enriched_catalog(movies, links, before), f"{out}/stored")
+    stored = spark.read.parquet(f"{out}/stored")
+    write_collection(catalog.refresh_catalog(stored, after), f"{out}/merged")
+    return spark.read.parquet(f"{out}/merged")
+
+
+def ingest_collections(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate users, movies and movies_id against their declared schemas and
+    write them (rejects to a quarantine table); one count row per collection."""
+    names = ["users", "movies", "movies_id"]
+    return ingest.ingest_collections(
+        spark,
+        {n: table_path(base_dir, n) for n in names},
+        {n: DECLARED[n] for n in names},
+        out_dir or fresh_path(spark, "ingest_collections"),
+    )
+
+
+def upsert_user_ratings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge valid logged ratings into the user documents, written to a new location."""
+    merged = merge.upsert_user_ratings(_t(spark, base_dir, "users"), _t(spark, base_dir, "rating_events"))
+    out = out_dir or fresh_path(spark, "upsert_user_ratings")
+    write_collection(merged, out)
+    return spark.read.parquet(out)
