@@ -19,6 +19,7 @@ from cinelytics.session import fresh_path, stable_path
 from cinelytics.sources.collections import read_table, table_path, write_collection
 from cinelytics.sources.collections import schema_report as _schema_report
 from cinelytics.sources.schemas import DECLARED, USERS
+from cinelytics.streaming import ratings as streaming
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -456,3 +457,60 @@ def upsert_user_ratings(spark: SparkSession, base_dir: str, out_dir: str | None
     out = out_dir or fresh_path(spark, "upsert_user_ratings")
     write_collection(merged, out)
     return spark.read.parquet(out)
+
+
+# Streaming jobs over the rating log -------------------------------------------------
+#
+# Each job streams the log from `base_dir` with an available-now trigger into
+# fresh folders under the checkpoint directory, waits for it to drain, and
+# returns the resulting table. On a cluster the same `start_*` functions run
+# continuously with a processing-time trigger instead.
+
+
+def _run_stream(spark: SparkSession, base_dir: str, name: str, start, *dirs: str):
+    root = fresh_path(spark, name)
+    stream = streaming.read_rating_stream(spark, base_dir, file_glob="rating_events.parquet")
+    paths = [f"{root}/{d}" for d in dirs]
+    query = start(stream, *paths, f"{root}/checkpoint")
+    query.awaitTermination()
+    return paths
+
+
+def stream_ingest_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    ratings_dir, _ = _run_stream(spark, base_dir, "stream_ingest", streaming.start_ingest, "ratings", "quarantine")
+    return streaming.read_appended(spark, ratings_dir, streaming.RATING_COLUMNS)
+
+
+def stream_quarantine_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, quarantine_dir = _run_stream(spark, base_dir, "stream_ingest", streaming.start_ingest, "ratings", "quarantine")
+    return streaming.read_appended(spark, quarantine_dir, streaming.QUARANTINE_COLUMNS)
+
+
+def stream_latest_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    (table,) = _run_stream(spark, base_dir, "stream_latest", streaming.start_latest_ratings, "latest")
+    return streaming.read_latest_ratings(spark, table)
+
+
+def stream_movie_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    (table,) = _run_stream(spark, base_dir, "stream_movie_counts", streaming.start_movie_user_totals, "totals")
+    return streaming.read_movie_counts(spark, table)
+
+
+def stream_hourly_movie_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    (table,) = _run_stream(spark, base_dir, "stream_hourly", streaming.start_hourly_movie_counts, "hourly")
+    return streaming.read_hourly_movie_counts(spark, table)
+
+
+def stream_late_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    (table,) = _run_stream(spark, base_dir, "stream_late", streaming.start_late_events, "late")
+    return streaming.read_appended(spark, table, streaming.LATE_COLUMNS)
+
+
+def stream_trending_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    (table,) = _run_stream(spark, base_dir, "stream_trending", streaming.start_daily_raters, "raters")
+    return streaming.read_trending_movies(spark, table)
+
+
+def stream_user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    (table,) = _run_stream(spark, base_dir, "stream_sessions", streaming.start_activity_log, "activity")
+    return streaming.user_sessions(streaming.read_appended(spark, table, streaming.ACTIVITY_COLUMNS))
