@@ -386,17 +386,19 @@ GROUP BY 1 HAVING count(*) > 100
 """
 
 
-def _one_user(users: DataFrame, user_id: int | None) -> DataFrame:
-    """The document of one user; by default the one with the smallest _id."""
-    if user_id is not None:
-        return users.where(F.col("_id") == F.lit(user_id))
-    return users.where(F.col("_id") == users.agg(F.min("_id")).scalar())
+def smallest_user_id(users: DataFrame) -> int | None:
+    """The smallest _id, read from the _id column alone (one number to the driver).
+
+    Resolving it before the main query lets the user filter reach the Parquet
+    scan as a literal, so row groups of other users are skipped.
+    """
+    return users.agg(F.min("_id")).first()[0]
 
 
 def user_ranked_ratings(
     users: DataFrame,
     movies: DataFrame,
-    user_id: int | None = None,
+    user_id: int,
     n: int = 20,
     ascending: bool = True,
 ) -> DataFrame:
@@ -419,7 +421,7 @@ def user_ranked_ratings(
             e["rating"].alias("rating"),
         ),
     )
-    top = _one_user(users, user_id).select(
+    top = users.where(F.col("_id") == F.lit(user_id)).select(
         F.posexplode(F.slice(F.sort_array(keyed), 1, n)).alias("pos", "e")
     )
     ranked = top.select(

@@ -113,15 +113,17 @@ def popular_movies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
     """The smallest user id's 20 lowest-rated movies."""
+    users = _t(spark, base_dir, "users")
     return ratings.user_ranked_ratings(
-        _t(spark, base_dir, "users"), _t(spark, base_dir, "movies"), None, 20, ascending=True
+        users, _t(spark, base_dir, "movies"), ratings.smallest_user_id(users), 20, ascending=True
     )
 
 
 def user_favourites(spark: SparkSession, base_dir: str) -> DataFrame:
     """The smallest user id's 20 highest-rated movies."""
+    users = _t(spark, base_dir, "users")
     return ratings.user_ranked_ratings(
-        _t(spark, base_dir, "users"), _t(spark, base_dir, "movies"), None, 20, ascending=False
+        users, _t(spark, base_dir, "movies"), ratings.smallest_user_id(users), 20, ascending=False
     )
 
 
@@ -336,7 +338,7 @@ def recommend_titles(
     ).model
     popular = ratings.popular_movies(users, min_count)
     candidates = recommend.popular_candidates(popular, recommend.movie_factors(model))
-    uid = F.lit(user_id) if user_id is not None else users.agg(F.min("_id")).scalar()
+    uid = user_id if user_id is not None else ratings.smallest_user_id(users)
     top = recommend.recommend_for_user(uid, candidates, recommend.user_factors(model), k)
     return recommend.with_titles(movies, top)
 
