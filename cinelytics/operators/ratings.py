@@ -83,17 +83,40 @@ FROM r GROUP BY 1
 """
 
 
-def per_movie_ratings(users: DataFrame) -> DataFrame:
-    """Per rated movie: n_ratings, rating_sum and n_users (distinct raters)."""
-    per_pair = (
-        rated_elements(users)
-        .groupBy("movie_id", "user_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+def _valid_sorted_by_movie(users: DataFrame) -> F.Column:
+    """A user's elements with non-null movie and rating, sorted by movie id."""
+    valid = F.filter(
+        F.coalesce(F.col("movies"), F.array()),
+        lambda e: e["movieId"].isNotNull() & e["rating"].isNotNull(),
     )
-    return per_pair.groupBy("movie_id").agg(
-        F.sum("n").alias("n_ratings"),
-        F.sum("s").alias("rating_sum"),
-        F.count(F.lit(1)).alias("n_users"),
+    return F.array_sort(valid, lambda a, b: F.when(a["movieId"] < b["movieId"], -1).when(a["movieId"] > b["movieId"], 1).otherwise(0))
+
+
+def per_movie_ratings(users: DataFrame) -> DataFrame:
+    """Per rated movie: n_ratings, rating_sum and n_users (distinct raters).
+
+    User ids are unique, so a user's distinct movies are found inside the
+    document: its valid elements are sorted by movie and each element that
+    starts a new movie is flagged. One shuffle by movie with map-side combine
+    then yields all three sums, with no (movie, user) shuffle level.
+    """
+    staged = users.select(_valid_sorted_by_movie(users).alias("s"))
+    flagged = staged.select(
+        F.explode(
+            F.transform(
+                "s",
+                lambda e, i: F.struct(
+                    e["movieId"].alias("movie_id"),
+                    e["rating"].alias("rating"),
+                    ((i == 0) | (F.element_at(F.col("s"), i)["movieId"] != e["movieId"])).alias("first"),
+                ),
+            )
+        ).alias("e")
+    ).select("e.*")
+    return flagged.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.sum("rating").alias("rating_sum"),
+        F.count_if("first").alias("n_users"),
     )
 
 
@@ -289,38 +312,59 @@ GROUP BY source, movie_id
 """
 
 
+def _by_time_then_rating(a: F.Column, b: F.Column) -> F.Column:
+    """Comparator: ratedAt ascending, then rating ascending, nulls last in both."""
+
+    def asc_nulls_last(x: F.Column, y: F.Column) -> F.Column:
+        return (
+            F.when(x.isNull() & y.isNull(), 0)
+            .when(x.isNull(), 1)
+            .when(y.isNull(), -1)
+            .when(x < y, -1)
+            .when(x > y, 1)
+            .otherwise(0)
+        )
+
+    t = asc_nulls_last(a["ratedAt"], b["ratedAt"])
+    return F.when(t != 0, t).otherwise(asc_nulls_last(a["rating"], b["rating"]))
+
+
 def duplicate_user_ratings(users: DataFrame) -> DataFrame:
-    """(user, movie) pairs named by two or more elements of one user's array."""
-    elements = rating_elements(users).where(F.col("movie_id").isNotNull())
-    grouped = (
-        elements.groupBy("user_id", "movie_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_elements"),
-            F.collect_list(F.struct("rated_at", "rating")).alias("items"),
-            F.max_by("rating", F.struct("rated_at", "rating")).alias("latest_rating"),
+    """(user, movie) pairs named by two or more elements of one user's array.
+
+    Found inside each document without a shuffle: the array is sorted by movie,
+    movies equal to their predecessor are the repeated ones, and only those
+    (rare) movies are expanded into rows.
+    """
+    by_movie = F.array_sort(
+        F.filter(F.coalesce(F.col("movies"), F.array()), lambda e: e["movieId"].isNotNull()),
+        lambda a, b: F.when(a["movieId"] < b["movieId"], -1).when(a["movieId"] > b["movieId"], 1).otherwise(0),
+    )
+    staged = users.select(F.col("_id").alias("user_id"), "movies", by_movie.alias("s"))
+    repeated = F.array_distinct(
+        F.transform(
+            F.filter(
+                F.sequence(F.lit(1), F.greatest(F.size("s") - 1, F.lit(1))),
+                lambda i: (i < F.size("s")) & (F.element_at(F.col("s"), i + 1)["movieId"] == F.element_at(F.col("s"), i)["movieId"]),
+            ),
+            lambda i: F.element_at(F.col("s"), i)["movieId"],
         )
-        .where(F.col("n_elements") >= 2)
     )
-    ordered = F.array_sort(
-        "items",
-        lambda a, b: F.when(a["rated_at"].isNull() & b["rated_at"].isNull(), F.lit(0))
-        .when(a["rated_at"].isNull(), F.lit(1))
-        .when(b["rated_at"].isNull(), F.lit(-1))
-        .when(a["rated_at"] < b["rated_at"], F.lit(-1))
-        .when(a["rated_at"] > b["rated_at"], F.lit(1))
-        .when(a["rating"].isNull() & b["rating"].isNull(), F.lit(0))
-        .when(a["rating"].isNull(), F.lit(1))
-        .when(b["rating"].isNull(), F.lit(-1))
-        .when(a["rating"] < b["rating"], F.lit(-1))
-        .when(a["rating"] > b["rating"], F.lit(1))
-        .otherwise(F.lit(0)),
+    pairs = staged.select("user_id", "movies", F.explode(repeated).alias("movie_id"))
+    grouped = pairs.select(
+        "user_id",
+        "movie_id",
+        F.array_sort(
+            F.filter(F.col("movies"), lambda e: e["movieId"] == F.col("movie_id")), _by_time_then_rating
+        ).alias("items"),
     )
+    latest = F.array_max(F.transform("items", lambda e: F.struct(e["ratedAt"].alias("t"), e["rating"].alias("r"))))
     return grouped.select(
         "user_id",
         "movie_id",
-        F.col("n_elements").cast("int").alias("n_elements"),
-        F.transform(ordered, lambda e: e["rating"]).alias("ratings"),
-        "latest_rating",
+        F.size("items").alias("n_elements"),
+        F.transform("items", lambda e: e["rating"]).alias("ratings"),
+        latest["r"].alias("latest_rating"),
     )
 
 

@@ -9,6 +9,8 @@ checkpoint directory.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +24,22 @@ from cinelytics.sources.schemas import DECLARED, USERS
 from cinelytics.streaming import ratings as streaming
 
 
+log = logging.getLogger("cinelytics.jobs")
+
+
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
+def _log_frames(title: str, frames: dict[str, DataFrame]) -> None:
+    """Log small report frames (schemas, first rows); nothing runs unless INFO is on."""
+    if not log.isEnabledFor(logging.INFO):
+        return
+    for name, df in frames.items():
+        rows = "\n".join(str(r.asDict(recursive=True)) for r in df.collect())
+        log.info("%s / %s\n%s", title, name, rows)
+
+
 # Profiles ------------------------------------------------------------------
 
 
@@ -55,10 +69,21 @@ def collection_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Counts and distributions of users and movies as (dimension, value, n)."""
-    return profile.profile_dataset(
-        _t(spark, base_dir, "users"), _t(spark, base_dir, "movies")
-    ).distributions
+    """Counts and distributions of users and movies as (dimension, value, n).
+
+    The schemas of both collections and their first 30 rows are logged.
+    """
+    report = profile.profile_dataset(_t(spark, base_dir, "users"), _t(spark, base_dir, "movies"))
+    _log_frames(
+        "profile_dataset",
+        {
+            "users schema": report.users_schema,
+            "movies schema": report.movies_schema,
+            "users first rows": report.users_preview,
+            "movies first rows": report.movies_preview,
+        },
+    )
+    return report.distributions
 
 
 def schema_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -222,8 +247,10 @@ def empty_string_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Null audit of the flattened enriched catalog (schema and sample are also built)."""
-    return profile.profile_catalog(catalog.enriched_catalog(*_catalog_inputs(spark, base_dir))).audit
+    """Null audit of the flattened enriched catalog; its schema and a sample are logged."""
+    report = profile.profile_catalog(catalog.enriched_catalog(*_catalog_inputs(spark, base_dir)))
+    _log_frames("profile_catalog", {"flattened schema": report.flat_schema, "sample": report.sample})
+    return report.audit
 
 
 def catalog_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -271,7 +298,7 @@ def _model_path(spark: SparkSession, base_dir: str, model_path: str | None) -> s
 def als_fit(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit ALS (rank 10, 10 iterations, regularisation 0.1, seed 1) on all ratings,
     save it, and return its factors as (side, id, features)."""
-    model = recommend.als_fit(_triples(spark, base_dir).cache())
+    model = recommend.als_fit(_triples(spark, base_dir))
     model.write().overwrite().save(model_path or fresh_path(spark, "als_fit"))
     return recommend.factor_table(model)
 
@@ -280,7 +307,6 @@ def evaluate_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit on the hash-split training rows; held-out RMSE against the training mean."""
     triples = _triples(spark, base_dir)
     train, test = recommend.split_rows(triples, "42")
-    train = train.cache()
     model = recommend.als_fit(train)
     mean = train.agg(F.avg("rating")).scalar()
     u = recommend.user_factors(model).withColumnRenamed("features", "uf")
@@ -348,7 +374,7 @@ def recommend_all_users(
 ) -> DataFrame:
     """Top k popular unseen movies for every user under ALS on all ratings, written as a table."""
     users = _t(spark, base_dir, "users")
-    model = recommend.als_fit(reshape.rating_triples(users).cache())
+    model = recommend.als_fit(reshape.rating_triples(users))
     popular = ratings.popular_movies(users, min_count)
     candidates = recommend.popular_candidates(popular, recommend.movie_factors(model))
     seen = (
@@ -364,10 +390,10 @@ def recommend_all_users(
 
 def cluster_users_by_factors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two-cluster k-means over ALS user factors, with each user's silhouette."""
-    model = recommend.als_fit(_triples(spark, base_dir).cache())
+    model = recommend.als_fit(_triples(spark, base_dir))
     factors = recommend.user_factors(model).select(
         "user_id", F.transform("features", lambda x: x.cast("double")).alias("features")
-    ).cache()
+    )
     km = cluster.kmeans_fit(factors, k=2, seed=1)
     centers = [[float(x) for x in c] for c in km.clusterCenters()]
     labelled = cluster.assign_nearest(factors, centers)
@@ -383,7 +409,7 @@ def _embedding_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def kmeans_fit(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Two-cluster k-means on the embedding vectors, saved; centres with size and cost."""
-    vectors = _embedding_vectors(spark, base_dir).cache()
+    vectors = _embedding_vectors(spark, base_dir)
     model = cluster.kmeans_fit(vectors, k=2, seed=1, max_iter=20, tol=1e-4)
     model.write().overwrite().save(model_path or fresh_path(spark, "kmeans_model"))
     return cluster.kmeans_summary(model, vectors)
@@ -391,7 +417,7 @@ def kmeans_fit(spark: SparkSession, base_dir: str, model_path: str | None = None
 
 def cluster_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hash-split embeddings, fit on training rows, label and score held-out rows."""
-    return cluster.cluster_report(_embedding_vectors(spark, base_dir).cache())
+    return cluster.cluster_report(_embedding_vectors(spark, base_dir))
 
 
 def genre_multi_hot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -400,7 +426,7 @@ def genre_multi_hot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cluster_movies_by_genre(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
     """k-means (k = 8, seed 1) over genre indicator vectors; one cluster per movie."""
-    vectors = cluster.genre_multi_hot(_t(spark, base_dir, "movies")).select("_id", "features").cache()
+    vectors = cluster.genre_multi_hot(_t(spark, base_dir, "movies")).select("_id", "features")
     model = cluster.kmeans_fit(vectors, k=k, seed=1, max_iter=20)
     return cluster.kmeans_labels(model, vectors, "_id")
 
