@@ -27,37 +27,18 @@ def valid_distinct_events(events: DataFrame) -> DataFrame:
 
 
 def _entry(movie: Column, rating: Column, time: Column, prio: int, event_id: Column) -> Column:
+    """A candidate rating whose natural order puts, per movie, the winner first:
+    movie ascending, then a known time before an unknown one, later times,
+    events (prio 1) over elements, and greater event ids first."""
+    micros = F.unix_micros(time)
     return F.struct(
         movie.alias("movieId"),
+        time.isNull().alias("no_time"),
+        (-micros).alias("neg_time"),
+        F.lit(-prio).alias("neg_prio"),
+        F.coalesce(-event_id.cast("bigint"), F.lit(0).cast("bigint")).alias("neg_event"),
         rating.cast("double").alias("rating"),
         time.alias("ratedAt"),
-        F.lit(prio).alias("prio"),
-        event_id.cast("bigint").alias("event_id"),
-    )
-
-
-def _newest_first(a: Column, b: Column) -> Column:
-    """Comparator: movie ascending, then the winning entry first (latest time,
-    an event over an element, the greater event id)."""
-    def cmp_desc(x: Column, y: Column) -> Column:
-        return (
-            F.when(x.isNull() & y.isNull(), 0)
-            .when(x.isNull(), 1)
-            .when(y.isNull(), -1)
-            .when(x > y, -1)
-            .when(x < y, 1)
-            .otherwise(0)
-        )
-
-    by_movie = F.when(a["movieId"] < b["movieId"], -1).when(a["movieId"] > b["movieId"], 1).otherwise(0)
-    by_time = cmp_desc(a["ratedAt"], b["ratedAt"])
-    by_prio = cmp_desc(a["prio"], b["prio"])
-    by_event = cmp_desc(a["event_id"], b["event_id"])
-    return (
-        F.when(by_movie != 0, by_movie)
-        .when(by_time != 0, by_time)
-        .when(by_prio != 0, by_prio)
-        .otherwise(by_event)
     )
 
 
@@ -89,13 +70,11 @@ def upsert_user_ratings(users: DataFrame, events: DataFrame) -> DataFrame:
         lambda e: _entry(e["movieId"], e["rating"], e["ratedAt"], 0, F.lit(None)),
     )
     # Sort once into its own column so the de-duplication below reads it, not re-sorts it.
-    staged = docs.withColumn(
-        "both", F.array_sort(F.concat(old, F.coalesce(F.col("new"), F.array())), _newest_first)
-    )
+    staged = docs.withColumn("both", F.sort_array(F.concat(old, F.coalesce(F.col("new"), F.array()))))
     winners = F.filter(
         "both", lambda e, i: (i == 0) | (e["movieId"] != F.element_at(F.col("both"), i)["movieId"])
     )
-    by_time = F.array_sort(
+    by_time = F.sort_array(
         F.transform(
             winners,
             lambda e: F.struct(

@@ -84,12 +84,15 @@ FROM r GROUP BY 1
 
 
 def _valid_sorted_by_movie(users: DataFrame) -> F.Column:
-    """A user's elements with non-null movie and rating, sorted by movie id."""
+    """A user's elements with non-null movie and rating, sorted by movie id.
+
+    Elements are structs led by movieId, so their natural order is by movie.
+    """
     valid = F.filter(
         F.coalesce(F.col("movies"), F.array()),
         lambda e: e["movieId"].isNotNull() & e["rating"].isNotNull(),
     )
-    return F.array_sort(valid, lambda a, b: F.when(a["movieId"] < b["movieId"], -1).when(a["movieId"] > b["movieId"], 1).otherwise(0))
+    return F.sort_array(valid)
 
 
 def per_movie_ratings(users: DataFrame) -> DataFrame:
@@ -312,23 +315,6 @@ GROUP BY source, movie_id
 """
 
 
-def _by_time_then_rating(a: F.Column, b: F.Column) -> F.Column:
-    """Comparator: ratedAt ascending, then rating ascending, nulls last in both."""
-
-    def asc_nulls_last(x: F.Column, y: F.Column) -> F.Column:
-        return (
-            F.when(x.isNull() & y.isNull(), 0)
-            .when(x.isNull(), 1)
-            .when(y.isNull(), -1)
-            .when(x < y, -1)
-            .when(x > y, 1)
-            .otherwise(0)
-        )
-
-    t = asc_nulls_last(a["ratedAt"], b["ratedAt"])
-    return F.when(t != 0, t).otherwise(asc_nulls_last(a["rating"], b["rating"]))
-
-
 def duplicate_user_ratings(users: DataFrame) -> DataFrame:
     """(user, movie) pairs named by two or more elements of one user's array.
 
@@ -336,9 +322,8 @@ def duplicate_user_ratings(users: DataFrame) -> DataFrame:
     movies equal to their predecessor are the repeated ones, and only those
     (rare) movies are expanded into rows.
     """
-    by_movie = F.array_sort(
-        F.filter(F.coalesce(F.col("movies"), F.array()), lambda e: e["movieId"].isNotNull()),
-        lambda a, b: F.when(a["movieId"] < b["movieId"], -1).when(a["movieId"] > b["movieId"], 1).otherwise(0),
+    by_movie = F.sort_array(
+        F.filter(F.coalesce(F.col("movies"), F.array()), lambda e: e["movieId"].isNotNull())
     )
     staged = users.select(F.col("_id").alias("user_id"), "movies", by_movie.alias("s"))
     repeated = F.array_distinct(
@@ -351,13 +336,17 @@ def duplicate_user_ratings(users: DataFrame) -> DataFrame:
         )
     )
     pairs = staged.select("user_id", "movies", F.explode(repeated).alias("movie_id"))
-    grouped = pairs.select(
-        "user_id",
-        "movie_id",
-        F.array_sort(
-            F.filter(F.col("movies"), lambda e: e["movieId"] == F.col("movie_id")), _by_time_then_rating
-        ).alias("items"),
+    # Sort key: ratedAt ascending, then rating ascending, nulls last in both.
+    keyed = F.transform(
+        F.filter(F.col("movies"), lambda e: e["movieId"] == F.col("movie_id")),
+        lambda e: F.struct(
+            e["ratedAt"].isNull().alias("t_null"),
+            e["ratedAt"].alias("ratedAt"),
+            e["rating"].isNull().alias("r_null"),
+            e["rating"].alias("rating"),
+        ),
     )
+    grouped = pairs.select("user_id", "movie_id", F.sort_array(keyed).alias("items"))
     latest = F.array_max(F.transform("items", lambda e: F.struct(e["ratedAt"].alias("t"), e["rating"].alias("r"))))
     return grouped.select(
         "user_id",
