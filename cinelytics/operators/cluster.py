@@ -265,3 +265,18 @@ __all__ = [
     "mean_silhouette",
     "point_silhouettes",
 ]
+
+
+GENRE_MULTI_HOT_SQL = r"""
+WITH p AS (
+  SELECT _id, list_filter(
+           list_transform(string_split(genres, '|'),
+                          lambda g: regexp_replace(g, '^[\t\n\x{0B}\f\r\x{85}\p{Z}]+|[\t\n\x{0B}\f\r\x{85}\p{Z}]+$', '', 'g')),
+           lambda g: g <> '' AND g <> '(no genres listed)') AS pieces
+  FROM movies),
+v AS (SELECT list_sort(list_distinct(flatten(list(coalesce(pieces, []))))) AS vocab FROM p)
+SELECT p._id,
+       list_transform(v.vocab, lambda g: CASE WHEN list_contains(coalesce(p.pieces, []), g) THEN 1.0 ELSE 0.0 END)::DOUBLE[] AS features,
+       CAST(len(list_distinct(coalesce(p.pieces, []))) AS INTEGER) AS n_genres
+FROM p, v
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelytics.functions.columns import is_blank
+from cinelytics.operators.catalog import FLATTEN_DESCRIPTION_SQL
 from cinelytics.operators.reshape import explode_genres, preview
 from cinelytics.sources.collections import schema_report
 
@@ -214,3 +215,20 @@ def profile_catalog(catalog: DataFrame, sample_rows: int = 20) -> CatalogProfile
         sample=flat.limit(sample_rows),
         audit=non_null_counts(flat),
     )
+
+
+# White space as Unicode defines it (the White_Space property), for DuckDB's RE2.
+WHITE_SPACE_CLASS = r"[\t\n\x{0B}\f\r\x{85}\p{Z}]"
+
+
+EMPTY_STRING_COUNTS_SQL = "WITH c AS (" + FLATTEN_DESCRIPTION_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{col}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {col} IS NULL) AS n_null, "
+    f"count(*) FILTER (WHERE regexp_full_match({col}, '{WHITE_SPACE_CLASS}*')) AS n_blank FROM c"
+    for col in CATALOG_TEXT_COLUMNS
+)
+
+PROFILE_CATALOG_SQL = (
+    "WITH c AS (" + FLATTEN_DESCRIPTION_SQL + ")\nSELECT count(*) AS n_rows, "
+    + ", ".join(f"count({col}) AS {col}" for col in AUDITED_COLUMNS)
+    + " FROM c"
+)

@@ -104,3 +104,11 @@ def ingest_collections(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Parquet collections already carry their declared types, so only a null key is rejected.
+INGEST_COLLECTIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS collection, count(*) AS n_read, count(_id) AS n_written, "
+    f"count(*) - count(_id) AS n_rejected FROM {name}"
+    for name in ("users", "movies", "movies_id")
+)
