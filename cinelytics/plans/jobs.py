@@ -290,7 +290,7 @@ def _triples(spark: SparkSession, base_dir: str) -> DataFrame:
     return reshape.rating_triples(_t(spark, base_dir, "users"))
 
 
-def _model_path(spark: SparkSession, base_dir: str, model_path: str | None) -> str:
+def model_path_for(spark: SparkSession, base_dir: str, model_path: str | None) -> str:
     """The saved model of a data folder lives at one stable place unless named."""
     return model_path or stable_path(spark, "als_model", base_dir)
 
@@ -335,7 +335,7 @@ def fit_or_load_model(
 ) -> DataFrame:
     """Load or search-and-train the rating model, then score the held-out split."""
     triples = _triples(spark, base_dir)
-    result = recommend.fit_or_load(triples, _model_path(spark, base_dir, model_path), parallelism=parallelism)
+    result = recommend.fit_or_load(triples, model_path_for(spark, base_dir, model_path), parallelism=parallelism)
     _, test = recommend.split_rows(triples, "42")
     metrics = recommend.evaluate(
         test, recommend.user_factors(result.model), recommend.movie_factors(result.model), round_scores=False
@@ -360,7 +360,7 @@ def recommend_titles(
     users = _t(spark, base_dir, "users")
     movies = _t(spark, base_dir, "movies")
     model = recommend.fit_or_load(
-        reshape.rating_triples(users), _model_path(spark, base_dir, model_path), parallelism=3
+        reshape.rating_triples(users), model_path_for(spark, base_dir, model_path), parallelism=3
     ).model
     popular = ratings.popular_movies(users, min_count)
     candidates = recommend.popular_candidates(popular, recommend.movie_factors(model))

@@ -15,6 +15,17 @@ from pyspark.sql import types as T
 from cinelytics.sources.schemas import DECLARED
 
 
+# Text formats keep timestamps to the microsecond, as the collections store them.
+TEXT_FORMAT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+TEXT_FORMATS = {"json", "csv"}
+
+
+def _format_options(fmt: str, options: dict[str, str] | None) -> dict[str, str]:
+    base = dict(TEXT_FORMAT_OPTIONS) if fmt in TEXT_FORMATS else {}
+    base.update(options or {})
+    return base
+
+
 def read_collection(
     spark: SparkSession,
     path: str,
@@ -23,7 +34,7 @@ def read_collection(
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Load one collection as a DataFrame, with an explicit schema when given."""
-    reader = spark.read.format(fmt).options(**(options or {}))
+    reader = spark.read.format(fmt).options(**_format_options(fmt, options))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
@@ -39,15 +50,30 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_collection(spark, table_path(base_dir, name), schema=DECLARED.get(name))
 
 
+def register_views(spark: SparkSession, base_dir: str, names: list[str], prefix: str = "") -> dict[str, str]:
+    """Register known collections as temporary views for SQL users.
+
+    Each view gets its own name (with an optional prefix), so two different
+    tables never share one view name. Returns collection name -> view name.
+    """
+    views = {}
+    for name in names:
+        view = f"{prefix}{name}"
+        read_table(spark, base_dir, name).createOrReplaceTempView(view)
+        views[name] = view
+    return views
+
+
 def write_collection(
     df: DataFrame,
     path: str,
     fmt: str = "parquet",
     mode: str = "overwrite",
     partition_by: list[str] | None = None,
+    options: dict[str, str] | None = None,
 ) -> None:
     """Save a table, nesting included. Overwrite mode makes a rerun idempotent."""
-    writer = df.write.format(fmt).mode(mode)
+    writer = df.write.format(fmt).mode(mode).options(**_format_options(fmt, options))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
