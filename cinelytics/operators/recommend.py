@@ -33,9 +33,15 @@ class AlsParams(NamedTuple):
     max_iter: int = 10
     reg_param: float = 0.1
     seed: int = 1
-    # The block counts change the result, so they are fixed, not left to the data size.
-    user_blocks: int = 8
-    item_blocks: int = 8
+    # Block counts change the result slightly, so a run pins them. None means
+    # the session's default parallelism (at least 8): the same on every run of
+    # one cluster, and wide enough to use all of its cores.
+    user_blocks: int | None = None
+    item_blocks: int | None = None
+
+
+def _blocks(spark: SparkSession, given: int | None) -> int:
+    return given if given else max(8, spark.sparkContext.defaultParallelism)
 
 
 # The search grid: every combination of these ranks, iteration counts and
@@ -45,15 +51,16 @@ GRID_MAX_ITERS = (4, 10, 15)
 GRID_REG_PARAMS = (0.001, 0.01, 0.1)
 
 
-def als_estimator(p: AlsParams) -> ALS:
+def als_estimator(p: AlsParams, spark: SparkSession | None = None) -> ALS:
     """Explicit-feedback ALS over (user_id, movie_id, rating); cold pairs are dropped."""
+    spark = spark or SparkSession.getActiveSession()
     return ALS(
         rank=p.rank,
         maxIter=p.max_iter,
         regParam=p.reg_param,
         seed=p.seed,
-        numUserBlocks=p.user_blocks,
-        numItemBlocks=p.item_blocks,
+        numUserBlocks=_blocks(spark, p.user_blocks),
+        numItemBlocks=_blocks(spark, p.item_blocks),
         implicitPrefs=False,
         nonnegative=False,
         userCol="user_id",
@@ -65,7 +72,7 @@ def als_estimator(p: AlsParams) -> ALS:
 
 
 def als_fit(triples: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
-    return als_estimator(params).fit(triples)
+    return als_estimator(params, triples.sparkSession).fit(triples)
 
 
 def user_factors(model: ALSModel) -> DataFrame:
@@ -331,14 +338,21 @@ def _block_top_k(k: int, chunk_rows: int):
     return run
 
 
+# Target sizes of one scoring cell: users scored together, and candidate movies
+# each of them is scored against. A cell's score matrix is built `chunk_rows`
+# users at a time, so its memory stays near chunk_rows x MOVIES_PER_CELL doubles.
+USERS_PER_CELL = 20000
+MOVIES_PER_CELL = 8192
+
+
 def recommend_for_all(
     users_f: DataFrame,
     candidates_f: DataFrame,
     k: int = 7,
     seen: DataFrame | None = None,
-    user_blocks: int = 16,
-    movie_blocks: int = 4,
-    chunk_rows: int = 1024,
+    user_blocks: int | None = None,
+    movie_blocks: int | None = None,
+    chunk_rows: int = 512,
 ) -> DataFrame:
     """Every user's k best-scored candidates: (user_id, rank, movie_id, score).
 
@@ -348,9 +362,20 @@ def recommend_for_all(
     scores its users against its candidates in numpy and keeps each user's top
     k. Seen movies (`seen`: user_id, movie_id) are excluded inside the task.
     Scores are rounded to 6 places; ties go to the smaller movie id.
+
+    Without explicit block counts, the two inputs are counted and cut into
+    cells of about USERS_PER_CELL users and MOVIES_PER_CELL movies, with at
+    least as many user blocks as the session has cores. A small candidate set
+    thus becomes a single movie block, which copies candidates to every user
+    block much as a broadcast would, without copying users at all.
     """
+    spark = users_f.sparkSession
     users = users_f.select("user_id", F.col("features")).where(F.col("features").isNotNull())
     candidates_f = candidates_f.where(F.col("features").isNotNull())
+    if movie_blocks is None:
+        movie_blocks = max(1, math.ceil(candidates_f.count() / MOVIES_PER_CELL))
+    if user_blocks is None:
+        user_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(users.count() / USERS_PER_CELL))
     if seen is not None:
         seen_lists = seen.groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
         users = users.join(seen_lists, "user_id", "left")
