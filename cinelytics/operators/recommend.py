@@ -114,6 +114,12 @@ def predict_distinct_pairs(ratings: DataFrame, users_f: DataFrame, movies_f: Dat
     )
 
 
+def rmse(df: DataFrame, label: str = "rating", prediction: str = "score") -> DataFrame:
+    """One row: root mean squared difference of two columns over rows where both exist."""
+    diff = F.col(label).cast("double") - F.col(prediction).cast("double")
+    return df.agg(F.sqrt(F.avg(diff * diff)).alias("rmse"))
+
+
 def evaluate(test: DataFrame, users_f: DataFrame, movies_f: DataFrame, round_scores: bool = True) -> DataFrame:
     """Held-out RMSE with the number of rows scored and dropped (missing factors).
 

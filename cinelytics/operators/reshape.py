@@ -112,6 +112,19 @@ WHERE l.tmdbId IS NOT NULL AND l.tmdbId <> ''
 """
 
 
+def filter_by_key(df: DataFrame, key: str, keys: object) -> DataFrame:
+    """Rows whose `key` equals a value, or is in a one-column DataFrame of keys.
+
+    A single value stays a literal predicate, which Parquet scans push down;
+    a table of keys becomes a left-semi join, planned by size (broadcast only
+    once AQE has measured the key table small).
+    """
+    if isinstance(keys, DataFrame):
+        wanted = keys.select(F.col(keys.columns[0]).alias(key)).distinct()
+        return df.join(wanted, key, "left_semi")
+    return df.where(F.col(key) == F.lit(keys))
+
+
 def distinct_rated_movie_ids(users: DataFrame) -> DataFrame:
     """Every distinct non-null movieId named in users.movies, as movie_id."""
     return (

@@ -362,7 +362,7 @@ def user_sessions(activity: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the final tables after the whole log is read -----------------
+# DuckDB SQL stating the final tables after the whole log is read -----------------
 
 _VALID_SQL = "rating IS NOT NULL AND rating BETWEEN 0.5 AND 5.0 AND floor(rating * 2) = rating * 2"
 

@@ -125,3 +125,17 @@ def test_train_test_split_is_independent_of_partitioning(spark):
     assert sa == sb
     share = sum(v == "train" for v in sa.values()) / len(sa)
     assert 0.7 < share < 0.9
+
+
+def test_filter_by_key_takes_a_value_or_a_key_table(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (2, "d")], "_id bigint, v string")
+    assert sorted(r.v for r in reshape.filter_by_key(df, "_id", 2).collect()) == ["b", "d"]
+    keys = spark.createDataFrame([(3,), (3,), (9,)], "k bigint")
+    assert [r.v for r in reshape.filter_by_key(df, "_id", keys).collect()] == ["c"]
+
+
+def test_rmse_ignores_rows_without_a_prediction(spark):
+    from cinelytics.operators import recommend
+
+    df = spark.createDataFrame([(5.0, 4.0), (1.0, 3.0), (2.0, None)], "rating double, score double")
+    assert recommend.rmse(df).first().rmse == (2.5) ** 0.5

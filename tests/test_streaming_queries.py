@@ -1,4 +1,4 @@
-"""Streamed rating-log jobs, run to the end of the log, against reference SQL."""
+"""Streamed rating-log jobs, run to the end of the log, against DuckDB SQL."""
 
 import pytest
 
