@@ -306,15 +306,23 @@ TOPK_SCHEMA = T.StructType(
 
 
 def _block_top_k(k: int, chunk_rows: int):
+    """Score one (user block, movie block) cell and keep each user's top k.
+
+    The k-th best rounded score per user is found with a vectorised partial
+    sort; only movies at or above it (ties at the boundary included) are then
+    ordered by (score descending, movie id ascending), so ties break exactly.
+    """
+
     def run(users: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"user_id": [], "movie_id": [], "score": []}).astype(
+            {"user_id": "int64", "movie_id": "int64", "score": "float64"}
+        )
         if users.empty or movies.empty:
-            return pd.DataFrame({"user_id": [], "movie_id": [], "score": []}).astype(
-                {"user_id": "int64", "movie_id": "int64", "score": "float64"}
-            )
+            return empty
         mids = movies["movie_id"].to_numpy(dtype=np.int64)
         mf = np.stack(movies["features"].map(lambda a: np.asarray(a, dtype=np.float64)).to_numpy())
-        order_ids = np.argsort(mids, kind="stable")
-        mids, mf = mids[order_ids], mf[order_ids]
+        position = pd.Index(mids)
+        take = min(k, len(mids))
         out_u, out_m, out_s = [], [], []
         has_seen = "seen" in users.columns
         for start in range(0, len(users), chunk_rows):
@@ -327,16 +335,18 @@ def _block_top_k(k: int, chunk_rows: int):
             if has_seen:
                 for row, seen in enumerate(part["seen"].to_numpy()):
                     if seen is not None and len(seen):
-                        scores[row, np.isin(mids, np.asarray(seen, dtype=np.int64))] = -np.inf
+                        cols = position.get_indexer(np.asarray(seen, dtype=np.int64))
+                        scores[row, cols[cols >= 0]] = -np.inf
             keyed = np.round(scores, 6)
-            take = min(k, len(mids))
+            kth = np.partition(keyed, len(mids) - take, axis=1)[:, len(mids) - take]
             for row, uid in enumerate(part["user_id"].to_numpy()):
-                # Movies are sorted by id, so a stable sort on -score breaks ties by id.
-                best = np.argsort(-keyed[row], kind="stable")[:take]
-                best = best[np.isfinite(keyed[row, best])]
+                cand = np.nonzero((keyed[row] >= kth[row]) & np.isfinite(keyed[row]))[0]
+                best = cand[np.lexsort((mids[cand], -keyed[row, cand]))][:take]
                 out_u.append(np.full(len(best), uid, dtype=np.int64))
                 out_m.append(mids[best])
                 out_s.append(scores[row, best])
+        if not out_u:
+            return empty
         return pd.DataFrame(
             {"user_id": np.concatenate(out_u), "movie_id": np.concatenate(out_m), "score": np.concatenate(out_s)}
         )
@@ -385,11 +395,13 @@ def recommend_for_all(
     if seen is not None:
         seen_lists = seen.groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
         users = users.join(seen_lists, "user_id", "left")
-    users = users.withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(user_blocks))).withColumn(
+    # Both sides must key cells with the same types, or hash partitioning would
+    # send matching cells to different tasks.
+    users = users.withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(user_blocks)).cast("int")).withColumn(
         "mb", F.explode(F.sequence(F.lit(0), F.lit(movie_blocks - 1)))
     )
     movies = candidates_f.select("movie_id", "features").withColumn(
-        "mb", F.pmod(F.xxhash64("movie_id"), F.lit(movie_blocks))
+        "mb", F.pmod(F.xxhash64("movie_id"), F.lit(movie_blocks)).cast("int")
     ).withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))))
     cells = (
         users.groupBy("ub", "mb")

@@ -155,3 +155,24 @@ def test_genre_vectors_trim_pieces_and_keep_case(spark):
     assert rows[3] == ([0.0, 0.0, 0.0], 0)
     assert rows[4] == ([0.0, 0.0, 0.0], 0)
     assert rows[5] == ([1.0, 0.0, 0.0], 1)
+
+
+def test_block_top_k_meets_every_cell_across_many_partitions(spark):
+    rng = np.random.default_rng(5)
+    users = {u: rng.normal(size=3) for u in range(3000)}
+    movies = {m: rng.normal(size=3) for m in range(10000, 10050)}
+    uf = spark.createDataFrame([(u, v.tolist()) for u, v in users.items()], "user_id bigint, features array<double>")
+    mf = spark.createDataFrame([(m, v.tolist()) for m, v in movies.items()], "movie_id bigint, features array<double>")
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = recommend.recommend_for_all(uf, mf, 3, user_blocks=8, movie_blocks=2).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+    assert len(rows) == 3 * len(users)
+    got = {}
+    for r in rows:
+        got.setdefault(r.user_id, []).append(r.movie_id)
+    for u in list(users)[:200]:
+        best = sorted(movies, key=lambda m: (-round(float(users[u] @ movies[m]), 6), m))[:3]
+        assert sorted(got[u]) == sorted(best)
