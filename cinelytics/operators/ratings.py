@@ -360,7 +360,7 @@ def duplicate_user_ratings(users: DataFrame) -> DataFrame:
 DUPLICATE_USER_RATINGS_SQL = """
 SELECT _id AS user_id, m.movieId AS movie_id, CAST(count(*) AS INTEGER) AS n_elements,
        list(m.rating ORDER BY m.ratedAt ASC NULLS LAST, m.rating ASC NULLS LAST) AS ratings,
-       arg_max(m.rating, m.ratedAt) AS latest_rating
+       arg_max_null(m.rating, m.ratedAt) AS latest_rating
 FROM (SELECT _id, unnest(movies) AS m FROM users)
 WHERE m.movieId IS NOT NULL
 GROUP BY 1, 2 HAVING count(*) >= 2
