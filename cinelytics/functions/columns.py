@@ -36,6 +36,20 @@ def valid_rating(rating: str | Column) -> Column:
     return F.coalesce(r.between(0.5, 5.0) & (F.floor(r * 2) == r * 2), F.lit(False))
 
 
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / MICROS_PER_DAY).cast("int"))
+
+
+def utc_hour_start(ts: str | Column) -> Column:
+    """The start of the UTC hour holding a timestamp, whatever the session time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(col(ts)) / MICROS_PER_HOUR) * MICROS_PER_HOUR)
+
+
 def hash_bucket(seed: str, *keys: str | Column, buckets: int = 100) -> Column:
     """Deterministic bucket of a row: md5 of 'seed:key1:key2...' in lower-case hex,
     its first eight hex digits read as an unsigned number, modulo `buckets`.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelytics.functions.columns import valid_rating
+from cinelytics.functions.columns import utc_date, valid_rating
 from cinelytics.operators.ratings import distinct_events
 
 # log2 of the HyperLogLog register count: 2^14 registers give about 0.8% standard
@@ -70,7 +70,7 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM e)
 def approx_daily_active_users(events: DataFrame, lg_k: int = LG_K_DAYS) -> DataFrame:
     """Per UTC day: estimated distinct users and the exact number of distinct events."""
     per_event = distinct_events(events, ["event_id", "userId", "ts"]).select(
-        F.to_date("ts").alias("day"), "userId"
+        utc_date("ts").alias("day"), "userId"
     )
     return per_event.groupBy("day").agg(
         approx_distinct("userId", lg_k).alias("approx_users"),

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelytics.functions.columns import split_genres
+from cinelytics.functions.columns import split_genres, utc_date
 from cinelytics.operators.reshape import rated_elements, titles_for_few
 
 
@@ -62,7 +62,7 @@ def rating_activity_monthly(users: DataFrame, events: DataFrame) -> DataFrame:
     )
     per_user = (
         snapshot.unionByName(log)
-        .select(F.trunc(F.to_date("t"), "month").alias("month"), "user_id")
+        .select(F.trunc(utc_date("t"), "month").alias("month"), "user_id")
         .groupBy("month", "user_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cinelytics.functions.columns import valid_rating
+from cinelytics.functions.columns import MICROS_PER_HOUR, utc_date, utc_hour_start, valid_rating
 from cinelytics.sources.schemas import RATING_EVENTS
 
 DEDUP_DELAY = "3 hours"
@@ -196,15 +196,11 @@ def read_movie_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 HOURLY_COLUMNS = ["window_start", "movie_id", "n", "rating_sum"]
 
 
-def hour_end(ts: F.Column) -> F.Column:
-    return F.date_trunc("hour", ts) + F.expr("INTERVAL 1 HOUR")
-
-
 def is_late(lateness_seconds: int = HOUR) -> F.Column:
     """An event is late when it arrives more than `lateness_seconds` after the end
     of the UTC hour holding its event time."""
-    deadline = F.unix_micros(hour_end(F.col("ts"))) + F.lit(lateness_seconds * 1_000_000)
-    return F.unix_micros("ingested_at") > deadline
+    hour_end = F.unix_micros(utc_hour_start("ts")) + F.lit(MICROS_PER_HOUR)
+    return F.unix_micros("ingested_at") > hour_end + F.lit(lateness_seconds * 1_000_000)
 
 
 def start_hourly_movie_counts(
@@ -284,7 +280,7 @@ def start_daily_raters(
     triples = (
         stream.where(valid_rating("rating"))
         .select(
-            F.to_date("ts").alias("day"),
+            utc_date("ts").alias("day"),
             F.col("movieId").alias("movie_id"),
             F.col("userId").alias("user_id"),
             "ts",
@@ -337,7 +333,7 @@ def user_sessions(activity: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     gap = gap_seconds * 1_000_000
     events = activity.select("event_id", "user_id", "ts").distinct().withColumn(
         "t", F.unix_micros("ts")
-    ).withColumn("hour", F.date_trunc("hour", "ts"))
+    ).withColumn("hour", utc_hour_start("ts"))
     w1 = Window.partitionBy("user_id", "hour").orderBy("t", "event_id")
     cut = F.coalesce((F.col("t") - F.lag("t").over(w1)) > gap, F.lit(True)).cast("int")
     pieces = (

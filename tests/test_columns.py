@@ -139,3 +139,21 @@ def test_rmse_ignores_rows_without_a_prediction(spark):
 
     df = spark.createDataFrame([(5.0, 4.0), (1.0, 3.0), (2.0, None)], "rating double, score double")
     assert recommend.rmse(df).first().rmse == (2.5) ** 0.5
+
+
+def test_utc_buckets_ignore_the_session_time_zone(spark):
+    # 2026-03-01 23:30 UTC is already March 2nd in India and still March 1st in UTC.
+    instant = dt.datetime(2026, 3, 1, 23, 30, tzinfo=dt.timezone.utc)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Kolkata", "America/St_Johns"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame([(instant,)], "ts timestamp")
+            row = df.select(
+                C.utc_date("ts").alias("d"),
+                (F.unix_micros(C.utc_hour_start("ts")) / 1_000_000).cast("long").alias("h"),
+            ).first()
+            assert row.d == dt.date(2026, 3, 1), zone
+            assert row.h == int(dt.datetime(2026, 3, 1, 23, tzinfo=dt.timezone.utc).timestamp()), zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
