@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from cinelytics.functions.columns import hash_bucket, split_genres
 
-# Largest number of clusters whose statistics are sent to tasks as literals.
-MAX_LITERAL_CLUSTERS = 10000
+# Centres and cluster sums travel to tasks as literal arrays inside the plan;
+# these bound their count and their total number of values.
+MAX_LITERAL_CLUSTERS = 1000
+MAX_LITERAL_VALUES = 200_000
 
 
 def clean_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
@@ -57,6 +59,8 @@ def kmeans_fit(
 
 
 def _literal_vectors(vectors: list[list[float]]) -> Column:
+    if len(vectors) > MAX_LITERAL_CLUSTERS or sum(len(v) for v in vectors) > MAX_LITERAL_VALUES:
+        raise ValueError("too many centres (or dimensions) to send to tasks as literals")
     return F.array(*[F.array(*[F.lit(float(x)) for x in v]) for v in vectors])
 
 
@@ -70,8 +74,6 @@ def _dot(a: Column, b: Column) -> Column:
 
 def assign_nearest(vectors: DataFrame, centers: list[list[float]]) -> DataFrame:
     """Add `cluster` (nearest centre, ties to the lower index) and `distance` (squared)."""
-    if len(centers) > MAX_LITERAL_CLUSTERS:
-        raise ValueError("too many centres to assign by literal")
     lit_centers = _literal_vectors(centers)
     dists = F.transform(
         lit_centers,
