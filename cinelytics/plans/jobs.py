@@ -299,7 +299,7 @@ def als_fit(spark: SparkSession, base_dir: str, model_path: str | None = None) -
     """Fit ALS (rank 10, 10 iterations, regularisation 0.1, seed 1) on all ratings,
     save it, and return its factors as (side, id, features)."""
     model = recommend.als_fit(_triples(spark, base_dir))
-    model.write().overwrite().save(model_path or fresh_path(spark, "als_fit"))
+    model.write().save(model_path or fresh_path(spark, "als_fit"))
     return recommend.factor_table(model)
 
 
@@ -411,7 +411,7 @@ def kmeans_fit(spark: SparkSession, base_dir: str, model_path: str | None = None
     """Two-cluster k-means on the embedding vectors, saved; centres with size and cost."""
     vectors = _embedding_vectors(spark, base_dir)
     model = cluster.kmeans_fit(vectors, k=2, seed=1, max_iter=20, tol=1e-4)
-    model.write().overwrite().save(model_path or fresh_path(spark, "kmeans_model"))
+    model.write().save(model_path or fresh_path(spark, "kmeans_model"))
     return cluster.kmeans_summary(model, vectors)
 
 

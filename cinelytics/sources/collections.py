@@ -68,11 +68,15 @@ def write_collection(
     df: DataFrame,
     path: str,
     fmt: str = "parquet",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: list[str] | None = None,
     options: dict[str, str] | None = None,
 ) -> None:
-    """Save a table, nesting included. Overwrite mode makes a rerun idempotent."""
+    """Save a table, nesting included.
+
+    By default the target must not exist: jobs write each run to a new
+    location and never remove data they did not create in that run.
+    """
     writer = df.write.format(fmt).mode(mode).options(**_format_options(fmt, options))
     if partition_by:
         writer = writer.partitionBy(*partition_by)

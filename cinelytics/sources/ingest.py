@@ -3,9 +3,8 @@
 A row is rejected only when its document key is null or a value does not fit
 its declared type (checked with `try_cast`, including the fields of nested
 array elements). Rejected rows keep their original content as JSON beside the
-collection name and a reason. Tables
-are written with overwrite, so a rerun over the same input writes the same
-tables.
+collection name and a reason. Each run writes to a new location; a rerun
+over the same input writes the same tables there.
 """
 
 from __future__ import annotations

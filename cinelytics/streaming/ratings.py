@@ -1,10 +1,12 @@
 """Structured Streaming jobs over the rating log.
 
 The log is read as a file stream in arrival order with its declared schema.
-Every job writes through `foreachBatch` into one folder per micro-batch
-(`batch_id=N`), overwriting that folder: when a stopped job restarts from its
-checkpoint, Spark replays the unfinished batch under the same id, so the
-rewrite replaces the partial output and nothing is lost or written twice.
+Every job writes through `foreachBatch`, each attempt at a micro-batch into a
+new folder `batch_id=N/attempt=<uuid>`. When a stopped job restarts from its
+checkpoint, Spark replays the unfinished batch under the same id and with the
+same input, so a second attempt may exist; readers take exactly one completed
+attempt (one holding `_SUCCESS`) per batch id. Nothing is lost, nothing is
+counted twice, and nothing is ever deleted.
 
 Two table shapes are used:
 
@@ -20,6 +22,7 @@ ingested_at; its state is evicted once the watermark passes.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -53,12 +56,30 @@ def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     return stream.withWatermark("ingested_at", delay).dropDuplicates(["event_id", "ingested_at"])
 
 
-def _batch_path(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir}/batch_id={batch_id}"
+def _write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
+    df.write.parquet(f"{table_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
-def _write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(_batch_path(table_dir, batch_id))
+def completed_attempts(spark: SparkSession, table_dir: str) -> list[str]:
+    """One completed attempt folder per batch id (the first by name), from a file listing."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/batch_id=*/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    chosen: dict[str, str] = {}
+    for status in fs.globStatus(pattern) or []:
+        attempt = status.getPath().getParent()
+        batch = attempt.getParent().getName()
+        if batch not in chosen or attempt.toString() < chosen[batch]:
+            chosen[batch] = attempt.toString()
+    return [chosen[b] for b in sorted(chosen, key=lambda name: int(name.split("=", 1)[1]))]
+
+
+def _read_batches(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The completed output of every batch in one scan, with `batch_id` and `attempt`."""
+    paths = completed_attempts(spark, table_dir)
+    if not paths:
+        raise FileNotFoundError(f"no completed batch under {table_dir}")
+    return spark.read.option("basePath", table_dir).parquet(*paths)
 
 
 def _start(
@@ -80,14 +101,14 @@ def _start(
 
 
 def read_appended(spark: SparkSession, table_dir: str, columns: list[str]) -> DataFrame:
-    """All rows of an append table (the batch folders), without the batch column."""
-    return spark.read.parquet(table_dir).select(*columns)
+    """All rows of an append table (one completed attempt per batch)."""
+    return _read_batches(spark, table_dir).select(*columns)
 
 
 def read_keyed(spark: SparkSession, table_dir: str, keys: list[str], columns: list[str]) -> DataFrame:
     """Current rows of a keyed table: per key, the row written by the latest batch."""
     values = [c for c in columns if c not in keys]
-    df = spark.read.parquet(table_dir)
+    df = _read_batches(spark, table_dir)
     latest = df.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
     )

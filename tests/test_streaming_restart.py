@@ -50,6 +50,9 @@ def test_ingest_resumes_without_loss_or_duplicates(spark, data_root):
         os.rename(p, os.path.join(source, os.path.basename(p)))
     run()
 
+    replayed = [b for b in os.listdir(ratings_dir)
+                if len([a for a in os.listdir(os.path.join(ratings_dir, b)) if a.startswith("attempt=")]) > 1]
+    assert replayed, "the forgotten batch should have been written a second time"
     con = duck(base)
     got = streaming.read_appended(spark, ratings_dir, streaming.RATING_COLUMNS)
     assert got.count() == got.select("event_id").distinct().count()
