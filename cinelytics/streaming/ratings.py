@@ -115,6 +115,20 @@ def read_keyed(spark: SparkSession, table_dir: str, keys: list[str], columns: li
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*columns)
 
 
+def compact_keyed(
+    spark: SparkSession, table_dir: str, keys: list[str], columns: list[str], out_dir: str
+) -> DataFrame:
+    """Write the current rows of a keyed table (latest per key) to a new location.
+
+    A long-running update-mode job appends every batch's changed keys; a
+    periodic compaction gives readers one row per key to scan. The source
+    folders are left as they are.
+    """
+    current = read_keyed(spark, table_dir, keys, columns)
+    current.write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 # Ingestion with quarantine ------------------------------------------------------
 
 RATING_COLUMNS = ["event_id", "user_id", "movie_id", "rating", "ts"]

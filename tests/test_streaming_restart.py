@@ -59,3 +59,16 @@ def test_ingest_resumes_without_loss_or_duplicates(spark, data_root):
     assert_same(got, con, streaming.INGESTED_RATINGS_SQL)
     bad = streaming.read_appended(spark, quarantine_dir, streaming.QUARANTINE_COLUMNS)
     assert_same(bad, con, streaming.QUARANTINED_RATINGS_SQL)
+
+
+def test_keyed_table_compaction_keeps_the_latest_row_per_key(spark):
+    work = tempfile.mkdtemp(prefix="keyed-")
+    table = os.path.join(work, "table")
+    first = spark.createDataFrame([(1, 10, 3.0), (1, 11, 4.0)], "user_id bigint, movie_id bigint, rating double")
+    second = spark.createDataFrame([(1, 10, 5.0)], "user_id bigint, movie_id bigint, rating double")
+    streaming._write_batch(first, table, 0)
+    streaming._write_batch(second, table, 1)
+    streaming._write_batch(second, table, 1)  # a replayed batch leaves a second attempt
+    cols = ["user_id", "movie_id", "rating"]
+    compacted = streaming.compact_keyed(spark, table, ["user_id", "movie_id"], cols, os.path.join(work, "snapshot"))
+    assert sorted(tuple(r) for r in compacted.collect()) == [(1, 10, 5.0), (1, 11, 4.0)]
