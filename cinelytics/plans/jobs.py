@@ -282,7 +282,6 @@ def sample_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.sample_ratings(_t(spark, base_dir, "rating_events"), fraction=0.01, seed=1)
 
 
-
 # Rating models -----------------------------------------------------------------
 
 

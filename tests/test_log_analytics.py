@@ -8,7 +8,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from cinelytics.operators import approx, catalog, merge
 from cinelytics.sources import ingest

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cinelytics.operators import cluster, ratings, recommend, reshape
 from cinelytics.plans import jobs
