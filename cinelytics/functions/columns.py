@@ -81,10 +81,8 @@ def squared_distance(a: str | Column, b: str | Column) -> Column:
 def is_json_object(body: str | Column) -> Column:
     """True when the text parses as JSON and its top-level value is an object."""
     b = col(body)
-    return (
-        F.try_parse_json(b).isNotNull()
-        & F.ltrim(b).startswith("{")
-    ).eqNullSafe(True)
+    # JSON allows space, tab, newline and carriage return before the value.
+    return (F.try_parse_json(b).isNotNull() & F.regexp_like(b, F.lit(r"^[ \t\n\r]*\{"))).eqNullSafe(True)
 
 
 def _json_kind(v: Column, key: str) -> Column:
