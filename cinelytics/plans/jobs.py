@@ -494,13 +494,14 @@ def upsert_user_ratings(spark: SparkSession, base_dir: str, out_dir: str | None
 # continuously with a processing-time trigger instead.
 
 
-def _run_stream(spark: SparkSession, base_dir: str, name: str, start, *dirs: str):
+def _run_stream(spark: SparkSession, base_dir: str, name: str, start, *dirs: str, with_checkpoint: bool = False):
     root = fresh_path(spark, name)
     stream = streaming.read_rating_stream(spark, base_dir, file_glob="rating_events.parquet")
     paths = [f"{root}/{d}" for d in dirs]
-    query = start(stream, *paths, f"{root}/checkpoint")
+    checkpoint = f"{root}/checkpoint"
+    query = start(stream, *paths, checkpoint)
     query.awaitTermination()
-    return paths
+    return [*paths, checkpoint] if with_checkpoint else paths
 
 
 def stream_ingest_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -524,8 +525,11 @@ def stream_movie_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_hourly_movie_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    (table,) = _run_stream(spark, base_dir, "stream_hourly", streaming.start_hourly_movie_counts, "hourly")
-    return streaming.read_hourly_movie_counts(spark, table)
+    """Final windows as the stream emitted them, plus those still open when the log ended."""
+    table, checkpoint = _run_stream(
+        spark, base_dir, "stream_hourly", streaming.start_hourly_movie_counts, "hourly", with_checkpoint=True
+    )
+    return streaming.read_hourly_movie_counts(spark, table, checkpoint)
 
 
 def stream_late_events(spark: SparkSession, base_dir: str) -> DataFrame:

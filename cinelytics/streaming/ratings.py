@@ -13,7 +13,10 @@ Two table shapes are used:
 * append tables: every batch adds rows (ingested ratings, quarantine, late
   events, distinct (day, movie, user) triples);
 * keyed tables: an update-mode aggregation writes each batch's changed keys,
-  and readers take, per key, the row of the latest batch (merge on read).
+  and readers take, per key, the row of the latest batch (merge on read);
+* final windows: an append-mode window aggregation writes each window once,
+  when the watermark closes it; at the end of a finite log the windows still
+  open are read from the query's state.
 
 Copies of an event share event_id and ingested_at, and the log is stored in
 ingestion order, so de-duplication keys on both with a watermark on
@@ -241,14 +244,15 @@ def is_late(lateness_seconds: int = HOUR) -> F.Column:
 def start_hourly_movie_counts(
     stream: DataFrame, table_dir: str, checkpoint_dir: str, lateness_seconds: int = HOUR, **trigger
 ) -> StreamingQuery:
-    """Hourly per-movie counts of valid events that are not late.
+    """Hourly per-movie counts of valid events that are not late, each window
+    written once, when it is final (append mode).
 
     Lateness is decided per event from its own ingestion time, so the result
     does not depend on how the log is cut into batches. One 3-hour watermark
     on ts drives both the event de-duplication and the window state: a row
     behind it was ingested more than 2h50m after its ts (ts runs at most 10
     minutes ahead of ingestion), so it is late by the rule above anyway, and a
-    window's state is evicted once no counted event can reach it.
+    window is emitted and evicted once no counted event can reach it.
     """
     counted = (
         stream.where(valid_rating("rating") & ~is_late(lateness_seconds))
@@ -262,11 +266,37 @@ def start_hourly_movie_counts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, table_dir, batch_id)
 
-    return _start(hourly, handle, checkpoint_dir, output_mode="update", **trigger)
+    return _start(hourly, handle, checkpoint_dir, output_mode="append", **trigger)
 
 
-def read_hourly_movie_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    rows = read_keyed(spark, table_dir, ["window_start", "movie_id"], HOURLY_COLUMNS)
+def open_windows(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """Windows still held in the hourly job's state: (window_start, movie_id, n, rating_sum).
+
+    Read with Spark's state data source from the last committed batch. When a
+    finite log has been read to its end these are the windows that would close
+    with later data; together with the emitted ones they cover every event.
+    """
+    operators = spark.read.format("state-metadata").load(checkpoint_dir)
+    op = operators.where(F.col("operatorName") == "stateStoreSave").select("operatorId").first()
+    if op is None:
+        raise ValueError(f"no aggregation state under {checkpoint_dir}")
+    state = spark.read.format("statestore").option("operatorId", op[0]).load(checkpoint_dir)
+    count_field, sum_field = state.schema["value"].dataType.fieldNames()[:2]
+    return state.select(
+        F.col("key.window.start").alias("window_start"),
+        F.col("key.movieId").alias("movie_id"),
+        F.col(f"value.{count_field}").alias("n"),
+        F.col(f"value.{sum_field}").alias("rating_sum"),
+    )
+
+
+def read_hourly_movie_counts(
+    spark: SparkSession, table_dir: str, checkpoint_dir: str | None = None
+) -> DataFrame:
+    """Final hourly windows; with the job's checkpoint, also the still-open ones."""
+    rows = read_appended(spark, table_dir, HOURLY_COLUMNS)
+    if checkpoint_dir is not None:
+        rows = rows.unionByName(open_windows(spark, checkpoint_dir))
     return rows.select(
         "window_start", "movie_id", "n", F.round(F.col("rating_sum") / F.col("n"), 6).alias("mean_rating")
     )

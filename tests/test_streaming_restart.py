@@ -72,3 +72,20 @@ def test_keyed_table_compaction_keeps_the_latest_row_per_key(spark):
     cols = ["user_id", "movie_id", "rating"]
     compacted = streaming.compact_keyed(spark, table, ["user_id", "movie_id"], cols, os.path.join(work, "snapshot"))
     assert sorted(tuple(r) for r in compacted.collect()) == [(1, 10, 5.0), (1, 11, 4.0)]
+
+
+def test_hourly_windows_are_emitted_once_and_complete_with_open_state(spark, data_root):
+    base = f"{data_root}/odd"
+    work = tempfile.mkdtemp(prefix="stream-hourly-")
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    parts = _split_log(spark, f"{base}/rating_events.parquet", os.path.join(work, "staged"), 4)
+    for p in parts:
+        os.rename(p, os.path.join(source, os.path.basename(p)))
+    table, ckpt = os.path.join(work, "hourly"), os.path.join(work, "ckpt")
+    stream = streaming.read_rating_stream(spark, source + "/*", max_files_per_trigger=1)
+    streaming.start_hourly_movie_counts(stream, table, ckpt).awaitTermination()
+    emitted = streaming.read_appended(spark, table, ["window_start", "movie_id"])
+    assert emitted.count() == emitted.distinct().count() > 0
+    assert len(streaming.completed_attempts(spark, table)) >= 4
+    assert_same(streaming.read_hourly_movie_counts(spark, table, ckpt), duck(base), streaming.HOURLY_MOVIE_COUNTS_SQL)
