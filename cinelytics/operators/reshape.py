@@ -1,8 +1,10 @@
 """Projections, flattening and splitting of the nested collections.
 
-All operators here are narrow (no shuffle) except `link_movies` and
-`movie_titles`, which are single equi-joins that Spark plans by size (AQE
-turns them into broadcast joins when a side is measured small at run time).
+Most operators here are narrow (no shuffle). The joins (`link_movies`,
+`movie_titles`, `filter_by_key` with a key table) are single equi-joins that
+Spark plans by size: AQE turns them into broadcast joins only when a side is
+measured small at run time. `distinct_rated_movie_ids` is one aggregation
+with map-side combine.
 """
 
 from __future__ import annotations

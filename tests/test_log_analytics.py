@@ -7,6 +7,7 @@ import math
 import os
 import tempfile
 
+import numpy as np
 import pytest
 
 from cinelytics.operators import approx, catalog, merge
@@ -191,3 +192,42 @@ def test_fetch_retries_transient_failures_and_records_errors(spark):
     assert (rows["404"].status, rows["404"].attempts, rows["404"].error) == (404, 1, "http_404")
     assert rows["boom"].error == "RuntimeError" and rows["boom"].attempts == 3
     assert (rows["slow"].status, rows["slow"].attempts, rows["slow"].error) == (None, 3, "timeout")
+
+
+def _brute_sessions(events, gap):
+    out = []
+    by_user = {}
+    for eid, uid, ts in set(events):
+        by_user.setdefault(uid, []).append((ts, eid))
+    for uid, items in by_user.items():
+        items.sort()
+        start = prev = items[0][0]
+        n = 1
+        for ts, _ in items[1:]:
+            if ts - prev > gap:
+                out.append((uid, start, prev, n))
+                start, n = ts, 0
+            n += 1
+            prev = ts
+        out.append((uid, start, prev, n))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_sessions_match_a_plain_sessioniser_on_random_events(spark, seed):
+    rng = np.random.default_rng(seed)
+    base = dt.datetime(2026, 1, 1)
+    events = []
+    for eid in range(1500):
+        uid = int(rng.integers(0, 6))
+        hour = int(rng.integers(0, 40))
+        # Cluster times near hour boundaries and use whole-minute steps so exact
+        # 30-minute gaps occur.
+        minute = int(rng.choice([0, 1, 29, 30, 31, 58, 59]))
+        micro = int(rng.choice([0, 0, 0, 1]))
+        ts = base + dt.timedelta(hours=hour, minutes=minute, microseconds=micro)
+        events.append((eid, uid, ts))
+    events += events[:50]  # copies of events count once
+    activity = spark.createDataFrame(events, "event_id bigint, user_id bigint, ts timestamp")
+    got = sorted((r.user_id, r.session_start, r.session_end, r.n_events) for r in streaming.user_sessions(activity).collect())
+    assert got == _brute_sessions(events, dt.timedelta(minutes=30))
