@@ -462,7 +462,11 @@ def user_ranked_ratings(
         F.col("e.k3").alias("movie_id"),
         F.col("e.rating").alias("rating"),
     )
-    return titles_for_few(movies, ranked).select("rank", "movie_id", "rating", "title", "genres")
+    return (
+        titles_for_few(movies, ranked)
+        .select("rank", "movie_id", "rating", "title", "genres")
+        .orderBy("rank")
+    )
 
 
 def _user_ranked_sql(direction: str) -> str:

@@ -293,7 +293,8 @@ def recommend_for_user(
 
 
 def with_titles(movies: DataFrame, ranked: DataFrame) -> DataFrame:
-    return titles_for_few(movies, ranked).select("rank", "movie_id", "title", "genres", "score")
+    """Title and genres for a ranked top-k list, in rank order."""
+    return titles_for_few(movies, ranked).select("rank", "movie_id", "title", "genres", "score").orderBy("rank")
 
 
 TOPK_SCHEMA = T.StructType(

@@ -16,17 +16,47 @@ from pyspark.sql import types as T
 from cinelytics.sources.collections import write_collection
 
 
-def _misfit(src: Column, target: T.DataType) -> Column:
-    """True when a non-null value cannot be represented in `target`."""
-    if isinstance(target, T.ArrayType) and isinstance(target.elementType, T.StructType):
-        elem = target.elementType
-        checks = [
-            lambda e, f=f: e[f.name].isNotNull() & e[f.name].try_cast(f.dataType).isNull()
-            for f in elem.fields
+def _field_types(dtype: T.DataType) -> dict[str, T.DataType]:
+    return {f.name: f.dataType for f in dtype.fields} if isinstance(dtype, T.StructType) else {}
+
+
+def conform(src: Column, source: T.DataType, target: T.DataType) -> Column:
+    """`src` converted to `target`, matching struct fields by name at every level.
+
+    Spark casts structs by position, and schema inference may order fields
+    differently from the declaration, so nested values are rebuilt field by
+    field. A value that does not fit becomes null; a declared field missing
+    from the source is null.
+    """
+    if isinstance(target, T.StructType):
+        if not isinstance(source, T.StructType):
+            return F.lit(None).cast(target)
+        have = _field_types(source)
+        fields = [
+            (conform(src[f.name], have[f.name], f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in target.fields
         ]
-        return src.isNotNull() & (
-            src.try_cast(target).isNull()
-            | F.exists(src, lambda e: _any([c(e) for c in checks]))
+        return F.when(src.isNotNull(), F.struct(*fields))
+    if isinstance(target, T.ArrayType):
+        if not isinstance(source, T.ArrayType):
+            return F.lit(None).cast(target)
+        return F.transform(src, lambda e: conform(e, source.elementType, target.elementType))
+    return src.try_cast(target)
+
+
+def misfit(src: Column, source: T.DataType, target: T.DataType) -> Column:
+    """True when a non-null value, or any value nested in it, does not fit `target`."""
+    if isinstance(target, T.StructType):
+        if not isinstance(source, T.StructType):
+            return src.isNotNull()
+        have = _field_types(source)
+        checks = [misfit(src[f.name], have[f.name], f.dataType) for f in target.fields if f.name in have]
+        return src.isNotNull() & _any(checks)
+    if isinstance(target, T.ArrayType):
+        if not isinstance(source, T.ArrayType):
+            return src.isNotNull()
+        return src.isNotNull() & F.coalesce(
+            F.exists(src, lambda e: misfit(e, source.elementType, target.elementType)), F.lit(False)
         )
     return src.isNotNull() & src.try_cast(target).isNull()
 
@@ -39,17 +69,17 @@ def _any(conds: list[Column]) -> Column:
 
 
 def validate(raw: DataFrame, schema: T.StructType, key: str = "_id") -> DataFrame:
-    """Add `reason` (null for a valid row) and cast every declared field.
+    """Add `reason` (null for a valid row) and conform every declared field.
 
     Declared fields missing from the input read as null.
     """
-    present = set(raw.columns)
+    present = _field_types(raw.schema)
     reason = F.when(F.col(key).isNull() if key in present else F.lit(True), F.lit("null_key"))
     for f in schema.fields:
         if f.name in present:
-            reason = reason.when(_misfit(F.col(f.name), f.dataType), F.lit(f"bad_type:{f.name}"))
+            reason = reason.when(misfit(F.col(f.name), present[f.name], f.dataType), F.lit(f"bad_type:{f.name}"))
     typed = [
-        (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        (conform(F.col(f.name), present[f.name], f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schema.fields
     ]
     document = F.to_json(F.struct(*[F.col(c) for c in raw.columns]))

@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from cinelytics.functions import columns as C
-from cinelytics.operators import reshape
+from cinelytics.operators import ratings, reshape
 
 
 def test_valid_rating_accepts_only_half_stars_in_range(spark):
@@ -159,3 +159,19 @@ def test_utc_buckets_ignore_the_session_time_zone(spark):
             assert row.h == int(dt.datetime(2026, 3, 1, 23, tzinfo=dt.timezone.utc).timestamp()), zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_user_ranked_ratings_order_nulls_last_and_ties_by_movie(spark):
+    users = spark.createDataFrame(
+        [(7, None, None, None, None,
+          [(30, 2, _t(5)), (20, None, _t(1)), (10, 2, _t(3)), (40, 5, _t(2)), (10, 1, _t(4))]),
+         (8, None, None, None, None, None)],
+        USERS_DDL,
+    )
+    movies = spark.createDataFrame([(10, "Ten", "A"), (30, "Thirty", "B")], "_id bigint, title string, genres string")
+    low = [(r["rank"], r.movie_id, r.rating, r.title) for r in ratings.user_ranked_ratings(users, movies, 7, 20).collect()]
+    assert low == [(1, 10, 1, "Ten"), (2, 10, 2, "Ten"), (3, 30, 2, "Thirty"), (4, 40, 5, None), (5, 20, None, None)]
+    high = [r.movie_id for r in ratings.user_ranked_ratings(users, movies, 7, 3, ascending=False).collect()]
+    assert high == [40, 10, 30]
+    assert ratings.user_ranked_ratings(users, movies, 8, 20).count() == 0
+    assert ratings.user_ranked_ratings(users, movies, 99, 20).count() == 0

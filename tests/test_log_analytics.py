@@ -231,3 +231,19 @@ def test_sessions_match_a_plain_sessioniser_on_random_events(spark, seed):
     activity = spark.createDataFrame(events, "event_id bigint, user_id bigint, ts timestamp")
     got = sorted((r.user_id, r.session_start, r.session_end, r.n_events) for r in streaming.user_sessions(activity).collect())
     assert got == _brute_sessions(events, dt.timedelta(minutes=30))
+
+
+def test_ingest_rejects_a_mistyped_nested_rating(spark):
+    work = tempfile.mkdtemp(prefix="ingest-")
+    src = os.path.join(work, "users.json")
+    with open(src, "w") as f:
+        # Made-up user documents: one clean, one whose embedded rating is text.
+        f.write(json.dumps({"_id": 1, "gender": "F", "movies": [{"movieId": 5, "rating": 4, "ratedAt": "2020-01-01T00:00:00Z"}]}) + "\n")
+        f.write(json.dumps({"_id": 2, "gender": "M", "movies": [{"movieId": 6, "rating": "five", "ratedAt": "2020-01-01T00:00:00Z"}]}) + "\n")
+    summary = ingest.ingest_collections(spark, {"users": src}, {"users": DECLARED["users"]}, os.path.join(work, "out"), fmt="json")
+    row = summary.first()
+    assert (row.n_read, row.n_written, row.n_rejected) == (2, 1, 1)
+    bad = spark.read.parquet(os.path.join(work, "out", "quarantine")).first()
+    assert bad.reason == "bad_type:movies" and '"five"' in bad.document
+    kept = spark.read.parquet(os.path.join(work, "out", "users")).first()
+    assert kept._id == 1 and kept.movies[0].rating == 4
