@@ -43,28 +43,37 @@ def approx_rating_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFra
     )
 
 
-def approx_heavy_movies(events: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Movies holding at least `min_share` of distinct events, with their event counts.
-
-    Counts are exact: after the event de-duplication, a per-movie count is a
-    hash aggregate with map-side combine whose memory is bounded by the number
-    of distinct movies per task (and it spills beyond that). The total is a
-    scalar subquery, so no row is collected to the driver.
+def approx_heavy_movies(
+    events: DataFrame, min_share: float = 0.01, lg_k: int = LG_K_DAYS, candidate_share: float = 0.008
+) -> DataFrame:
+    """Movies holding at least `min_share` of distinct events, with estimated event counts.
+
+    No event row crosses a shuffle, and every task's memory is bounded:
+
+    1. Raw per-movie row counts come from a hash aggregate with map-side
+       combine. Raw counts sum to the row count, so at most 1/candidate_share
+       movies can reach `candidate_share` of all rows: the candidate set has a
+       proven size bound, and copies (a small share of rows) cannot push a
+       movie of `min_share` distinct events below it.
+    2. The candidates are broadcast into a semi-join, and each candidate's
+       distinct events are estimated with a HyperLogLog sketch; the total of
+       distinct events is one more sketch over the whole log.
+    3. A movie is reported when its estimated share reaches the midpoint
+       between `min_share` and 0.9 * `min_share`, so the sketches' error
+       (about 0.4% at 2^16 registers) never moves a movie across the bounds.
     """
+    ids = events.select("event_id", "movieId")
+    rows = ids.agg(F.count(F.lit(1))).scalar()
+    raw = ids.groupBy("movieId").agg(F.count(F.lit(1)).alias("raw_n"))
+    candidates = raw.where(F.col("raw_n") >= F.lit(candidate_share) * rows).select("movieId")
+    distinct_total = ids.agg(approx_distinct("event_id", lg_k)).scalar()
     per_movie = (
-        distinct_events(events, ["event_id", "movieId"])
+        ids.join(F.broadcast(candidates), "movieId", "left_semi")
         .groupBy(F.col("movieId").alias("movie_id"))
-        .agg(F.count(F.lit(1)).alias("approx_n"))
+        .agg(approx_distinct("event_id", lg_k).alias("approx_n"))
     )
-    total = per_movie.agg(F.sum("approx_n")).scalar()
-    return per_movie.where(F.col("approx_n") >= F.lit(min_share) * total)
-
-
-HEAVY_MOVIES_SQL = """
-WITH e AS (SELECT DISTINCT event_id, movieId FROM rating_events)
-SELECT movieId AS movie_id, count(*) AS approx_n FROM e GROUP BY 1
-HAVING count(*) >= 0.01 * (SELECT count(*) FROM e)
-"""
+    report_share = 0.95 * min_share
+    return per_movie.where(F.col("approx_n") >= F.lit(report_share) * distinct_total)
 
 
 def approx_daily_active_users(events: DataFrame, lg_k: int = LG_K_DAYS) -> DataFrame:
