@@ -100,22 +100,27 @@ def preview_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def external_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The external metadata id of every link document, unfiltered."""
     return reshape.external_ids(_t(spark, base_dir, "movies_id"))
 
 
 def flatten_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per embedded rating element, as stored (nulls kept, repeats kept)."""
     return reshape.flatten_ratings(_t(spark, base_dir, "users"))
 
 
 def rating_triples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed (user, movie, rating) triples for ALS; ids must fit 32 bits."""
     return reshape.rating_triples(_t(spark, base_dir, "users"))
 
 
 def explode_genres(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per '|'-separated genre piece of each movie, as stored."""
     return reshape.explode_genres(_t(spark, base_dir, "movies"))
 
 
 def link_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movies joined to their links with a non-empty external id; repeated links repeat rows."""
     return reshape.link_movies(_t(spark, base_dir, "movies"), _t(spark, base_dir, "movies_id"))
 
 
@@ -126,6 +131,7 @@ def movie_titles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rating triples labelled train or test by a seeded md5 bucket of (user, movie)."""
     return reshape.train_test_split(reshape.rating_triples(_t(spark, base_dir, "users")))
 
 
@@ -133,6 +139,7 @@ def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def popular_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movies named by more than 100 embedded rating elements."""
     return ratings.popular_movies(_t(spark, base_dir, "users"), min_count=100)
 
 
@@ -153,36 +160,44 @@ def user_favourites(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embedded rating elements per rating value, with their share."""
     return ratings.rating_histogram(_t(spark, base_dir, "users"))
 
 
 def rating_activity_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings and distinct active users per UTC month, snapshot and log together."""
     return ratings.rating_activity_monthly(
         _t(spark, base_dir, "users"), _t(spark, base_dir, "rating_events")
     )
 
 
 def movie_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per rated movie: rating count, distinct raters, mean rating, title and genres."""
     return ratings.movie_rating_stats(_t(spark, base_dir, "users"), _t(spark, base_dir, "movies"))
 
 
 def user_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: array length, rated count, distinct movies, mean and time span."""
     return ratings.user_rating_stats(_t(spark, base_dir, "users"))
 
 
 def genre_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per genre: ratings its movies received, distinct rated movies and mean rating."""
     return ratings.genre_rating_stats(_t(spark, base_dir, "users"), _t(spark, base_dir, "movies"))
 
 
 def top_movies_per_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most-rated movies of each genre."""
     return ratings.top_movies_per_genre(_t(spark, base_dir, "users"), _t(spark, base_dir, "movies"))
 
 
 def ratings_by_demographic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean rating, volume and distinct users per (gender, age)."""
     return ratings.ratings_by_demographic(_t(spark, base_dir, "users"))
 
 
 def unknown_movie_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embedded or logged ratings naming movies absent from the catalog."""
     return ratings.unknown_movie_ratings(
         _t(spark, base_dir, "users"),
         _t(spark, base_dir, "rating_events"),
@@ -191,10 +206,12 @@ def unknown_movie_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_user_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User documents naming one movie more than once: the ratings in time order and the latest."""
     return ratings.duplicate_user_ratings(_t(spark, base_dir, "users"))
 
 
 def new_user_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log activity of user ids missing from the user collection."""
     return ratings.new_user_activity(_t(spark, base_dir, "users"), _t(spark, base_dir, "rating_events"))
 
 
@@ -210,38 +227,47 @@ def _catalog_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Data
 
 
 def parse_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every status-200 response decoded into the description, malformed bodies flagged."""
     return catalog.parse_payloads(_t(spark, base_dir, "tmdb_payloads"))
 
 
 def latest_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per external id: the latest successful response body, with attempt and failure counts."""
     return catalog.latest_payloads(_t(spark, base_dir, "tmdb_payloads"))
 
 
 def fetch_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Linked external ids without a usable metadata response, with the reason and last status."""
     return catalog.fetch_failures(_t(spark, base_dir, "movies_id"), _t(spark, base_dir, "tmdb_payloads"))
 
 
 def enrich_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Linked movies with the decoded latest successful metadata response (null when none)."""
     return catalog.enrich_movies(*_catalog_inputs(spark, base_dir))
 
 
 def parse_release_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Release date text of each id's latest object response, parsed strictly as a date."""
     return catalog.parse_release_date(_t(spark, base_dir, "tmdb_payloads"))
 
 
 def link_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of the eight kinds of link defects, zero counts included."""
     return catalog.link_quality_report(_t(spark, base_dir, "movies"), _t(spark, base_dir, "movies_id"))
 
 
 def orphan_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Link documents whose movie id names no movie in the catalog."""
     return catalog.orphan_links(_t(spark, base_dir, "movies"), _t(spark, base_dir, "movies_id"))
 
 
 def flatten_description(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The enriched catalog with its description fields lifted to top-level columns."""
     return profile.flatten_description(catalog.enriched_catalog(*_catalog_inputs(spark, base_dir)))
 
 
 def empty_string_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per text column of the enriched catalog: null and blank (white-space only) counts."""
     flat = profile.flatten_description(catalog.enriched_catalog(*_catalog_inputs(spark, base_dir)))
     return profile.empty_string_counts(flat)
 
@@ -254,6 +280,7 @@ def profile_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def catalog_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each enriched-catalog row with our users' rating count and mean beside the service's votes."""
     enriched = catalog.enriched_catalog(*_catalog_inputs(spark, base_dir))
     rated = reshape.rated_elements(_t(spark, base_dir, "users"))
     return catalog.catalog_rating_summary(enriched, rated)
@@ -263,22 +290,27 @@ def catalog_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_raters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per movie in the log: estimated distinct users (HyperLogLog; exact for small counts)."""
     return approx.approx_distinct_raters(_t(spark, base_dir, "rating_events"))
 
 
 def approx_rating_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per movie: exact count and approximate median and 90th percentile of valid logged ratings."""
     return approx.approx_rating_quantiles(_t(spark, base_dir, "rating_events"))
 
 
 def approx_heavy_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movies holding at least 1% of distinct log events, found without shuffling event rows."""
     return approx.approx_heavy_movies(_t(spark, base_dir, "rating_events"))
 
 
 def approx_daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day: estimated distinct rating users (HyperLogLog) and the exact count of distinct events."""
     return approx.approx_daily_active_users(_t(spark, base_dir, "rating_events"))
 
 
 def sample_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A seeded 1% Bernoulli sample of distinct log events."""
     return approx.sample_ratings(_t(spark, base_dir, "rating_events"), fraction=0.01, seed=1)
 
 
@@ -420,6 +452,7 @@ def cluster_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def genre_multi_hot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each movie's genres as a 0/1 vector over the sorted, trimmed genre vocabulary."""
     return cluster.genre_multi_hot(_t(spark, base_dir, "movies"))
 
 
@@ -505,21 +538,25 @@ def _run_stream(spark: SparkSession, base_dir: str, name: str, start, *dirs: str
 
 
 def stream_ingest_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams the log, de-duplicates and validates it; the appended valid ratings."""
     ratings_dir, _ = _run_stream(spark, base_dir, "stream_ingest", streaming.start_ingest, "ratings", "quarantine")
     return streaming.read_appended(spark, ratings_dir, streaming.RATING_COLUMNS)
 
 
 def stream_quarantine_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams the log; invalid events with the reason they were set aside."""
     _, quarantine_dir = _run_stream(spark, base_dir, "stream_ingest", streaming.start_ingest, "ratings", "quarantine")
     return streaming.read_appended(spark, quarantine_dir, streaming.QUARANTINE_COLUMNS)
 
 
 def stream_latest_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams the log; the current rating per (user, movie) with its event count."""
     (table,) = _run_stream(spark, base_dir, "stream_latest", streaming.start_latest_ratings, "latest")
     return streaming.read_latest_ratings(spark, table)
 
 
 def stream_movie_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams the log; running per-movie counts, distinct users, mean and latest time."""
     (table,) = _run_stream(spark, base_dir, "stream_movie_counts", streaming.start_movie_user_totals, "totals")
     return streaming.read_movie_counts(spark, table)
 
@@ -533,15 +570,18 @@ def stream_hourly_movie_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_late_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams the log; events arriving over an hour after their hour ended, with the delay."""
     (table,) = _run_stream(spark, base_dir, "stream_late", streaming.start_late_events, "late")
     return streaming.read_appended(spark, table, streaming.LATE_COLUMNS)
 
 
 def stream_trending_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams the log; per UTC day the ten movies with the most distinct raters."""
     (table,) = _run_stream(spark, base_dir, "stream_trending", streaming.start_daily_raters, "raters")
     return streaming.read_trending_movies(spark, table)
 
 
 def stream_user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams the log into an activity table; sessions split by 30 idle minutes."""
     (table,) = _run_stream(spark, base_dir, "stream_sessions", streaming.start_activity_log, "activity")
     return streaming.user_sessions(streaming.read_appended(spark, table, streaming.ACTIVITY_COLUMNS))
