@@ -165,8 +165,20 @@ def titles_for_few(movies: DataFrame, ranked: DataFrame, key: str = "movie_id")
 
 
 def preview(df: DataFrame, key: str, n: int = 20) -> DataFrame:
-    """The first n rows by `key` ascending (a sorted limit, planned as a top-n)."""
-    return df.orderBy(F.col(key).asc_nulls_first()).limit(n)
+    """The first n rows by `key` ascending, nulls first.
+
+    The n-th smallest key is found first from the key column alone (one
+    number to the driver); the rows are then read with `key <= that value`
+    as a literal predicate, which Parquet scans push down, so wide nested
+    columns are read only for row groups that can hold a previewed row.
+    """
+    cutoff = (
+        df.select(key).where(F.col(key).isNotNull()).orderBy(key).limit(n).agg(F.max(key)).first()[0]
+    )
+    keep = F.col(key).isNull()
+    if cutoff is not None:
+        keep = keep | (F.col(key) <= F.lit(cutoff))
+    return df.where(keep).orderBy(F.col(key).asc_nulls_first()).limit(n)
 
 
 PREVIEW_USERS_SQL = "SELECT * FROM users ORDER BY _id LIMIT 30"

@@ -55,3 +55,8 @@ def test_single_user_top_k_is_a_sorted_limit(spark, data_root):
     movies = spark.range(100).select(F.col("id").alias("movie_id"), F.array(F.rand(1), F.rand(2)).alias("features"))
     plan = _plan(recommend.recommend_for_user(1, movies, users, 7))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_preview_pushes_its_key_cutoff_into_the_scan(spark, data_root):
+    plan = _plan(jobs.preview_users(spark, f"{data_root}/sf0.01"))
+    assert "LessThanOrEqual(_id," in plan and "TakeOrderedAndProject" in plan
