@@ -78,11 +78,21 @@ def squared_distance(a: str | Column, b: str | Column) -> Column:
     )
 
 
+def parse_body(body: str | Column) -> Column:
+    """A response body parsed once into a variant (null when it is not valid JSON)."""
+    return F.try_parse_json(col(body))
+
+
+def is_object(parsed: str | Column, body: str | Column) -> Column:
+    """True when `body` parsed (into `parsed`) and its top-level value is an object."""
+    # JSON allows space, tab, newline and carriage return before the value.
+    starts_object = F.regexp_like(col(body), F.lit(r"^[ \t\n\r]*\{"))
+    return (col(parsed).isNotNull() & starts_object).eqNullSafe(True)
+
+
 def is_json_object(body: str | Column) -> Column:
     """True when the text parses as JSON and its top-level value is an object."""
-    b = col(body)
-    # JSON allows space, tab, newline and carriage return before the value.
-    return (F.try_parse_json(b).isNotNull() & F.regexp_like(b, F.lit(r"^[ \t\n\r]*\{"))).eqNullSafe(True)
+    return is_object(parse_body(body), body)
 
 
 def _json_kind(v: Column, key: str) -> Column:
@@ -122,18 +132,22 @@ DESCRIPTION_KEYS = {
 }
 
 
-def description_from_json(body: str | Column) -> Column:
-    """Decode a metadata response body into the seven-field description struct.
+def description_from_parsed(parsed: str | Column, body: str | Column) -> Column:
+    """The seven-field description from a body already parsed by `parse_body`.
 
     A body that is null or not a JSON object gives a null struct.
     """
-    b = col(body)
-    v = F.try_parse_json(b)
+    v = col(parsed)
     fields = [
         _typed_field(v, DESCRIPTION_KEYS[f.name], f.dataType.simpleString()).alias(f.name)
         for f in DESCRIPTION.fields
     ]
-    return F.when(is_json_object(b), F.struct(*fields))
+    return F.when(is_object(v, body), F.struct(*fields))
+
+
+def description_from_json(body: str | Column) -> Column:
+    """Decode a metadata response body into the seven-field description struct."""
+    return description_from_parsed(parse_body(body), body)
 
 
 def null_description() -> Column:

@@ -19,7 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinelytics.functions.columns import description_from_json, is_json_object, null_description
+from cinelytics.functions.columns import (
+    description_from_parsed,
+    is_json_object,
+    is_object,
+    null_description,
+    parse_body,
+)
 from cinelytics.operators.reshape import link_movies, linked_filter
 
 
@@ -29,12 +35,12 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     Repeated log rows stay repeated. A body that is null or not a JSON object
     gives a null description and error 'malformed'.
     """
-    ok = payloads.where(F.col("status") == 200)
+    ok = payloads.where(F.col("status") == 200).withColumn("_v", parse_body("body"))
     return ok.select(
         "tmdbId",
         "fetched_at",
-        description_from_json("body").alias("description"),
-        F.when(~is_json_object("body"), F.lit("malformed")).alias("error"),
+        description_from_parsed("_v", "body").alias("description"),
+        F.when(~is_object("_v", "body"), F.lit("malformed")).alias("error"),
     )
 
 
@@ -91,10 +97,11 @@ FROM ok JOIN att USING (tmdbId) WHERE ok.r = 1
 
 def decoded_latest(payloads: DataFrame) -> DataFrame:
     """Latest status-200 response per tmdbId, decoded once: (tmdbId, description, error)."""
-    return latest_success(payloads).select(
+    latest = latest_success(payloads).withColumn("_v", parse_body("body"))
+    return latest.select(
         "tmdbId",
-        description_from_json("body").alias("description"),
-        F.when(~is_json_object("body"), F.lit("malformed")).alias("error"),
+        description_from_parsed("_v", "body").alias("description"),
+        F.when(~is_object("_v", "body"), F.lit("malformed")).alias("error"),
     )
 
 
@@ -253,8 +260,8 @@ def parse_release_date(payloads: DataFrame) -> DataFrame:
     Only 'YYYY-MM-DD' texts that name a real calendar date parse; anything else
     gives null, never an error.
     """
-    latest = latest_success(payloads, require_object=True)
-    text = description_from_json("body").getField("release_date")
+    latest = latest_success(payloads, require_object=True).withColumn("_v", parse_body("body"))
+    text = description_from_parsed("_v", "body").getField("release_date")
     parsed = F.when(
         F.regexp_like(F.col("release_text"), F.lit("^[0-9]{4}-[0-9]{2}-[0-9]{2}$")),
         F.try_to_date(F.col("release_text"), "yyyy-MM-dd"),
