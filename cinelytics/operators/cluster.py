@@ -185,7 +185,9 @@ def kmeans_summary(model: KMeansModel, vectors: DataFrame) -> DataFrame:
     )
 
 
-def cluster_report(vectors: DataFrame, id_col: str = "vec_id", k: int = 2, seed: int = 1, split_seed: str = "1") -> DataFrame:
+def cluster_report(
+    vectors: DataFrame, id_col: str = "vec_id", k: int = 2, seed: int = 1, split_seed: str = "1"
+) -> DataFrame:
     """Split by hash, fit on the training part, label and score the held-out part.
 
     One row per cluster: centre, held-out rows assigned, and the held-out mean

@@ -330,7 +330,8 @@ def duplicate_user_ratings(users: DataFrame) -> DataFrame:
         F.transform(
             F.filter(
                 F.sequence(F.lit(1), F.greatest(F.size("s") - 1, F.lit(1))),
-                lambda i: (i < F.size("s")) & (F.element_at(F.col("s"), i + 1)["movieId"] == F.element_at(F.col("s"), i)["movieId"]),
+                lambda i: (i < F.size("s"))
+                & (F.element_at(F.col("s"), i + 1)["movieId"] == F.element_at(F.col("s"), i)["movieId"]),
             ),
             lambda i: F.element_at(F.col("s"), i)["movieId"],
         )

@@ -47,9 +47,10 @@ def rated_elements(users: DataFrame) -> DataFrame:
 
 def _int_id(c: str) -> F.Column:
     """Keep an id as bigint but fail the job if it does not fit a 32-bit int."""
-    return F.when(
-        F.col(c).between(-INT_MAX - 1, INT_MAX) | F.col(c).isNull(), F.col(c)
-    ).otherwise(F.raise_error(F.concat(F.lit(f"{c} does not fit in 32 bits: "), F.col(c).cast("string"))).cast("bigint"))
+    too_wide = F.raise_error(F.concat(F.lit(f"{c} does not fit in 32 bits: "), F.col(c).cast("string")))
+    return F.when(F.col(c).between(-INT_MAX - 1, INT_MAX) | F.col(c).isNull(), F.col(c)).otherwise(
+        too_wide.cast("bigint")
+    )
 
 
 def rating_triples(users: DataFrame) -> DataFrame:

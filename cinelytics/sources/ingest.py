@@ -33,7 +33,11 @@ def conform(src: Column, source: T.DataType, target: T.DataType) -> Column:
             return F.lit(None).cast(target)
         have = _field_types(source)
         fields = [
-            (conform(src[f.name], have[f.name], f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+            (
+                conform(src[f.name], have[f.name], f.dataType)
+                if f.name in have
+                else F.lit(None).cast(f.dataType)
+            ).alias(f.name)
             for f in target.fields
         ]
         return F.when(src.isNotNull(), F.struct(*fields))
@@ -79,7 +83,11 @@ def validate(raw: DataFrame, schema: T.StructType, key: str = "_id") -> DataFram
         if f.name in present:
             reason = reason.when(misfit(F.col(f.name), present[f.name], f.dataType), F.lit(f"bad_type:{f.name}"))
     typed = [
-        (conform(F.col(f.name), present[f.name], f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        (
+            conform(F.col(f.name), present[f.name], f.dataType)
+            if f.name in present
+            else F.lit(None).cast(f.dataType)
+        ).alias(f.name)
         for f in schema.fields
     ]
     document = F.to_json(F.struct(*[F.col(c) for c in raw.columns]))
