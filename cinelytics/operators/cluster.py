@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelytics.functions.columns import hash_bucket, split_genres
@@ -166,17 +166,24 @@ def mean_silhouette(labelled: DataFrame, label_col: str = "cluster") -> DataFram
     )
 
 
+def center_lists(model: KMeansModel) -> list[list[float]]:
+    """The model's k centres as plain lists (k is a parameter, so this is small)."""
+    return [[float(x) for x in c] for c in model.clusterCenters()]
+
+
+def cluster_centers(spark: SparkSession, centers: list[list[float]]) -> DataFrame:
+    """Centres as rows (cluster, center array<double>), cluster numbered from 0."""
+    return spark.createDataFrame(list(enumerate(centers)), "cluster int, center array<double>")
+
+
 def kmeans_summary(model: KMeansModel, vectors: DataFrame) -> DataFrame:
     """Per cluster: centre, size and cost (sum of squared distances of its rows)."""
-    centers = [[float(x) for x in c] for c in model.clusterCenters()]
+    centers = center_lists(model)
     assigned = assign_nearest(vectors, centers)
     per_cluster = assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("size"), F.sum("distance").alias("cost")
     )
-    spark = vectors.sparkSession
-    centre_rows = spark.createDataFrame(
-        [(i, c) for i, c in enumerate(centers)], "cluster int, center array<double>"
-    )
+    centre_rows = cluster_centers(vectors.sparkSession, centers)
     return centre_rows.join(per_cluster, "cluster", "left").select(
         "cluster",
         "center",
@@ -197,14 +204,11 @@ def cluster_report(
     train = vectors.where(bucket < 80)
     test = vectors.where(bucket >= 80)
     model = kmeans_fit(train, k=k, seed=seed)
-    centers = [[float(x) for x in c] for c in model.clusterCenters()]
+    centers = center_lists(model)
     labelled = assign_nearest(test, centers)
     sil = mean_silhouette(labelled).select("silhouette")
     counts = labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_test"))
-    spark = vectors.sparkSession
-    centre_rows = spark.createDataFrame(
-        [(i, c) for i, c in enumerate(centers)], "cluster int, center array<double>"
-    )
+    centre_rows = cluster_centers(vectors.sparkSession, centers)
     silhouette = sil.scalar()
     return centre_rows.join(counts, "cluster", "left").select(
         "cluster",

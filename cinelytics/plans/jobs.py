@@ -426,8 +426,7 @@ def cluster_users_by_factors(spark: SparkSession, base_dir: str) -> DataFrame:
         "user_id", F.transform("features", lambda x: x.cast("double")).alias("features")
     )
     km = cluster.kmeans_fit(factors, k=2, seed=1)
-    centers = [[float(x) for x in c] for c in km.clusterCenters()]
-    labelled = cluster.assign_nearest(factors, centers)
+    labelled = cluster.assign_nearest(factors, cluster.center_lists(km))
     return cluster.point_silhouettes(labelled).select("user_id", "cluster", "silhouette")
 
 
