@@ -89,3 +89,39 @@ def test_hourly_windows_are_emitted_once_and_complete_with_open_state(spark, dat
     assert emitted.count() == emitted.distinct().count() > 0
     assert len(streaming.completed_attempts(spark, table)) >= 4
     assert_same(streaming.read_hourly_movie_counts(spark, table, ckpt), duck(base), streaming.HOURLY_MOVIE_COUNTS_SQL)
+
+
+def _forget_last_commit(ckpt: str) -> None:
+    commits = sorted(int(n) for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit())
+    for name in (str(commits[-1]), f".{commits[-1]}.crc"):
+        if os.path.exists(os.path.join(ckpt, "commits", name)):
+            os.remove(os.path.join(ckpt, "commits", name))
+
+
+def test_keyed_jobs_resume_to_the_same_tables(spark, data_root):
+    base = f"{data_root}/odd"
+    work = tempfile.mkdtemp(prefix="stream-keyed-")
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    parts = _split_log(spark, f"{base}/rating_events.parquet", os.path.join(work, "staged"), 4)
+    jobs = {
+        "latest": (streaming.start_latest_ratings, streaming.read_latest_ratings, streaming.LATEST_RATINGS_SQL),
+        "totals": (streaming.start_movie_user_totals, streaming.read_movie_counts, streaming.MOVIE_COUNTS_SQL),
+    }
+
+    def run() -> None:
+        for name, (start, _, _) in jobs.items():
+            stream = streaming.read_rating_stream(spark, source + "/*", max_files_per_trigger=1)
+            start(stream, os.path.join(work, name), os.path.join(work, f"ckpt-{name}")).awaitTermination()
+
+    for p in parts[:2]:
+        os.rename(p, os.path.join(source, os.path.basename(p)))
+    run()
+    for name in jobs:
+        _forget_last_commit(os.path.join(work, f"ckpt-{name}"))
+    for p in parts[2:]:
+        os.rename(p, os.path.join(source, os.path.basename(p)))
+    run()
+    con = duck(base)
+    for name, (_, read, sql) in jobs.items():
+        assert_same(read(spark, os.path.join(work, name)), con, sql)
