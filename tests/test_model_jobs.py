@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinelytics.operators import cluster, ratings, recommend, reshape
 from cinelytics.plans import jobs
@@ -114,3 +115,17 @@ def test_recommend_titles_are_the_models_best_popular_movies(spark, base):
     scored = sorted((-round(float(uf[uid] @ mf[m]), 6), m) for m in popular)[:7]
     assert [(r["rank"], r.movie_id) for r in out] == [(i + 1, m) for i, (_, m) in enumerate(scored)]
     assert [r.score for r in out] == pytest.approx([-s for s, _ in scored], abs=2e-6)
+
+
+def test_fit_or_load_model_beats_the_training_mean_on_held_out_rows(spark, base):
+    row = jobs.fit_or_load_model(spark, base).first()
+    assert (row["rank"], row.max_iter) in {(r, i) for r in (5, 7, 10) for i in (4, 10, 15)}
+    assert row.reg_param in (0.001, 0.01, 0.1)
+    triples = reshape.rating_triples(read_table(spark, base, "users"))
+    train, test = recommend.split_rows(triples, "42")
+    mean = train.agg(F.avg("rating")).first()[0]
+    model = recommend.fit_or_load(triples, jobs.model_path_for(spark, base, None)).model
+    scored = model.transform(test)
+    baseline = scored.agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(mean), 2)))).first()[0]
+    assert row.test_rmse < baseline
+    assert row.n_scored == scored.count() and row.n_scored + row.n_dropped == test.count()
