@@ -247,3 +247,16 @@ def test_ingest_rejects_a_mistyped_nested_rating(spark):
     assert bad.reason == "bad_type:movies" and '"five"' in bad.document
     kept = spark.read.parquet(os.path.join(work, "out", "users")).first()
     assert kept._id == 1 and kept.movies[0].rating == 4
+
+
+def test_upsert_is_idempotent_on_the_same_events(spark, data_root):
+    base = f"{data_root}/odd"
+    users = read_table(spark, base, "users")
+    events = read_table(spark, base, "rating_events")
+    once = merge.upsert_user_ratings(users, events)
+    twice = merge.upsert_user_ratings(once, events)
+
+    def rows(df):
+        return sorted((r["_id"], str(r["movies"])) for r in df.collect())
+
+    assert rows(twice) == rows(once)
