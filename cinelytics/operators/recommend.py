@@ -278,13 +278,15 @@ def recommend_for_user(
 ) -> DataFrame:
     """One user's k best-scored candidates: (rank, movie_id, score).
 
-    The user id is attached as a literal and joined to its factor row, so the
-    user side is one row; a sorted limit keeps only k rows.
+    The user id is attached to every candidate as a literal and joined to the
+    user's single factor row; a sorted limit keeps only k rows.
     """
-    pairs = candidates_f.select("movie_id").withColumn("user_id", F.lit(user_id).cast("bigint"))
+    uid = F.lit(user_id).cast("bigint")
+    user_row = users_f.where(F.col("user_id") == uid).select("user_id", F.col("features").alias("uf"))
+    pairs = candidates_f.select("movie_id", F.col("features").alias("mf"), uid.alias("user_id"))
     if seen is not None:
         pairs = pairs.join(seen.select("movie_id"), "movie_id", "left_anti")
-    scored = score_pairs(pairs, users_f.where(F.col("user_id") == F.lit(user_id)), candidates_f)
+    scored = pairs.join(user_row, "user_id", "inner").withColumn("score", dot("uf", "mf"))
     top = scored.select("movie_id", F.round("score", 6).alias("score")).orderBy(
         F.desc("score"), F.asc("movie_id")
     ).limit(k)
