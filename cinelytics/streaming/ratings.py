@@ -18,9 +18,12 @@ Two table shapes are used:
   when the watermark closes it; at the end of a finite log the windows still
   open are read from the query's state.
 
-Copies of an event share event_id and ingested_at, and the log is stored in
-ingestion order, so de-duplication keys on both with a watermark on
-ingested_at; its state is evicted once the watermark passes.
+Copies of an event share event_id and ingested_at, so de-duplication keys on
+both with a watermark on ingested_at and its state is evicted once the
+watermark passes. The watermarks assume the log is delivered roughly in
+ingestion order: a row arriving more than `dedup_delay` behind the newest
+ingestion time already seen would be taken as late. Every `start_*` job takes
+the delay as a parameter, to be widened for a more disordered source.
 """
 
 from __future__ import annotations
@@ -156,11 +159,16 @@ def invalid_reason() -> F.Column:
 
 
 def start_ingest(
-    stream: DataFrame, ratings_dir: str, quarantine_dir: str, checkpoint_dir: str, **trigger
+    stream: DataFrame,
+    ratings_dir: str,
+    quarantine_dir: str,
+    checkpoint_dir: str,
+    dedup_delay: str = DEDUP_DELAY,
+    **trigger,
 ) -> StreamingQuery:
     """Validate and de-duplicate events; valid ones to `ratings_dir`, the rest,
     with a reason, to `quarantine_dir`."""
-    events = deduplicated(stream)
+    events = deduplicated(stream, dedup_delay)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = batch.withColumn("reason", invalid_reason())
@@ -176,13 +184,19 @@ def start_ingest(
 LATEST_COLUMNS = ["user_id", "movie_id", "rating", "ts", "n_events"]
 
 
-def start_latest_ratings(stream: DataFrame, table_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
+def start_latest_ratings(
+    stream: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    dedup_delay: str = DEDUP_DELAY,
+    **trigger,
+) -> StreamingQuery:
     """Keep, per (user, movie), the valid event with the greatest (ts, event_id).
 
     Late older events cannot win because the choice is by event time, not by
     arrival. Changed keys are written per batch (update mode).
     """
-    valid = deduplicated(stream).where(valid_rating("rating"))
+    valid = deduplicated(stream, dedup_delay).where(valid_rating("rating"))
     latest = valid.groupBy(F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id")).agg(
         F.max_by(F.struct("rating", "ts"), F.struct("ts", "event_id")).alias("e"),
         F.count(F.lit(1)).alias("n_events"),
@@ -203,11 +217,17 @@ def read_latest_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
 PAIR_COLUMNS = ["movie_id", "user_id", "n", "rating_sum", "last_ts"]
 
 
-def start_movie_user_totals(stream: DataFrame, table_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
+def start_movie_user_totals(
+    stream: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    dedup_delay: str = DEDUP_DELAY,
+    **trigger,
+) -> StreamingQuery:
     """Running (movie, user) partial sums of valid events, the state behind the
     per-movie statistics. Keying by user as well spreads a hot movie's state
     over many keys and makes distinct users a count of keys."""
-    valid = deduplicated(stream).where(valid_rating("rating"))
+    valid = deduplicated(stream, dedup_delay).where(valid_rating("rating"))
     totals = valid.groupBy(F.col("movieId").alias("movie_id"), F.col("userId").alias("user_id")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"), F.max("ts").alias("last_ts")
     )
@@ -242,7 +262,12 @@ def is_late(lateness_seconds: int = HOUR) -> F.Column:
 
 
 def start_hourly_movie_counts(
-    stream: DataFrame, table_dir: str, checkpoint_dir: str, lateness_seconds: int = HOUR, **trigger
+    stream: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    lateness_seconds: int = HOUR,
+    dedup_delay: str = DEDUP_DELAY,
+    **trigger,
 ) -> StreamingQuery:
     """Hourly per-movie counts of valid events that are not late, each window
     written once, when it is final (append mode).
@@ -256,7 +281,7 @@ def start_hourly_movie_counts(
     """
     counted = (
         stream.where(valid_rating("rating") & ~is_late(lateness_seconds))
-        .withWatermark("ts", DEDUP_DELAY)
+        .withWatermark("ts", dedup_delay)
         .dropDuplicates(["event_id", "ts"])
     )
     hourly = counted.groupBy(F.window("ts", "1 hour").alias("w"), F.col("movieId").alias("movie_id")).agg(
@@ -308,10 +333,15 @@ LATE_COLUMNS = ["event_id", "user_id", "movie_id", "ts", "ingested_at", "delay_s
 
 
 def start_late_events(
-    stream: DataFrame, table_dir: str, checkpoint_dir: str, lateness_seconds: int = HOUR, **trigger
+    stream: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    lateness_seconds: int = HOUR,
+    dedup_delay: str = DEDUP_DELAY,
+    **trigger,
 ) -> StreamingQuery:
     """Events (valid or not) that arrive after their hour's allowed lateness, with the delay."""
-    late = deduplicated(stream).where(is_late(lateness_seconds)).select(
+    late = deduplicated(stream, dedup_delay).where(is_late(lateness_seconds)).select(
         "event_id",
         F.col("userId").alias("user_id"),
         F.col("movieId").alias("movie_id"),
@@ -378,9 +408,15 @@ def read_trending_movies(spark: SparkSession, table_dir: str, k: int = 10) -> Da
 ACTIVITY_COLUMNS = ["event_id", "user_id", "ts"]
 
 
-def start_activity_log(stream: DataFrame, table_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
+def start_activity_log(
+    stream: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    dedup_delay: str = DEDUP_DELAY,
+    **trigger,
+) -> StreamingQuery:
     """Distinct events (valid or not) as (event_id, user_id, ts), appended."""
-    activity = deduplicated(stream).select("event_id", F.col("userId").alias("user_id"), "ts")
+    activity = deduplicated(stream, dedup_delay).select("event_id", F.col("userId").alias("user_id"), "ts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, table_dir, batch_id)
