@@ -427,10 +427,11 @@ RETRYABLE = {None, 429, 500, 502, 503, 504}
 def http_fetcher(
     url_template: str, connect_timeout: float = 5.0, read_timeout: float = 5.0
 ) -> Fetcher:
-    """A fetch function doing one HTTP GET per call with the given timeouts.
+    """A fetch function doing one GET per call with the given timeouts.
 
     `url_template` holds '{id}' for the external id; credentials belong in the
-    template's query string and never enter a result column.
+    template's query string and never enter a result column. file:// URLs
+    read mirrored responses from shared storage (a missing file is a 404).
     """
 
     def fetch(tmdb_id: str, attempt: int, row: dict[str, Any]) -> tuple[int | None, str | None]:
@@ -440,10 +441,14 @@ def http_fetcher(
         url = url_template.format(id=tmdb_id.strip())
         try:
             with urllib.request.urlopen(url, timeout=max(connect_timeout, read_timeout)) as resp:
-                return resp.status, resp.read().decode("utf-8", errors="replace")
+                # Responses read from files (file:// mirrors) carry no status code.
+                status = getattr(resp, "status", None) or 200
+                return status, resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as e:
             return e.code, None
-        except (urllib.error.URLError, TimeoutError, OSError):
+        except urllib.error.URLError as e:
+            return (404 if isinstance(e.reason, FileNotFoundError) else None), None
+        except (TimeoutError, OSError):
             return None, None
 
     return fetch

@@ -260,3 +260,15 @@ def test_upsert_is_idempotent_on_the_same_events(spark, data_root):
         return sorted((r["_id"], str(r["movies"])) for r in df.collect())
 
     assert rows(twice) == rows(once)
+
+
+def test_http_fetcher_reads_mirrored_responses(spark):
+    mirror = tempfile.mkdtemp(prefix="mirror-")
+    with open(os.path.join(mirror, "42.json"), "w") as f:
+        f.write('{"overview": "mirrored"}')  # a made-up response document
+    fetch = catalog.http_fetcher("file://" + mirror + "/{id}.json", connect_timeout=2, read_timeout=2)
+    ids = spark.createDataFrame([("42",), (" 42 ",), ("7",)], "tmdbId string")
+    rows = {r.tmdbId: r for r in catalog.fetch_payloads(ids, fetch, max_attempts=2).collect()}
+    assert (rows["42"].status, rows["42"].body, rows["42"].error) == (200, '{"overview": "mirrored"}', None)
+    assert rows[" 42 "].status == 200
+    assert (rows["7"].status, rows["7"].attempts, rows["7"].error) == (404, 1, "http_404")
