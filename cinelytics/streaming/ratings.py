@@ -8,7 +8,7 @@ same input, so a second attempt may exist; readers take exactly one completed
 attempt (one holding `_SUCCESS`) per batch id. Nothing is lost, nothing is
 counted twice, and nothing is ever deleted.
 
-Two table shapes are used:
+Three table shapes are used:
 
 * append tables: every batch adds rows (ingested ratings, quarantine, late
   events, distinct (day, movie, user) triples);
@@ -171,10 +171,15 @@ def start_ingest(
     events = deduplicated(stream, dedup_delay)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.withColumn("reason", invalid_reason())
-        _write_batch(_as_rating(checked.where(F.col("reason").isNull())), ratings_dir, batch_id)
-        rejected = checked.where(F.col("reason").isNotNull())
-        _write_batch(_as_rating(rejected).withColumn("reason", invalid_reason()), quarantine_dir, batch_id)
+        # Two writes read the batch; keep it for their duration instead of
+        # reading and de-duplicating the batch's input twice.
+        checked = batch.withColumn("reason", invalid_reason()).persist()
+        try:
+            _write_batch(_as_rating(checked.where(F.col("reason").isNull())), ratings_dir, batch_id)
+            rejected = checked.where(F.col("reason").isNotNull())
+            _write_batch(_as_rating(rejected).withColumn("reason", invalid_reason()), quarantine_dir, batch_id)
+        finally:
+            checked.unpersist()
 
     return _start(events, handle, checkpoint_dir, **trigger)
 
