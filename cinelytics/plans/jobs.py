@@ -73,7 +73,10 @@ def profile_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The schemas of both collections and their first 30 rows are logged.
     """
-    report = profile.profile_dataset(_t(spark, base_dir, "users"), _t(spark, base_dir, "movies"))
+    users, movies = _t(spark, base_dir, "users"), _t(spark, base_dir, "movies")
+    if not log.isEnabledFor(logging.INFO):
+        return profile.dataset_distributions(users, movies)
+    report = profile.profile_dataset(users, movies)
     _log_frames(
         "profile_dataset",
         {

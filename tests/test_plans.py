@@ -60,3 +60,13 @@ def test_single_user_top_k_is_a_sorted_limit(spark, data_root):
 def test_preview_pushes_its_key_cutoff_into_the_scan(spark, data_root):
     plan = _plan(jobs.preview_users(spark, f"{data_root}/sf0.01"))
     assert "LessThanOrEqual(_id," in plan and "TakeOrderedAndProject" in plan
+
+
+def test_profile_report_is_logged_when_asked(spark, data_root, caplog):
+    import logging
+
+    with caplog.at_level(logging.INFO, logger="cinelytics.jobs"):
+        df = jobs.profile_dataset(spark, f"{data_root}/sf0.001")
+    assert df.count() > 0
+    text = caplog.text
+    assert "users schema" in text and "movies[].ratedAt" in text and "users first rows" in text
