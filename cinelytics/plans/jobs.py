@@ -531,7 +531,7 @@ def upsert_user_ratings(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def _run_stream(spark: SparkSession, base_dir: str, name: str, start, *dirs: str, with_checkpoint: bool = False):
     root = fresh_path(spark, name)
-    stream = streaming.read_rating_stream(spark, base_dir, file_glob="rating_events.parquet")
+    stream = streaming.read_log_stream(spark, table_path(base_dir, "rating_events"))
     paths = [f"{root}/{d}" for d in dirs]
     checkpoint = f"{root}/checkpoint"
     query = start(stream, *paths, checkpoint)

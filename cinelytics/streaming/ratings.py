@@ -57,6 +57,22 @@ def read_rating_stream(
     return reader.parquet(folder)
 
 
+def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a rating log stored either as a folder of Parquet files or as one file.
+
+    A file stream source watches a folder, so a single file is streamed from
+    its parent folder with a name filter.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return read_rating_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
+    return read_rating_stream(
+        spark, hpath.getParent().toString(), file_glob=hpath.getName(), max_files_per_trigger=max_files_per_trigger
+    )
+
+
 def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     """One row per event across batches; the dedup state lives `delay` past ingestion."""
     return stream.withWatermark("ingested_at", delay).dropDuplicates(["event_id", "ingested_at"])

@@ -125,3 +125,16 @@ def test_keyed_jobs_resume_to_the_same_tables(spark, data_root):
     con = duck(base)
     for name, (_, read, sql) in jobs.items():
         assert_same(read(spark, os.path.join(work, name)), con, sql)
+
+
+def test_log_stream_reads_a_folder_or_a_single_file(spark, data_root):
+    base = f"{data_root}/odd"
+    work = tempfile.mkdtemp(prefix="stream-source-")
+    folder = os.path.join(work, "rating_events.parquet")
+    spark.read.parquet(f"{base}/rating_events.parquet").repartition(3).write.parquet(folder)
+    for source in (folder, f"{base}/rating_events.parquet"):
+        out = os.path.join(tempfile.mkdtemp(prefix="stream-out-"), "activity")
+        stream = streaming.read_log_stream(spark, source)
+        streaming.start_activity_log(stream, out, out + "-ckpt").awaitTermination()
+        got = streaming.read_appended(spark, out, streaming.ACTIVITY_COLUMNS)
+        assert got.count() == spark.read.parquet(f"{base}/rating_events.parquet").select("event_id").distinct().count()
