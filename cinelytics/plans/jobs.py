@@ -531,7 +531,8 @@ def upsert_user_ratings(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def _run_stream(spark: SparkSession, base_dir: str, name: str, start, *dirs: str, with_checkpoint: bool = False):
     root = fresh_path(spark, name)
-    stream = streaming.read_log_stream(spark, table_path(base_dir, "rating_events"))
+    # A backlog is consumed in micro-batches of at most this many files.
+    stream = streaming.read_log_stream(spark, table_path(base_dir, "rating_events"), max_files_per_trigger=1000)
     paths = [f"{root}/{d}" for d in dirs]
     checkpoint = f"{root}/checkpoint"
     query = start(stream, *paths, checkpoint)
