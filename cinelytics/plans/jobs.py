@@ -324,6 +324,12 @@ def _triples(spark: SparkSession, base_dir: str) -> DataFrame:
     return reshape.rating_triples(_t(spark, base_dir, "users"))
 
 
+def trial_parallelism(spark: SparkSession) -> int:
+    """Concurrent grid trials: each trial is a chain of small ALS jobs, so
+    several at once keep the cores busy (at most 8, the grid has 27)."""
+    return max(1, min(8, spark.sparkContext.defaultParallelism - 2))
+
+
 def model_path_for(spark: SparkSession, base_dir: str, model_path: str | None) -> str:
     """The saved model of a data folder lives at one stable place unless named."""
     return model_path or stable_path(spark, "als_model", base_dir)
@@ -357,19 +363,21 @@ def evaluate_model(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def grid_search(spark: SparkSession, base_dir: str, parallelism: int = 3) -> DataFrame:
+def grid_search(spark: SparkSession, base_dir: str, parallelism: int | None = None) -> DataFrame:
     """All 27 (rank, max_iter, reg_param) trials on the outer training split."""
     train, _ = recommend.split_rows(_triples(spark, base_dir), "42")
-    trials, _ = recommend.grid_search(train, parallelism=parallelism)
+    trials, _ = recommend.grid_search(train, parallelism=parallelism or trial_parallelism(spark))
     return trials
 
 
 def fit_or_load_model(
-    spark: SparkSession, base_dir: str, model_path: str | None = None, parallelism: int = 3
+    spark: SparkSession, base_dir: str, model_path: str | None = None, parallelism: int | None = None
 ) -> DataFrame:
     """Load or search-and-train the rating model, then score the held-out split."""
     triples = _triples(spark, base_dir)
-    result = recommend.fit_or_load(triples, model_path_for(spark, base_dir, model_path), parallelism=parallelism)
+    result = recommend.fit_or_load(
+        triples, model_path_for(spark, base_dir, model_path), parallelism=parallelism or trial_parallelism(spark)
+    )
     _, test = recommend.split_rows(triples, "42")
     metrics = recommend.evaluate(
         test, recommend.user_factors(result.model), recommend.movie_factors(result.model), round_scores=False
@@ -394,7 +402,7 @@ def recommend_titles(
     users = _t(spark, base_dir, "users")
     movies = _t(spark, base_dir, "movies")
     model = recommend.fit_or_load(
-        reshape.rating_triples(users), model_path_for(spark, base_dir, model_path), parallelism=3
+        reshape.rating_triples(users), model_path_for(spark, base_dir, model_path), parallelism=trial_parallelism(spark)
     ).model
     popular = ratings.popular_movies(users, min_count)
     candidates = recommend.popular_candidates(popular, recommend.movie_factors(model))
