@@ -14,18 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelytics.functions.columns import valid_rating
-from cinelytics.operators.ratings import distinct_events
 
 MERGED_ELEMENT = "struct<movieId:bigint,rating:double,ratedAt:timestamp>"
 
 
-def valid_distinct_events(events: DataFrame) -> DataFrame:
-    """Distinct events with a valid (half-star, 0.5 to 5.0) rating."""
-    return distinct_events(events, ["event_id", "userId", "movieId", "rating", "ts"]).where(
-        valid_rating("rating")
-    )
-
-
 def _entry(movie: Column, rating: Column, time: Column, prio: int, event_id: Column) -> Column:
     """A candidate rating whose natural order puts, per movie, the winner first:
     movie ascending, then a known time before an unknown one, later times,
@@ -51,8 +43,10 @@ def upsert_user_ratings(users: DataFrame, events: DataFrame) -> DataFrame:
     become doubles; `movies` is sorted by ratedAt, then movieId; a user left
     with no ratings keeps a null array if it had one, else an empty one.
     """
+    # Copies of an event are identical rows, so the latest per (user, movie) is
+    # the same with or without them: no de-duplication shuffle is needed here.
     latest = (
-        valid_distinct_events(events)
+        events.where(valid_rating("rating"))
         .groupBy("userId", "movieId")
         .agg(F.max_by(F.struct("rating", "ts", "event_id"), F.struct("ts", "event_id")).alias("e"))
     )
