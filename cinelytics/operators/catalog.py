@@ -366,7 +366,7 @@ UNION ALL SELECT 'non_numeric_external_id',
   count(*) FILTER (WHERE tmdbId <> '' AND NOT regexp_full_match(tmdbId, '[0-9]+')) FROM movies_id
 UNION ALL SELECT 'repeated_link',
   (SELECT count(*) FROM movies_id) - (SELECT count(*) FROM (SELECT DISTINCT movieId, tmdbId FROM movies_id))
-UNION ALL SELECT 'shared_external_id', coalesce(sum(rws), 0) FROM (
+UNION ALL SELECT 'shared_external_id', CAST(coalesce(sum(rws), 0) AS BIGINT) FROM (
   SELECT count(DISTINCT movieId) AS k, count(movieId) AS rws FROM movies_id
   WHERE tmdbId IS NOT NULL AND tmdbId <> '' GROUP BY tmdbId) WHERE k >= 2
 UNION ALL SELECT 'movie_without_link', count(*) FROM movies

@@ -513,7 +513,7 @@ FROM v GROUP BY 1
 
 HOURLY_MOVIE_COUNTS_SQL = f"""
 WITH v AS (SELECT DISTINCT event_id, movieId, rating, ts, ingested_at FROM rating_events WHERE {_VALID_SQL})
-SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AS window_start, movieId AS movie_id,
+SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start, movieId AS movie_id,
        count(*) AS n, round(avg(rating), 6) AS mean_rating
 FROM v
 WHERE ingested_at AT TIME ZONE 'UTC' <= date_trunc('hour', ts AT TIME ZONE 'UTC') + INTERVAL 2 HOUR
