@@ -70,3 +70,27 @@ def test_profile_report_is_logged_when_asked(spark, data_root, caplog):
     assert df.count() > 0
     text = caplog.text
     assert "users schema" in text and "movies[].ratedAt" in text and "users first rows" in text
+
+
+NO_PAIRS = SQL_ONLY + [
+    "user_preferences", "movie_titles", "link_movies", "train_test_split", "collection_counts",
+    "profile_catalog", "empty_string_counts", "flatten_description",
+]
+
+
+@pytest.mark.parametrize("name", NO_PAIRS)
+def test_no_cross_products(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_all_users_scoring_emits_no_pair_rows(spark):
+    from pyspark.sql import functions as F
+
+    from cinelytics.operators import recommend
+
+    users = spark.range(50).select(F.col("id").alias("user_id"), F.array(F.rand(1), F.rand(2)).alias("features"))
+    movies = spark.range(40).select(F.col("id").alias("movie_id"), F.array(F.rand(3), F.rand(4)).alias("features"))
+    plan = _plan(recommend.recommend_for_all(users, movies, 3, user_blocks=2, movie_blocks=2))
+    assert "FlatMapCoGroupsInPandas" in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
