@@ -94,3 +94,12 @@ def test_all_users_scoring_emits_no_pair_rows(spark):
     plan = _plan(recommend.recommend_for_all(users, movies, 3, user_blocks=2, movie_blocks=2))
     assert "FlatMapCoGroupsInPandas" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_catalog_profile_logs_its_flattened_schema_and_sample(spark, data_root, caplog):
+    import logging
+
+    with caplog.at_level(logging.INFO, logger="cinelytics.jobs"):
+        audit = jobs.profile_catalog(spark, f"{data_root}/sf0.001").first()
+    assert audit.n_rows > 0
+    assert "flattened schema" in caplog.text and "vote_average" in caplog.text and "sample" in caplog.text
