@@ -129,3 +129,15 @@ def test_fit_or_load_model_beats_the_training_mean_on_held_out_rows(spark, base)
     baseline = scored.agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(mean), 2)))).first()[0]
     assert row.test_rmse < baseline
     assert row.n_scored == scored.count() and row.n_scored + row.n_dropped == test.count()
+
+
+def test_grid_search_job_covers_the_grid_and_marks_the_minimum(spark, base):
+    rows = jobs.grid_search(spark, base).collect()
+    grid = {(r, i, g) for r in (5, 7, 10) for i in (4, 10, 15) for g in (0.001, 0.01, 0.1)}
+    assert {(r["rank"], r.max_iter, r.reg_param) for r in rows} == grid
+    best = [r for r in rows if r.is_best]
+    assert len(best) == 1
+    finite = [r for r in rows if r.rmse is not None]
+    low = min(r.rmse for r in finite)
+    first = min((r for r in finite if r.rmse == low), key=lambda r: (r["rank"], r.max_iter, r.reg_param))
+    assert best[0] == first
