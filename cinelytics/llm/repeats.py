@@ -11,7 +11,7 @@ over what the one before left undecided:
 3. Only chunks that share an anchor but differ are opened into single strings,
    which are grouped by content.
 
-Contents are compared by 128 bits of hash.
+Contents are compared by 96 bits of hash.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ from cinelytics.llm.text import slices, utf8
 
 LENGTH = 100
 ANCHOR = 50
+HOT_SHARE = 64  # one document in so many is looked at for very common anchors
+HOT_TIMES = 30
+HOT_ANCHORS = 10_000
 TILE = 1 << 19  # bytes of text whose hashes a task holds at once
 POSITION_BITS = np.uint64(24)
 
@@ -77,8 +80,8 @@ def _chunks(texts: list[bytes], length: int, anchor: int) -> Iterator[tuple[np.n
         keys = hashes.every(anchor)
         numbered = (keys >> POSITION_BITS << POSITION_BITS) | np.arange(len(keys), dtype=np.uint64)
         chosen = _least(numbered, length - anchor + 1) & np.uint64((1 << int(POSITION_BITS)) - 1)
-        part = np.searchsorted(places, np.arange(len(chosen)), side="right") - 1
         ends = np.append(places[1:], len(data))
+        part = np.repeat(np.arange(len(places)), ends - places)[: len(chosen)]
         first = np.flatnonzero((np.diff(chosen, prepend=np.uint64(1 << 40)) != 0) | (np.diff(part, prepend=-1) != 0))
         last = np.append(first[1:], len(chosen)) - 1
         last = np.minimum(last, ends[part[first]] - length)
@@ -88,85 +91,109 @@ def _chunks(texts: list[bytes], length: int, anchor: int) -> Iterator[tuple[np.n
         yield index[part[first]], first - places[part[first]] + offsets[part[first]], last - first + 1, keys[chosen[first]], content
 
 
-def chunks(docs: DataFrame, length: int, anchor: int) -> DataFrame:
-    """(anchor, content, doc_id, start, strings): the corpus as rows for the first two passes."""
+def chunks(docs: DataFrame, length: int, anchor: int, common=None) -> DataFrame:
+    """(anchor, content, doc_id, place): the corpus as rows for the first two passes.
+
+    `place` holds the first string's offset, the number of strings and whether
+    the anchor is in `common` (a broadcast sorted array), see `_place`.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hot = np.empty(0, np.int64) if common is None else common.value
         for batch in batches:
             for text, start, strings, key, content in _chunks(utf8(batch.column("text")), length, anchor):
+                key = key.view(np.int64)
+                place = (start * length + strings) * 2 + np.isin(key, hot)
                 yield pa.record_batch(
-                    [pa.array(key.view(np.int64)), pa.array(content.view(np.int64)), batch.column("doc_id").take(pa.array(text)), pa.array(start), pa.array(strings.astype(np.int32))],
-                    ["anchor", "content", "doc_id", "start", "strings"],
+                    [pa.array(key), pa.array(content.astype(np.uint32).view(np.int32)), batch.column("doc_id").take(pa.array(text)), pa.array(place)],
+                    ["anchor", "content", "doc_id", "place"],
                 )
 
-    return docs.mapInArrow(rows, "anchor long, content long, doc_id long, start long, strings int")
+    return docs.mapInArrow(rows, "anchor long, content int, doc_id long, place long")
+
+
+def common_anchors(docs: DataFrame, length: int, anchor: int) -> np.ndarray:
+    """Anchors so frequent that their chunks are dealt over many tasks, from a share of the documents.
+
+    This only places rows: what is removed doesn't depend on it.
+    """
+    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(HOT_SHARE)) == 0)
+    counted = chunks(some, length, anchor).groupBy("anchor").count().where(F.col("count") >= HOT_TIMES)
+    return np.sort(counted.orderBy(F.desc("count")).limit(HOT_ANCHORS).toPandas()["anchor"].to_numpy(np.int64))
 
 
-def undecided(sorted_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort out one range of chunks in (anchor, content, doc_id, start) order.
+def undecided(sorted_batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Sort out chunks in (anchor, content, doc_id, place) order.
 
     Yields chunks that repeat an earlier one (`repeated`) and the first of each
-    content that shares its anchor with another. Whether the range's first and
-    last anchors go on in a neighbouring range isn't known here, so theirs are
-    undecided as well. One row is kept between batches, however long a group is.
+    content that shares its anchor with another. A common anchor may have other
+    contents in other tasks, so all its contents are undecided. One row is kept
+    between batches, however long a group is.
     """
-    previous: tuple[int, int] | None = None
-    alone: pa.RecordBatch | None = None  # the open anchor's only content so far
-    contents, edge = 0, True
+    before = None  # the last row's anchor and content
+    contents = 0  # of the open anchor so far
+    alone: pa.RecordBatch | None = None  # the open anchor's only content, while it has no other
 
-    def marked(batch: pa.RecordBatch, rows, repeated: bool) -> pa.RecordBatch:
-        taken = batch.select(["doc_id", "start", "strings"]).take(pa.array(rows))
-        return taken.append_column("repeated", pa.array([repeated] * taken.num_rows, pa.bool_()))
+    def marked(batch: pa.RecordBatch, rows: np.ndarray, repeated: bool) -> pa.RecordBatch:
+        place = batch.column("place").to_numpy()[rows] // 2
+        return pa.record_batch({
+            "doc_id": batch.column("doc_id").take(pa.array(rows)), "start": place // length,
+            "strings": place % length, "repeated": np.full(len(rows), repeated),
+        })
 
     for batch in sorted_batches:
         if not batch.num_rows:
             continue
-        anchor, content = (batch.column(c).to_numpy() for c in ("anchor", "content"))
-        before = previous or (~anchor[0], 0)
-        new_anchor = anchor != np.append(before[0], anchor[:-1])
-        if previous is None:
-            new_anchor[0] = False  # the first anchor is open from the start
-        new_content = new_anchor | (content != np.append(before[1], content[:-1]))
-        if previous is None:
-            new_content[0] = True
-        group = np.cumsum(new_anchor)
+        anchor, content, place = (batch.column(c).to_numpy() for c in ("anchor", "content", "place"))
+        last_anchor, last_content = before or (~anchor[0], 0)
+        new_anchor = anchor != np.append(last_anchor, anchor[:-1])
+        new_content = new_anchor | (content != np.append(last_content, content[:-1]))
+        group = np.cumsum(new_anchor)  # 0: the anchor left open by the batch before
         firsts = np.flatnonzero(new_content)
         count = np.bincount(group[firsts], minlength=group[-1] + 1)
         count[0] += contents
         shared = count > 1
-        if edge:
-            shared[0] = True
+        shared[group[place % 2 == 1]] = True
         if alone is not None and shared[0]:
-            yield marked(alone, [0], False)
+            yield marked(alone, np.zeros(1, np.int64), False)
+        if shared[0] or group[-1]:
             alone = None
-        if group[-1] and alone is not None:
-            alone = None
-        open_single = not shared[-1] and count[-1] == 1
-        opened = firsts[group[firsts] == group[-1]]
-        if open_single and len(opened):
-            alone = batch.slice(int(opened[0]), 1)
+        newest = firsts[group[firsts] == group[-1]]
+        if not shared[-1] and len(newest):
+            alone = batch.slice(int(newest[0]), 1)
         yield marked(batch, firsts[shared[group[firsts]]], False)
         yield marked(batch, np.flatnonzero(~new_content), True)
-        contents, edge = int(count[-1]), edge and not group[-1]
-        previous = (anchor[-1], content[-1])
-    if alone is not None:
-        yield marked(alone, [0], False)
+        before, contents = (anchor[-1], content[-1]), int(count[-1])
 
 
 def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Hashes and places of the single strings of undecided chunks."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            doc_id, text, marks = (batch.column(c)[row].as_py() for c in ("doc_id", "text", "marks"))
+    for batch in slices(batches):
+        doc_ids = batch.column("doc_id").to_numpy()
+        parts: list[tuple[int, int, bytes]] = []
+        held = 0
+        for row, (text, marks) in enumerate(zip(batch.column("text").to_pylist(), batch.column("marks").to_pylist())):
             for begin, end in _runs([m for m in marks if not m["repeated"]]):
                 for at in range(begin, end, TILE):
-                    n = min(TILE, end - at)
-                    data = np.frombuffer(text, np.uint8, n + length - 1, at)
-                    yield pa.record_batch({
-                        "high": RangeHashes(data, 2).every(length).view(np.int64),
-                        "low": RangeHashes(data, 3).every(length).view(np.int64),
-                        "doc_id": np.full(n, doc_id), "start": np.arange(at, at + n),
-                    })
+                    parts.append((row, at, text[at : min(at + TILE, end) + length - 1]))
+                    held += len(parts[-1][2])
+                    if held > TILE:
+                        yield _hashed(parts, doc_ids, length)
+                        parts, held = [], 0
+        if parts:
+            yield _hashed(parts, doc_ids, length)
+
+
+def _hashed(parts: list[tuple[int, int, bytes]], doc_ids: np.ndarray, length: int) -> pa.RecordBatch:
+    data, rows, places, offsets = _joined(parts)
+    strings = np.array([len(p) for _, _, p in parts]) - length + 1
+    step = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
+    at = np.repeat(places, strings) + step
+    return pa.record_batch({
+        "high": RangeHashes(data, 2).every(length)[at].view(np.int64),
+        "low": RangeHashes(data, 3).every(length)[at].astype(np.uint32).view(np.int32),
+        "doc_id": np.repeat(doc_ids[rows], strings), "start": np.repeat(offsets, strings) + step,
+    })
 
 
 def _runs(marks: list[dict]) -> list[tuple[int, int]]:
@@ -187,23 +214,27 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     sorted [begin, end) byte ranges that don't touch. Earlier means a smaller
     doc_id, or the same document and an earlier start; strings never cross
     documents and are judged on the input. A null text is empty. Rows without
-    doc_id are left out; of rows that share one, one counts.
+    doc_id are left out; of rows that share one, the greatest text counts.
     """
     docs = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
-    ).dropDuplicates(["doc_id"])
+    )
+    if docs.groupBy("doc_id").count().where("count > 1").limit(1).count():
+        docs = docs.groupBy("doc_id").agg(F.max("text").alias("text")).checkpoint()
+    common = docs.sparkSession.sparkContext.broadcast(common_anchors(docs, length, anchor))
+    is_common = F.col("place") % 2 == 1
     marks = (
-        chunks(docs, length, anchor)
-        .repartitionByRange("anchor", "content", "doc_id", "start")
-        .sortWithinPartitions("anchor", "content", "doc_id", "start")
-        .mapInArrow(undecided, "doc_id long, start long, strings int, repeated boolean")
+        chunks(docs, length, anchor, common)
+        .repartition("anchor", F.when(is_common, F.pmod("doc_id", F.lit(256))))
+        .sortWithinPartitions("anchor", "content", "doc_id", "place")
+        .mapInArrow(lambda b: undecided(b, length), "doc_id long, start long, strings long, repeated boolean")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "strings", "repeated")).alias("marks"))
         .checkpoint()
     )
     opened = docs.join(marks.where("exists(marks, m -> NOT m.repeated)"), "doc_id")
     firsts = (
-        opened.mapInArrow(lambda b: _strings(b, length), "high long, low long, doc_id long, start long")
+        opened.mapInArrow(lambda b: _strings(b, length), "high long, low int, doc_id long, start long")
         .groupBy("high", "low")
         .agg(F.min(F.struct("doc_id", "start")).alias("first"))
         .groupBy("first.doc_id")

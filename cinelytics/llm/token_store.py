@@ -9,6 +9,7 @@ the blocks' byte positions, so any range of ids is read without the others.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import struct
@@ -145,6 +146,12 @@ class PieceEncoder:
         ]
 
 
+@functools.lru_cache(maxsize=1)
+def piece_encoder(tokenizer_file: str) -> PieceEncoder:
+    """One encoder per Python worker, so that the tasks it runs share what they have met."""
+    return PieceEncoder(tokenizer_file)
+
+
 def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2) -> None:
     """Encode every text of `docs` (doc_id, text) and write a token store to the new folder `path`.
 
@@ -154,7 +161,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = PieceEncoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, part = piece_encoder(tokenizer_file), TaskContext.get().partitionId()
         doc_ids: list[int | None] = []
         chunks: list[np.ndarray] = []
         segment, start, held = 0, 0, 0
