@@ -79,24 +79,19 @@ def squared_distance(a: str | Column, b: str | Column) -> Column:
 
 
 def parse_body(body: str | Column) -> Column:
-    """A response body parsed once into a variant (null when it is not valid JSON)."""
-    return F.try_parse_json(col(body))
+    """A response body as a map from key to variant; null unless the whole text is one JSON object.
 
-
-def is_object(parsed: str | Column, body: str | Column) -> Column:
-    """True when `body` parsed (into `parsed`) and its top-level value is an object."""
-    # JSON allows space, tab, newline and carriage return before the value.
-    starts_object = F.regexp_like(col(body), F.lit(r"^[ \t\n\r]*\{"))
-    return (col(parsed).isNotNull() & starts_object).eqNullSafe(True)
+    Inside brackets the text must be exactly one element and under a key exactly
+    one value, so neither trailing text nor a second value passes.
+    """
+    listed = F.from_json(F.concat(F.lit("["), col(body), F.lit("]")), "array<map<string,variant>>")
+    keyed = F.from_json(F.concat(F.lit('{"v":'), col(body), F.lit("}")), "v map<string,variant>")["v"]
+    return F.when((F.size(listed) == 1) & listed[0].isNotNull(), keyed)
 
 
 def is_json_object(body: str | Column) -> Column:
-    """True when the text parses as JSON and its top-level value is an object."""
-    return is_object(parse_body(body), body)
-
-
-def _json_kind(v: Column, key: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{key}", "variant"))
+    """True when the whole text is one JSON object."""
+    return parse_body(body).isNotNull()
 
 
 def _typed_field(v: Column, key: str, spark_type: str) -> Column:
@@ -106,7 +101,8 @@ def _typed_field(v: Column, key: str, spark_type: str) -> Column:
     Strings stay as decoded text ('' kept); numbers accept any JSON number for
     double fields but only integers (that fit) for int fields.
     """
-    kind = _json_kind(v, key)
+    value = F.try_element_at(v, F.lit(key))
+    kind = F.schema_of_variant(value)
     if spark_type == "string":
         ok = kind == "STRING"
     elif spark_type == "boolean":
@@ -117,7 +113,7 @@ def _typed_field(v: Column, key: str, spark_type: str) -> Column:
         ok = (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL") | (kind == "FLOAT")
     else:
         raise ValueError(spark_type)
-    return F.when(ok, F.try_variant_get(v, f"$.{key}", spark_type))
+    return F.when(ok, F.try_variant_get(value, "$", spark_type))
 
 
 # JSON key read for each description field.
@@ -132,7 +128,7 @@ DESCRIPTION_KEYS = {
 }
 
 
-def description_from_parsed(parsed: str | Column, body: str | Column) -> Column:
+def description_from_parsed(parsed: str | Column) -> Column:
     """The seven-field description from a body already parsed by `parse_body`.
 
     A body that is null or not a JSON object gives a null struct.
@@ -142,12 +138,12 @@ def description_from_parsed(parsed: str | Column, body: str | Column) -> Column:
         _typed_field(v, DESCRIPTION_KEYS[f.name], f.dataType.simpleString()).alias(f.name)
         for f in DESCRIPTION.fields
     ]
-    return F.when(is_object(v, body), F.struct(*fields))
+    return F.when(v.isNotNull(), F.struct(*fields))
 
 
 def description_from_json(body: str | Column) -> Column:
     """Decode a metadata response body into the seven-field description struct."""
-    return description_from_parsed(parse_body(body), body)
+    return description_from_parsed(parse_body(body))
 
 
 def null_description() -> Column:

@@ -44,18 +44,17 @@ def approx_rating_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFra
 
 
 def approx_heavy_movies(
-    events: DataFrame, min_share: float = 0.01, lg_k: int = LG_K_DAYS, candidate_share: float = 0.008
+    events: DataFrame, min_share: float = 0.01, lg_k: int = LG_K_DAYS
 ) -> DataFrame:
     """Movies holding at least `min_share` of distinct events, with estimated event counts.
 
-    No event row crosses a shuffle, and every task's memory is bounded:
+    No event row crosses a shuffle unless the log holds very many copies, and
+    every task's memory is bounded:
 
     1. Raw per-movie row counts come from a hash aggregate with map-side
-       combine. Raw counts sum to the row count, so at most 1/candidate_share
-       movies can reach `candidate_share` of all rows: the candidate set has a
-       proven size bound, and copies (a small share of rows) cannot push a
-       movie of `min_share` distinct events below it.
-    2. The candidates are broadcast into a semi-join, and each candidate's
+       combine. They are never below a movie's distinct events, so a movie with
+       fewer rows than 0.9 * `min_share` of all distinct events can't be heavy.
+    2. The rest are candidates for a semi-join, and each candidate's
        distinct events are estimated with a HyperLogLog sketch; the total of
        distinct events is one more sketch over the whole log.
     3. A movie is reported when its estimated share reaches the midpoint
@@ -63,12 +62,11 @@ def approx_heavy_movies(
        (about 0.4% at 2^16 registers) never moves a movie across the bounds.
     """
     ids = events.select("event_id", "movieId")
-    rows = ids.agg(F.count(F.lit(1))).scalar()
     raw = ids.groupBy("movieId").agg(F.count(F.lit(1)).alias("raw_n"))
-    candidates = raw.where(F.col("raw_n") >= F.lit(candidate_share) * rows).select("movieId")
     distinct_total = ids.agg(approx_distinct("event_id", lg_k)).scalar()
+    candidates = raw.where(F.col("raw_n") >= F.lit(0.9 * min_share) * distinct_total).select("movieId")
     per_movie = (
-        ids.join(F.broadcast(candidates), "movieId", "left_semi")
+        ids.join(candidates, "movieId", "left_semi")
         .groupBy(F.col("movieId").alias("movie_id"))
         .agg(approx_distinct("event_id", lg_k).alias("approx_n"))
     )

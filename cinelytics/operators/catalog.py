@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 from cinelytics.functions.columns import (
     description_from_parsed,
     is_json_object,
-    is_object,
     null_description,
     parse_body,
 )
@@ -39,8 +38,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     return ok.select(
         "tmdbId",
         "fetched_at",
-        description_from_parsed("_v", "body").alias("description"),
-        F.when(~is_object("_v", "body"), F.lit("malformed")).alias("error"),
+        description_from_parsed("_v").alias("description"),
+        F.when(F.col("_v").isNull(), F.lit("malformed")).alias("error"),
     )
 
 
@@ -100,8 +99,8 @@ def decoded_latest(payloads: DataFrame) -> DataFrame:
     latest = latest_success(payloads).withColumn("_v", parse_body("body"))
     return latest.select(
         "tmdbId",
-        description_from_parsed("_v", "body").alias("description"),
-        F.when(~is_object("_v", "body"), F.lit("malformed")).alias("error"),
+        description_from_parsed("_v").alias("description"),
+        F.when(F.col("_v").isNull(), F.lit("malformed")).alias("error"),
     )
 
 
@@ -261,7 +260,7 @@ def parse_release_date(payloads: DataFrame) -> DataFrame:
     gives null, never an error.
     """
     latest = latest_success(payloads, require_object=True).withColumn("_v", parse_body("body"))
-    text = description_from_parsed("_v", "body").getField("release_date")
+    text = description_from_parsed("_v").getField("release_date")
     parsed = F.when(
         F.regexp_like(F.col("release_text"), F.lit("^[0-9]{4}-[0-9]{2}-[0-9]{2}$")),
         F.try_to_date(F.col("release_text"), "yyyy-MM-dd"),
@@ -317,7 +316,7 @@ def link_quality_report(movies: DataFrame, links: DataFrame) -> DataFrame:
         F.count_if(F.col("movieId").isNotNull() & F.col("known").isNull()).alias("orphan"),
         F.count_if(tmdb.isNull()).alias("null_external_id"),
         F.count_if(tmdb == "").alias("empty_external_id"),
-        F.count_if((tmdb != "") & ~F.regexp_like(tmdb, F.lit("^[0-9]+$"))).alias(
+        F.count_if((tmdb != "") & ~F.regexp_like(tmdb, F.lit(r"^[0-9]+\z"))).alias(
             "non_numeric_external_id"
         ),
         F.count(F.lit(1)).alias("n_rows"),
@@ -436,9 +435,10 @@ def http_fetcher(
 
     def fetch(tmdb_id: str, attempt: int, row: dict[str, Any]) -> tuple[int | None, str | None]:
         import urllib.error
+        import urllib.parse
         import urllib.request
 
-        url = url_template.format(id=tmdb_id.strip())
+        url = url_template.format(id=urllib.parse.quote(tmdb_id.strip(), safe=""))
         try:
             with urllib.request.urlopen(url, timeout=max(connect_timeout, read_timeout)) as resp:
                 # Responses read from files (file:// mirrors) carry no status code.

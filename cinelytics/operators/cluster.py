@@ -5,8 +5,8 @@ the mean squared distance from x to the points of cluster C is
 (n_C * |x|^2 - 2 x . S_C + Q_C) / n_C, where S_C is the sum of C's vectors and
 Q_C the sum of their squared norms. One aggregation gives (n_C, S_C, Q_C) per
 cluster; each point then needs only k dot products. Centres and cluster sums
-are bounded by k, so they travel to tasks as literals, as MLlib's own models
-broadcast their centres.
+are k rows, which tasks get as data, as MLlib's own models broadcast their
+centres.
 """
 
 from __future__ import annotations
@@ -14,18 +14,13 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelytics.functions.columns import hash_bucket, split_genres
 
-# Centres and cluster sums travel to tasks as literal arrays inside the plan;
-# these bound their count and their total number of values.
-MAX_LITERAL_CLUSTERS = 1000
-MAX_LITERAL_VALUES = 200_000
-
-
 def clean_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     """(id, features array<double>) for rows whose vector is usable.
 
@@ -58,10 +53,9 @@ def kmeans_fit(
     ).fit(data)
 
 
-def _literal_vectors(vectors: list[list[float]]) -> Column:
-    if len(vectors) > MAX_LITERAL_CLUSTERS or sum(len(v) for v in vectors) > MAX_LITERAL_VALUES:
-        raise ValueError("too many centres (or dimensions) to send to tasks as literals")
-    return F.array(*[F.array(*[F.lit(float(x)) for x in v]) for v in vectors])
+def _as_value(spark: SparkSession, value: list, ddl: str) -> Column:
+    """A list (centres, cluster sums) as one value that tasks get as data, whatever its size."""
+    return spark.createDataFrame([(value,)], f"value {ddl}").scalar()
 
 
 def _sq_norm(v: Column) -> Column:
@@ -74,16 +68,16 @@ def _dot(a: Column, b: Column) -> Column:
 
 def assign_nearest(vectors: DataFrame, centers: list[list[float]]) -> DataFrame:
     """Add `cluster` (nearest centre, ties to the lower index) and `distance` (squared)."""
-    lit_centers = _literal_vectors(centers)
     dists = F.transform(
-        lit_centers,
+        "_centers",
         lambda c: F.aggregate(
             F.zip_with(F.col("features"), c, lambda x, y: (x - y) * (x - y)),
             F.lit(0.0),
             lambda acc, x: acc + x,
         ),
     )
-    with_d = vectors.withColumn("_d", dists)
+    value = _as_value(vectors.sparkSession, centers, "array<array<double>>")
+    with_d = vectors.withColumn("_centers", value).withColumn("_d", dists).drop("_centers")
     best = F.array_min("_d")
     return with_d.withColumn("distance", best).withColumn(
         "cluster", (F.array_position("_d", best) - 1).cast("int")
@@ -99,24 +93,20 @@ class ClusterStats(NamedTuple):
 
 def cluster_stats(labelled: DataFrame, label_col: str = "cluster") -> ClusterStats:
     """Per cluster: size, vector sum and sum of squared norms (k rows to the driver)."""
-    dims = (
-        labelled.select(label_col, F.posexplode("features").alias("pos", "x"))
-        .groupBy(label_col, "pos")
-        .agg(F.sum("x").alias("s"))
-    )
-    sums = dims.groupBy(label_col).agg(
-        F.array_sort(F.collect_list(F.struct("pos", "s"))).alias("v")
-    )
-    sizes = labelled.groupBy(label_col).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(_sq_norm(F.col("features"))).alias("q")
+    rows = (
+        labelled.groupBy(label_col)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(_sq_norm(F.col("features"))).alias("q"),
+            vector_to_array(Summarizer.sum(array_to_vector("features"))).alias("v"),
+        )
+        .orderBy(label_col)
+        .collect()
     )
-    rows = sizes.join(sums, label_col, "left").orderBy(label_col).limit(MAX_LITERAL_CLUSTERS + 1).collect()
-    if len(rows) > MAX_LITERAL_CLUSTERS:
-        raise ValueError("too many clusters for a literal silhouette")
     return ClusterStats(
         [r[label_col] for r in rows],
         [int(r["n"]) for r in rows],
-        [[float(e["s"]) for e in (r["v"] or [])] for r in rows],
+        [list(r["v"]) for r in rows],
         [float(r["q"]) for r in rows],
     )
 
@@ -131,10 +121,15 @@ def point_silhouettes(labelled: DataFrame, label_col: str = "cluster") -> DataFr
     st = cluster_stats(labelled, label_col)
     if len(st.clusters) < 2:
         return labelled.withColumn("silhouette", F.lit(None).cast("double"))
-    labels = F.array(*[F.lit(c) for c in st.clusters])
-    counts = F.array(*[F.lit(float(n)) for n in st.counts])
-    sums = _literal_vectors(st.sums)
-    qs = F.array(*[F.lit(q) for q in st.sq_norms])
+    spark = labelled.sparkSession
+    label_type = labelled.schema[label_col].dataType.simpleString()
+    stats = {
+        "_labels": _as_value(spark, st.clusters, f"array<{label_type}>"),
+        "_counts": _as_value(spark, [float(n) for n in st.counts], "array<double>"),
+        "_sums": _as_value(spark, st.sums, "array<array<double>>"),
+        "_qs": _as_value(spark, st.sq_norms, "array<double>"),
+    }
+    labels, counts, sums, qs = map(F.col, stats)
     x = F.col("features")
     xx = _sq_norm(x)
     # Sum of squared distances from x to every point of each cluster.
@@ -142,7 +137,7 @@ def point_silhouettes(labelled: DataFrame, label_col: str = "cluster") -> DataFr
         sums, lambda s, i: counts[i] * xx - F.lit(2.0) * _dot(x, s) + qs[i]
     )
     own = F.array_position(labels, F.col(label_col)) - 1
-    with_t = labelled.withColumn("_t", totals).withColumn("_own", own.cast("int"))
+    with_t = labelled.withColumns(stats).withColumn("_t", totals).withColumn("_own", own.cast("int"))
     n_own = counts[F.col("_own")]
     a = F.col("_t")[F.col("_own")] / (n_own - F.lit(1.0))
     others = F.filter(
@@ -153,7 +148,7 @@ def point_silhouettes(labelled: DataFrame, label_col: str = "cluster") -> DataFr
     s = F.when(n_own <= 1, F.lit(0.0)).otherwise(
         F.when(F.greatest(a, b) == 0, F.lit(0.0)).otherwise((b - a) / F.greatest(a, b))
     )
-    return with_t.withColumn("silhouette", s).drop("_t", "_own")
+    return with_t.withColumn("silhouette", s).drop("_t", "_own", *stats)
 
 
 def mean_silhouette(labelled: DataFrame, label_col: str = "cluster") -> DataFrame:
@@ -203,7 +198,8 @@ def cluster_report(
     bucket = hash_bucket(split_seed, id_col)
     train = vectors.where(bucket < 80)
     test = vectors.where(bucket >= 80)
-    model = kmeans_fit(train, k=k, seed=seed)
+    # Until the centres stand still, not for a fixed number of steps.
+    model = kmeans_fit(train, k=k, seed=seed, max_iter=500, tol=1e-6)
     centers = center_lists(model)
     labelled = assign_nearest(test, centers)
     sil = mean_silhouette(labelled).select("silhouette")
@@ -245,7 +241,7 @@ def genre_multi_hot(movies: DataFrame) -> DataFrame:
     per_movie = movies.select("_id").join(hot, "_id", "left").select(
         "_id",
         F.coalesce(F.col("idx"), F.array().cast("array<int>")).alias("idx"),
-        F.sequence(F.lit(0), (size - 1).cast("int")).alias("positions"),
+        F.when(size > 0, F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)).cast("int"))).alias("positions"),
     )
     features = F.transform(
         "positions", lambda i: F.when(F.array_contains("idx", i), 1.0).otherwise(0.0)

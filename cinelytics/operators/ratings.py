@@ -295,11 +295,10 @@ def unknown_movie_ratings(users: DataFrame, events: DataFrame, movies: DataFrame
         .groupBy("source", "movie_id", "user_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    known = movies.select(F.col("_id").alias("movie_id"))
-    return (
-        per_user.join(known, "movie_id", "left_anti")
-        .groupBy("source", "movie_id")
-        .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_users"))
+    # Down to one row per movie first: a hot movie's raters never meet in the join.
+    per_movie = per_user.groupBy("source", "movie_id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_users"))
+    return per_movie.join(movies.select(F.col("_id").alias("movie_id")), "movie_id", "left_anti").select(
+        "source", "movie_id", "n", "n_users"
     )
 
 

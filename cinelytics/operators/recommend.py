@@ -33,15 +33,10 @@ class AlsParams(NamedTuple):
     max_iter: int = 10
     reg_param: float = 0.1
     seed: int = 1
-    # Block counts change the result slightly, so a run pins them. None means
-    # the session's default parallelism (at least 8): the same on every run of
-    # one cluster, and wide enough to use all of its cores.
-    user_blocks: int | None = None
-    item_blocks: int | None = None
-
-
-def _blocks(spark: SparkSession, given: int | None) -> int:
-    return given if given else max(8, spark.sparkContext.defaultParallelism)
+    # Block counts change the result slightly, so they belong to the model and
+    # never follow the cluster. Raise them for more cores.
+    user_blocks: int = 10
+    item_blocks: int = 10
 
 
 # The search grid: every combination of these ranks, iteration counts and
@@ -51,16 +46,15 @@ GRID_MAX_ITERS = (4, 10, 15)
 GRID_REG_PARAMS = (0.001, 0.01, 0.1)
 
 
-def als_estimator(p: AlsParams, spark: SparkSession | None = None) -> ALS:
+def als_estimator(p: AlsParams) -> ALS:
     """Explicit-feedback ALS over (user_id, movie_id, rating); cold pairs are dropped."""
-    spark = spark or SparkSession.getActiveSession()
     return ALS(
         rank=p.rank,
         maxIter=p.max_iter,
         regParam=p.reg_param,
         seed=p.seed,
-        numUserBlocks=_blocks(spark, p.user_blocks),
-        numItemBlocks=_blocks(spark, p.item_blocks),
+        numUserBlocks=p.user_blocks,
+        numItemBlocks=p.item_blocks,
         implicitPrefs=False,
         nonnegative=False,
         userCol="user_id",
@@ -72,7 +66,7 @@ def als_estimator(p: AlsParams, spark: SparkSession | None = None) -> ALS:
 
 
 def als_fit(triples: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
-    return als_estimator(params, triples.sparkSession).fit(triples)
+    return als_estimator(params).fit(triples)
 
 
 def user_factors(model: ALSModel) -> DataFrame:
@@ -197,7 +191,7 @@ def grid_search(
         if s is not None and math.isfinite(s) and (best_index is None or s < scores[best_index]):
             best_index = i
     rows = [
-        (int(r), int(it), float(reg), None if s is None else round(s, 6), i == best_index)
+        (int(r), int(it), float(reg), s, i == best_index)
         for i, ((r, it, reg), s) in enumerate(zip(combos, scores))
     ]
     table = train.sparkSession.createDataFrame(
@@ -257,7 +251,7 @@ def fit_or_load(
         raise ValueError("no grid trial produced a finite RMSE")
     model = als_fit(train, best)
     model.write().save(model_path)
-    meta = {"rank": best.rank, "max_iter": best.max_iter, "reg_param": best.reg_param}
+    meta = best._asdict()
     spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(
         f"{model_path}/search.json"
     )
@@ -278,15 +272,14 @@ def recommend_for_user(
 ) -> DataFrame:
     """One user's k best-scored candidates: (rank, movie_id, score).
 
-    The user id is attached to every candidate as a literal and joined to the
-    user's single factor row; a sorted limit keeps only k rows.
+    The user's factors are a scalar subquery, so candidates are scored without a
+    join; a sorted limit keeps only k rows. A user without factors gets no rows.
     """
-    uid = F.lit(user_id).cast("bigint")
-    user_row = users_f.where(F.col("user_id") == uid).select("user_id", F.col("features").alias("uf"))
-    pairs = candidates_f.select("movie_id", F.col("features").alias("mf"), uid.alias("user_id"))
+    own = users_f.where(F.col("user_id") == F.lit(user_id).cast("bigint")).agg(F.first("features")).scalar()
+    pairs = candidates_f.select("movie_id", F.col("features").alias("mf"), own.alias("uf")).where("uf IS NOT NULL")
     if seen is not None:
         pairs = pairs.join(seen.select("movie_id"), "movie_id", "left_anti")
-    scored = pairs.join(user_row, "user_id", "inner").withColumn("score", dot("uf", "mf"))
+    scored = pairs.withColumn("score", dot("uf", "mf"))
     top = scored.select("movie_id", F.round("score", 6).alias("score")).orderBy(
         F.desc("score"), F.asc("movie_id")
     ).limit(k)

@@ -9,8 +9,6 @@ checkpoint directory.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,26 +16,26 @@ from cinelytics.functions.columns import dot
 from cinelytics.operators import approx, catalog, cluster, merge, profile, ratings, recommend, reshape
 from cinelytics.sources import ingest
 from cinelytics.session import fresh_path, stable_path
-from cinelytics.sources.collections import read_table, table_path, write_collection
+from cinelytics.sources.collections import (
+    declared_nullability,
+    read_collection,
+    read_table,
+    table_path,
+    write_collection,
+)
 from cinelytics.sources.collections import schema_report as _schema_report
 from cinelytics.sources.schemas import DECLARED, USERS
 from cinelytics.streaming import ratings as streaming
 
 
-log = logging.getLogger("cinelytics.jobs")
-
-
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
-def _log_frames(title: str, frames: dict[str, DataFrame]) -> None:
-    """Log small report frames (schemas, first rows); nothing runs unless INFO is on."""
-    if not log.isEnabledFor(logging.INFO):
-        return
+def _write_reports(out_dir: str, frames: dict[str, DataFrame]) -> None:
+    """Save small report tables (schemas, first rows), each in its own folder."""
     for name, df in frames.items():
-        rows = "\n".join(str(r.asDict(recursive=True)) for r in df.collect())
-        log.info("%s / %s\n%s", title, name, rows)
+        write_collection(df, f"{out_dir}/{name}")
 
 
 # Profiles ------------------------------------------------------------------
@@ -68,30 +66,28 @@ def collection_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.collection_counts(_t(spark, base_dir, "users"), _t(spark, base_dir, "movies"))
 
 
-def profile_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+def profile_dataset(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Counts and distributions of users and movies as (dimension, value, n).
 
-    The schemas of both collections and their first 30 rows are logged.
+    Both collections' schemas and first 30 rows are saved as tables under `out_dir`.
     """
-    users, movies = _t(spark, base_dir, "users"), _t(spark, base_dir, "movies")
-    if not log.isEnabledFor(logging.INFO):
-        return profile.dataset_distributions(users, movies)
-    report = profile.profile_dataset(users, movies)
-    _log_frames(
-        "profile_dataset",
+    report = profile.profile_dataset(_t(spark, base_dir, "users"), _t(spark, base_dir, "movies"))
+    _write_reports(
+        out_dir or fresh_path(spark, "profile_dataset"),
         {
-            "users schema": report.users_schema,
-            "movies schema": report.movies_schema,
-            "users first rows": report.users_preview,
-            "movies first rows": report.movies_preview,
+            "users_schema": report.users_schema,
+            "movies_schema": report.movies_schema,
+            "users_first_rows": report.users_preview,
+            "movies_first_rows": report.movies_preview,
         },
     )
     return report.distributions
 
 
 def schema_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every field of the user collection as declared, nested ones included."""
-    return _schema_report(spark, USERS)
+    """Every field of the user collection as read, nested ones included, with its declared nullability."""
+    stored = read_collection(spark, table_path(base_dir, "users")).schema
+    return _schema_report(spark, declared_nullability(stored, USERS))
 
 
 def preview_users(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -275,10 +271,12 @@ def empty_string_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.empty_string_counts(flat)
 
 
-def profile_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Null audit of the flattened enriched catalog; its schema and a sample are logged."""
+def profile_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Null audit of the flattened enriched catalog; its schema and a sample are saved under `out_dir`."""
     report = profile.profile_catalog(catalog.enriched_catalog(*_catalog_inputs(spark, base_dir)))
-    _log_frames("profile_catalog", {"flattened schema": report.flat_schema, "sample": report.sample})
+    _write_reports(
+        out_dir or fresh_path(spark, "profile_catalog"), {"flattened_schema": report.flat_schema, "sample": report.sample}
+    )
     return report.audit
 
 
@@ -495,9 +493,9 @@ def refresh_catalog(
     """
     movies, links, payloads = _catalog_inputs(spark, base_dir)
     if cutoff is None:
-        cutoff_col = payloads.agg(
-            F.timestamp_micros(F.percentile_approx(F.unix_micros("fetched_at"), 0.5))
-        ).scalar()
+        # Read once: both parts of the log must be cut at the same instant.
+        middle = payloads.agg(F.percentile_approx(F.unix_micros("fetched_at"), 0.5)).first()[0]
+        cutoff_col = F.timestamp_micros(F.lit(middle))
     else:
         cutoff_col = F.lit(cutoff).cast("timestamp")
     out = out_dir or fresh_path(spark, "refresh_catalog")
@@ -531,68 +529,67 @@ def upsert_user_ratings(spark: SparkSession, base_dir: str, out_dir: str | None
 
 # Streaming jobs over the rating log -------------------------------------------------
 #
-# Each job streams the log from `base_dir` with an available-now trigger into
-# fresh folders under the checkpoint directory, waits for it to drain, and
-# returns the resulting table. On a cluster the same `start_*` functions run
+# Each job streams the log from `base_dir` with an available-now trigger, waits
+# for it to drain, and returns the resulting table. Given the `out_dir` of an
+# earlier run it resumes from that run's checkpoint; by default it starts anew
+# in a fresh folder under the checkpoint directory. On a cluster the same `start_*` functions run
 # continuously with a processing-time trigger instead.
 
 
-def _run_stream(spark: SparkSession, base_dir: str, name: str, start, *dirs: str, with_checkpoint: bool = False):
-    root = fresh_path(spark, name)
+def _run_stream(
+    spark: SparkSession, base_dir: str, out_dir: str | None, name: str, start, *dirs: str
+) -> list[str]:
+    root = out_dir or fresh_path(spark, name)
     # A backlog is consumed in micro-batches of at most this many files.
     stream = streaming.read_log_stream(spark, table_path(base_dir, "rating_events"), max_files_per_trigger=1000)
     paths = [f"{root}/{d}" for d in dirs]
-    checkpoint = f"{root}/checkpoint"
-    query = start(stream, *paths, checkpoint)
-    query.awaitTermination()
-    return [*paths, checkpoint] if with_checkpoint else paths
+    start(stream, *paths, f"{root}/checkpoint").awaitTermination()
+    return paths
 
 
-def stream_ingest_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_ingest_ratings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streams the log, de-duplicates and validates it; the appended valid ratings."""
-    ratings_dir, _ = _run_stream(spark, base_dir, "stream_ingest", streaming.start_ingest, "ratings", "quarantine")
+    ratings_dir, _ = _run_stream(spark, base_dir, out_dir, "stream_ingest", streaming.start_ingest, "ratings", "quarantine")
     return streaming.read_appended(spark, ratings_dir, streaming.RATING_COLUMNS)
 
 
-def stream_quarantine_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_quarantine_ratings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streams the log; invalid events with the reason they were set aside."""
-    _, quarantine_dir = _run_stream(spark, base_dir, "stream_ingest", streaming.start_ingest, "ratings", "quarantine")
+    _, quarantine_dir = _run_stream(spark, base_dir, out_dir, "stream_ingest", streaming.start_ingest, "ratings", "quarantine")
     return streaming.read_appended(spark, quarantine_dir, streaming.QUARANTINE_COLUMNS)
 
 
-def stream_latest_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_latest_ratings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streams the log; the current rating per (user, movie) with its event count."""
-    (table,) = _run_stream(spark, base_dir, "stream_latest", streaming.start_latest_ratings, "latest")
+    (table,) = _run_stream(spark, base_dir, out_dir, "stream_latest", streaming.start_latest_ratings, "latest")
     return streaming.read_latest_ratings(spark, table)
 
 
-def stream_movie_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_movie_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streams the log; running per-movie counts, distinct users, mean and latest time."""
-    (table,) = _run_stream(spark, base_dir, "stream_movie_counts", streaming.start_movie_user_totals, "totals")
+    (table,) = _run_stream(spark, base_dir, out_dir, "stream_movie_counts", streaming.start_movie_user_totals, "totals")
     return streaming.read_movie_counts(spark, table)
 
 
-def stream_hourly_movie_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Final windows as the stream emitted them, plus those still open when the log ended."""
-    table, checkpoint = _run_stream(
-        spark, base_dir, "stream_hourly", streaming.start_hourly_movie_counts, "hourly", with_checkpoint=True
-    )
-    return streaming.read_hourly_movie_counts(spark, table, checkpoint)
+def stream_hourly_movie_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streams the log; per UTC hour and movie the events that were not late."""
+    (table,) = _run_stream(spark, base_dir, out_dir, "stream_hourly", streaming.start_hourly_movie_counts, "hourly")
+    return streaming.read_hourly_movie_counts(spark, table)
 
 
-def stream_late_events(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_late_events(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streams the log; events arriving over an hour after their hour ended, with the delay."""
-    (table,) = _run_stream(spark, base_dir, "stream_late", streaming.start_late_events, "late")
+    (table,) = _run_stream(spark, base_dir, out_dir, "stream_late", streaming.start_late_events, "late")
     return streaming.read_appended(spark, table, streaming.LATE_COLUMNS)
 
 
-def stream_trending_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_trending_movies(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streams the log; per UTC day the ten movies with the most distinct raters."""
-    (table,) = _run_stream(spark, base_dir, "stream_trending", streaming.start_daily_raters, "raters")
+    (table,) = _run_stream(spark, base_dir, out_dir, "stream_trending", streaming.start_daily_raters, "raters")
     return streaming.read_trending_movies(spark, table)
 
 
-def stream_user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_user_sessions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streams the log into an activity table; sessions split by 30 idle minutes."""
-    (table,) = _run_stream(spark, base_dir, "stream_sessions", streaming.start_activity_log, "activity")
+    (table,) = _run_stream(spark, base_dir, out_dir, "stream_sessions", streaming.start_activity_log, "activity")
     return streaming.user_sessions(streaming.read_appended(spark, table, streaming.ACTIVITY_COLUMNS))

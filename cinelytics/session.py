@@ -7,6 +7,7 @@ under the shared checkpoint directory the cluster configures in
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
@@ -35,5 +36,9 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
 
 
 def stable_path(spark: SparkSession, *parts: str) -> str:
-    """A location under the checkpoint directory that is the same on every run."""
-    return "/".join([checkpoint_root(spark), "cinelytics", *map(_slug, parts)])
+    """A location under the checkpoint directory that is the same on every run.
+
+    Different parts never share one: each name carries a hash of the whole part.
+    """
+    names = [f"{_slug(p)}-{hashlib.sha256(p.encode()).hexdigest()[:16]}" for p in parts]
+    return "/".join([checkpoint_root(spark), "cinelytics", *names])

@@ -113,6 +113,14 @@ def schema_fields(schema: T.StructType) -> list[tuple[str, str, bool]]:
     return out
 
 
+def declared_nullability(stored: T.StructType, declared: T.StructType) -> T.StructType:
+    """The stored schema with the nullability that `declared` states; files keep every field nullable."""
+    known = {f.name: f for f in declared.fields}
+    return T.StructType(
+        [T.StructField(f.name, f.dataType, known[f.name].nullable if f.name in known else True) for f in stored.fields]
+    )
+
+
 def schema_report(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """The schema as rows (ordinal, path, type, nullable), nested fields included."""
     rows = [(i + 1, p, t, n) for i, (p, t, n) in enumerate(schema_fields(schema))]

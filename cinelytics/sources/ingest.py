@@ -62,7 +62,11 @@ def misfit(src: Column, source: T.DataType, target: T.DataType) -> Column:
         return src.isNotNull() & F.coalesce(
             F.exists(src, lambda e: misfit(e, source.elementType, target.elementType)), F.lit(False)
         )
-    return src.isNotNull() & src.try_cast(target).isNull()
+    typed = src.try_cast(target)
+    bad = typed.isNull()
+    if isinstance(target, T.IntegralType) and isinstance(source, (T.FractionalType, T.DecimalType)):
+        bad = bad | (typed.cast(source) != src)  # a fraction would be cut off
+    return src.isNotNull() & bad
 
 
 def _any(conds: list[Column]) -> Column:

@@ -14,22 +14,20 @@ Three table shapes are used:
   events, distinct (day, movie, user) triples);
 * keyed tables: an update-mode aggregation writes each batch's changed keys,
   and readers take, per key, the row of the latest batch (merge on read);
-* final windows: an append-mode window aggregation writes each window once,
-  when the watermark closes it; at the end of a finite log the windows still
-  open are read from the query's state.
-
-Copies of an event share event_id and ingested_at, so de-duplication keys on
-both with a watermark on ingested_at and its state is evicted once the
-watermark passes. The watermarks assume the log is delivered roughly in
-ingestion order: a row arriving more than `dedup_delay` behind the newest
-ingestion time already seen would be taken as late. Every `start_*` job takes
-the delay as a parameter, to be widened for a more disordered source.
+* partial sums: every batch adds its part of each hourly window, and readers
+  publish a window as the sum of its parts once it is final.
+
+Files may arrive in any order, as after a copy or a compaction of the log, so
+no job uses a watermark: what counts as late is decided from each event's own
+times. De-duplication remembers every event id. That state is 8 bytes of key an
+event, spread over the state partitions; keep it in the RocksDB state store.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,7 +36,6 @@ from pyspark.sql.streaming import StreamingQuery
 from cinelytics.functions.columns import MICROS_PER_HOUR, utc_date, utc_hour_start, valid_rating
 from cinelytics.sources.schemas import RATING_EVENTS
 
-DEDUP_DELAY = "3 hours"
 HOUR = 3600
 
 
@@ -73,9 +70,9 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     )
 
 
-def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """One row per event across batches; the dedup state lives `delay` past ingestion."""
-    return stream.withWatermark("ingested_at", delay).dropDuplicates(["event_id", "ingested_at"])
+def deduplicated(stream: DataFrame) -> DataFrame:
+    """One row per event across batches, in whatever order they arrive."""
+    return stream.dropDuplicates(["event_id"])
 
 
 def _write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
@@ -179,12 +176,11 @@ def start_ingest(
     ratings_dir: str,
     quarantine_dir: str,
     checkpoint_dir: str,
-    dedup_delay: str = DEDUP_DELAY,
     **trigger,
 ) -> StreamingQuery:
     """Validate and de-duplicate events; valid ones to `ratings_dir`, the rest,
     with a reason, to `quarantine_dir`."""
-    events = deduplicated(stream, dedup_delay)
+    events = deduplicated(stream)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Two writes read the batch; keep it for their duration instead of
@@ -209,7 +205,6 @@ def start_latest_ratings(
     stream: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
-    dedup_delay: str = DEDUP_DELAY,
     **trigger,
 ) -> StreamingQuery:
     """Keep, per (user, movie), the valid event with the greatest (ts, event_id).
@@ -217,7 +212,7 @@ def start_latest_ratings(
     Late older events cannot win because the choice is by event time, not by
     arrival. Changed keys are written per batch (update mode).
     """
-    valid = deduplicated(stream, dedup_delay).where(valid_rating("rating"))
+    valid = deduplicated(stream).where(valid_rating("rating"))
     latest = valid.groupBy(F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id")).agg(
         F.max_by(F.struct("rating", "ts"), F.struct("ts", "event_id")).alias("e"),
         F.count(F.lit(1)).alias("n_events"),
@@ -242,13 +237,12 @@ def start_movie_user_totals(
     stream: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
-    dedup_delay: str = DEDUP_DELAY,
     **trigger,
 ) -> StreamingQuery:
     """Running (movie, user) partial sums of valid events, the state behind the
     per-movie statistics. Keying by user as well spreads a hot movie's state
     over many keys and makes distinct users a count of keys."""
-    valid = deduplicated(stream, dedup_delay).where(valid_rating("rating"))
+    valid = deduplicated(stream).where(valid_rating("rating"))
     totals = valid.groupBy(F.col("movieId").alias("movie_id"), F.col("userId").alias("user_id")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"), F.max("ts").alias("last_ts")
     )
@@ -287,63 +281,41 @@ def start_hourly_movie_counts(
     table_dir: str,
     checkpoint_dir: str,
     lateness_seconds: int = HOUR,
-    dedup_delay: str = DEDUP_DELAY,
     **trigger,
 ) -> StreamingQuery:
-    """Hourly per-movie counts of valid events that are not late, each window
-    written once, when it is final (append mode).
+    """Hourly per-movie sums of valid events that are not late, each batch's part appended.
 
     Lateness is decided per event from its own ingestion time, so the result
-    does not depend on how the log is cut into batches. One 3-hour watermark
-    on ts drives both the event de-duplication and the window state: a row
-    behind it was ingested more than 2h50m after its ts (ts runs at most 10
-    minutes ahead of ingestion), so it is late by the rule above anyway, and a
-    window is emitted and evicted once no counted event can reach it.
+    does not depend on how the log is cut into batches or ordered.
     """
-    counted = (
-        stream.where(valid_rating("rating") & ~is_late(lateness_seconds))
-        .withWatermark("ts", dedup_delay)
-        .dropDuplicates(["event_id", "ts"])
+    counted = deduplicated(stream.where(valid_rating("rating") & ~is_late(lateness_seconds))).select(
+        utc_hour_start("ts").alias("window_start"), F.col("movieId").alias("movie_id"), "rating"
     )
-    hourly = counted.groupBy(F.window("ts", "1 hour").alias("w"), F.col("movieId").alias("movie_id")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum")
-    ).select(F.col("w.start").alias("window_start"), "movie_id", "n", "rating_sum")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, table_dir, batch_id)
-
-    return _start(hourly, handle, checkpoint_dir, output_mode="append", **trigger)
+        sums = batch.groupBy("window_start", "movie_id").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum")
+        )
+        _write_batch(sums, table_dir, batch_id)
 
-
-def open_windows(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
-    """Windows still held in the hourly job's state: (window_start, movie_id, n, rating_sum).
-
-    Read with Spark's state data source from the last committed batch. When a
-    finite log has been read to its end these are the windows that would close
-    with later data; together with the emitted ones they cover every event.
-    """
-    operators = spark.read.format("state-metadata").load(checkpoint_dir)
-    op = operators.where(F.col("operatorName") == "stateStoreSave").select("operatorId").first()
-    if op is None:
-        raise ValueError(f"no aggregation state under {checkpoint_dir}")
-    state = spark.read.format("statestore").option("operatorId", op[0]).load(checkpoint_dir)
-    count_field, sum_field = state.schema["value"].dataType.fieldNames()[:2]
-    return state.select(
-        F.col("key.window.start").alias("window_start"),
-        F.col("key.movieId").alias("movie_id"),
-        F.col(f"value.{count_field}").alias("n"),
-        F.col(f"value.{sum_field}").alias("rating_sum"),
-    )
+    return _start(counted, handle, checkpoint_dir, **trigger)
 
 
 def read_hourly_movie_counts(
-    spark: SparkSession, table_dir: str, checkpoint_dir: str | None = None
+    spark: SparkSession, table_dir: str, complete_until: datetime | None = None, lateness_seconds: int = HOUR
 ) -> DataFrame:
-    """Final hourly windows; with the job's checkpoint, also the still-open ones."""
-    rows = read_appended(spark, table_dir, HOURLY_COLUMNS)
-    if checkpoint_dir is not None:
-        rows = rows.unionByName(open_windows(spark, checkpoint_dir))
-    return rows.select(
+    """The final hourly windows, one row per hour and movie.
+
+    A window is final once everything ingested up to its end plus the allowed
+    lateness has been read. `complete_until` says up to which ingestion time
+    that holds; without it the log has ended and every window is final.
+    """
+    parts = read_appended(spark, table_dir, HOURLY_COLUMNS)
+    if complete_until is not None:
+        allowed = F.make_dt_interval(secs=F.lit(HOUR + lateness_seconds))
+        parts = parts.where(F.col("window_start") + allowed <= F.lit(complete_until))
+    sums = parts.groupBy("window_start", "movie_id").agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum"))
+    return sums.select(
         "window_start", "movie_id", "n", F.round(F.col("rating_sum") / F.col("n"), 6).alias("mean_rating")
     )
 
@@ -358,11 +330,10 @@ def start_late_events(
     table_dir: str,
     checkpoint_dir: str,
     lateness_seconds: int = HOUR,
-    dedup_delay: str = DEDUP_DELAY,
     **trigger,
 ) -> StreamingQuery:
     """Events (valid or not) that arrive after their hour's allowed lateness, with the delay."""
-    late = deduplicated(stream, dedup_delay).where(is_late(lateness_seconds)).select(
+    late = deduplicated(stream).where(is_late(lateness_seconds)).select(
         "event_id",
         F.col("userId").alias("user_id"),
         F.col("movieId").alias("movie_id"),
@@ -384,14 +355,10 @@ def start_late_events(
 RATER_COLUMNS = ["day", "movie_id", "user_id"]
 
 
-def start_daily_raters(
-    stream: DataFrame, table_dir: str, checkpoint_dir: str, max_delay: str = "11 days", **trigger
-) -> StreamingQuery:
+def start_daily_raters(stream: DataFrame, table_dir: str, checkpoint_dir: str, **trigger) -> StreamingQuery:
     """Distinct (day, movie, user) triples of valid events, appended as first seen.
 
-    State per triple lives `max_delay` of event time (longer than any arrival
-    delay), so late rows still count toward the day of their ts; readers
-    de-duplicate again, so an expired key seen twice does no harm.
+    Late rows count toward the day of their ts, however late they are.
     """
     triples = (
         stream.where(valid_rating("rating"))
@@ -399,11 +366,8 @@ def start_daily_raters(
             utc_date("ts").alias("day"),
             F.col("movieId").alias("movie_id"),
             F.col("userId").alias("user_id"),
-            "ts",
         )
-        .withWatermark("ts", max_delay)
-        .dropDuplicatesWithinWatermark(["day", "movie_id", "user_id"])
-        .select(*RATER_COLUMNS)
+        .dropDuplicates(RATER_COLUMNS)
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -433,11 +397,10 @@ def start_activity_log(
     stream: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
-    dedup_delay: str = DEDUP_DELAY,
     **trigger,
 ) -> StreamingQuery:
     """Distinct events (valid or not) as (event_id, user_id, ts), appended."""
-    activity = deduplicated(stream, dedup_delay).select("event_id", F.col("userId").alias("user_id"), "ts")
+    activity = deduplicated(stream).select("event_id", F.col("userId").alias("user_id"), "ts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, table_dir, batch_id)

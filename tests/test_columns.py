@@ -50,6 +50,9 @@ def test_description_decoding_is_strictly_typed(spark):
         "  {}",
         None,
         '\n\t{"overview": "after white space"}',
+        '{"overview": "x"} trailing',
+        '{"overview": "x"}, {"overview": "y"}',
+        '{"adult": true, "overview": "x", "adult": true}',
     ]
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     rows = df.select(C.description_from_json("body").alias("d"), C.is_json_object("body").alias("o")).collect()
@@ -58,8 +61,8 @@ def test_description_decoding_is_strictly_typed(spark):
     d1 = rows[1]["d"]
     assert (d1.overview, d1.tag_line, d1.adult, d1.vote_count, d1.vote_average) == (None, None, None, None, 7.5)
     assert rows[2]["d"].vote_count is None and rows[2]["d"].vote_average == 100.0
-    assert [r["d"] is None for r in rows[3:]] == [True, True, False, True, False]
-    assert [r["o"] for r in rows] == [True, True, True, False, False, True, False, True]
+    assert [r["d"] is None for r in rows[3:]] == [True, True, False, True, False, True, True, False]
+    assert [r["o"] for r in rows] == [True, True, True, False, False, True, False, True, False, False, True]
     assert rows[7]["d"].overview == "after white space"
 
 

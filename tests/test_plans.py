@@ -1,8 +1,9 @@
 """Physical plans: top-k operators, pushdown, pruning, and Python only where intended."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from cinelytics.operators import ratings
+from cinelytics.operators import ratings, recommend
 from cinelytics.plans import jobs
 from cinelytics.sources.collections import read_table
 
@@ -47,10 +48,6 @@ def test_projection_reads_only_the_needed_column(spark, data_root):
 
 
 def test_single_user_top_k_is_a_sorted_limit(spark, data_root):
-    from pyspark.sql import functions as F
-
-    from cinelytics.operators import recommend
-
     users = spark.createDataFrame([(1, [1.0, 0.0])], "user_id bigint, features array<double>")
     movies = spark.range(100).select(F.col("id").alias("movie_id"), F.array(F.rand(1), F.rand(2)).alias("features"))
     plan = _plan(recommend.recommend_for_user(1, movies, users, 7))
@@ -62,14 +59,11 @@ def test_preview_pushes_its_key_cutoff_into_the_scan(spark, data_root):
     assert "LessThanOrEqual(_id," in plan and "TakeOrderedAndProject" in plan
 
 
-def test_profile_report_is_logged_when_asked(spark, data_root, caplog):
-    import logging
-
-    with caplog.at_level(logging.INFO, logger="cinelytics.jobs"):
-        df = jobs.profile_dataset(spark, f"{data_root}/sf0.001")
-    assert df.count() > 0
-    text = caplog.text
-    assert "users schema" in text and "movies[].ratedAt" in text and "users first rows" in text
+def test_profile_saves_schemas_and_first_rows(spark, data_root, tmp_path):
+    assert jobs.profile_dataset(spark, f"{data_root}/sf0.001", str(tmp_path)).count() > 0
+    fields = {r["path"] for r in spark.read.parquet(f"{tmp_path}/users_schema").collect()}
+    assert "movies[].ratedAt" in fields
+    assert spark.read.parquet(f"{tmp_path}/users_first_rows").count() > 0
 
 
 NO_PAIRS = SQL_ONLY + [
@@ -85,10 +79,6 @@ def test_no_cross_products(spark, data_root, name):
 
 
 def test_all_users_scoring_emits_no_pair_rows(spark):
-    from pyspark.sql import functions as F
-
-    from cinelytics.operators import recommend
-
     users = spark.range(50).select(F.col("id").alias("user_id"), F.array(F.rand(1), F.rand(2)).alias("features"))
     movies = spark.range(40).select(F.col("id").alias("movie_id"), F.array(F.rand(3), F.rand(4)).alias("features"))
     plan = _plan(recommend.recommend_for_all(users, movies, 3, user_blocks=2, movie_blocks=2))
@@ -96,10 +86,17 @@ def test_all_users_scoring_emits_no_pair_rows(spark):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_catalog_profile_logs_its_flattened_schema_and_sample(spark, data_root, caplog):
-    import logging
+def test_catalog_profile_saves_its_flattened_schema_and_sample(spark, data_root, tmp_path):
+    assert jobs.profile_catalog(spark, f"{data_root}/sf0.001", str(tmp_path)).first().n_rows > 0
+    fields = {r["path"] for r in spark.read.parquet(f"{tmp_path}/flattened_schema").collect()}
+    assert "vote_average" in fields
+    assert spark.read.parquet(f"{tmp_path}/sample").count() > 0
+
 
-    with caplog.at_level(logging.INFO, logger="cinelytics.jobs"):
-        audit = jobs.profile_catalog(spark, f"{data_root}/sf0.001").first()
-    assert audit.n_rows > 0
-    assert "flattened schema" in caplog.text and "vote_average" in caplog.text and "sample" in caplog.text
+def test_one_users_candidates_are_scored_without_pairing_tables(spark):
+    users = spark.range(50).select(F.col("id").alias("user_id"), F.array(F.rand(1), F.rand(2)).alias("features"))
+    movies = spark.range(40).select(F.col("id").alias("movie_id"), F.array(F.rand(3), F.rand(4)).alias("features"))
+    top = recommend.recommend_for_user(1, movies, users, 7)
+    assert "CartesianProduct" not in _plan(top) and "NestedLoop" not in _plan(top)
+    assert top.count() == 7
+    assert recommend.recommend_for_user(-1, movies, users, 7).count() == 0

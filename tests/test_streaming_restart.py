@@ -1,11 +1,14 @@
 """Stopping and restarting the streamed ingestion loses and duplicates nothing."""
 
+import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cinelytics.plans import jobs
 from cinelytics.sources.schemas import RATING_EVENTS
 from cinelytics.streaming import ratings as streaming
 from tests.oracle import assert_same, duck
@@ -74,21 +77,30 @@ def test_keyed_table_compaction_keeps_the_latest_row_per_key(spark):
     assert sorted(tuple(r) for r in compacted.collect()) == [(1, 10, 5.0), (1, 11, 4.0)]
 
 
-def test_hourly_windows_are_emitted_once_and_complete_with_open_state(spark, data_root):
+STREAM_JOBS = {
+    "stream_ingest_ratings": streaming.INGESTED_RATINGS_SQL,
+    "stream_quarantine_ratings": streaming.QUARANTINED_RATINGS_SQL,
+    "stream_latest_ratings": streaming.LATEST_RATINGS_SQL,
+    "stream_movie_counts": streaming.MOVIE_COUNTS_SQL,
+    "stream_hourly_movie_counts": streaming.HOURLY_MOVIE_COUNTS_SQL,
+    "stream_late_events": streaming.LATE_EVENTS_SQL,
+    "stream_trending_movies": streaming.TRENDING_MOVIES_SQL,
+    "stream_user_sessions": streaming.USER_SESSIONS_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_JOBS))
+def test_jobs_resume_and_lose_nothing_when_the_newest_part_arrives_first(spark, data_root, tmp_path, name):
     base = f"{data_root}/odd"
-    work = tempfile.mkdtemp(prefix="stream-hourly-")
-    source = os.path.join(work, "source")
-    os.makedirs(source)
-    parts = _split_log(spark, f"{base}/rating_events.parquet", os.path.join(work, "staged"), 4)
-    for p in parts:
-        os.rename(p, os.path.join(source, os.path.basename(p)))
-    table, ckpt = os.path.join(work, "hourly"), os.path.join(work, "ckpt")
-    stream = streaming.read_rating_stream(spark, source + "/*", max_files_per_trigger=1)
-    streaming.start_hourly_movie_counts(stream, table, ckpt).awaitTermination()
-    emitted = streaming.read_appended(spark, table, ["window_start", "movie_id"])
-    assert emitted.count() == emitted.distinct().count() > 0
-    assert len(streaming.completed_attempts(spark, table)) >= 4
-    assert_same(streaming.read_hourly_movie_counts(spark, table, ckpt), duck(base), streaming.HOURLY_MOVIE_COUNTS_SQL)
+    parts = _split_log(spark, f"{base}/rating_events.parquet", str(tmp_path / "staged"), 3)
+    log = tmp_path / "in" / "rating_events.parquet"
+    log.mkdir(parents=True)
+    job = getattr(jobs, name)
+    for part in reversed(parts):
+        (file,) = glob.glob(f"{part}/*.parquet")
+        os.rename(file, log / f"{os.path.basename(part)}.parquet")
+        result = job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert_same(result, duck(base), STREAM_JOBS[name])
 
 
 def _forget_last_commit(ckpt: str) -> None:
