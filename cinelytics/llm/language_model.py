@@ -34,6 +34,7 @@ DIMENSIONS = 16
 BATCH = 4096
 NOISE = 32
 LEAST_STEPS = 400
+AVERAGED_IN = 16  # groups of tasks whose models are averaged apart, then together
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -184,14 +185,14 @@ def train(docs: DataFrame, known: Vocabulary) -> list[np.ndarray]:
         learned = noise_contrastive_steps(parameters, noise, examples(), TaskContext.get().partitionId())
         if tokens:
             flat = np.concatenate([p.ravel() for p in learned]).astype(float)
-            yield pa.record_batch({"learned": pa.array([flat], pa.list_(pa.float64())), "tokens": pa.array([float(tokens)])})
+            yield pa.record_batch({"learned": pa.array([flat], pa.list_(pa.float64())), "tokens": pa.array([float(tokens)]), "part": pa.array([TaskContext.get().partitionId() % AVERAGED_IN])})
 
-    learned = docs.select("text").mapInArrow(learn, "learned array<double>, tokens double")
+    learned = docs.select("text").mapInArrow(learn, "learned array<double>, tokens double, part long")
     mean = Summarizer.mean(array_to_vector("learned"), F.col("tokens"))
-    average = learned.where("tokens > 0").agg(vector_to_array(mean).alias("mean"), F.count("*").alias("n")).first()
-    if not average["n"]:
+    means = learned.groupBy("part").agg(vector_to_array(mean).alias("mean"), F.sum("tokens").alias("tokens")).collect()
+    if not means:
         return start
-    flat, out = np.array(average["mean"], np.float32), []
+    flat, out = np.average([m["mean"] for m in means], 0, [m["tokens"] for m in means]).astype(np.float32), []
     for shape in shapes:
         out.append(flat[: np.prod(shape)].reshape(shape))
         flat = flat[np.prod(shape) :]
