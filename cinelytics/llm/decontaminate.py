@@ -83,7 +83,7 @@ def _filter(seeds: DataFrame) -> bytes:
         .select(F.col("place").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("place"))
         .groupBy(F.shiftright("place", 5).cast("int").alias("cell"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 31 AS int))")).alias("bits"))
-        .toPandas()
+        .toArrow().to_pandas()
     )
     table = np.zeros(FILTER_BITS // 32, "<u4")
     table[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)

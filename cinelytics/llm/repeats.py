@@ -119,7 +119,7 @@ def common_anchors(docs: DataFrame, length: int, anchor: int) -> np.ndarray:
     """
     some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(HOT_SHARE)) == 0)
     counted = chunks(some, length, anchor).groupBy("anchor").count().where(F.col("count") >= HOT_TIMES)
-    return np.sort(counted.orderBy(F.desc("count")).limit(HOT_ANCHORS).toPandas()["anchor"].to_numpy(np.int64))
+    return np.sort(counted.orderBy(F.desc("count")).limit(HOT_ANCHORS).toArrow().to_pandas()["anchor"].to_numpy(np.int64))
 
 
 def undecided(sorted_batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

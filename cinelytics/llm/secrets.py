@@ -68,7 +68,7 @@ def language(docs: DataFrame) -> tuple[frozenset[str], dict[str, float]]:
         .count()
         .orderBy(F.desc("count"), "word")
         .limit(DICTIONARY)
-        .toPandas()
+        .toArrow().to_pandas()
     )
     pairs: dict[str, float] = {}
     for word, n in zip(counted["word"], counted["count"]):

@@ -39,7 +39,7 @@ TRIPLE = re.compile(r"([^\W\d_])\1\1")
 WORD = re.compile(r"[^\W\d_]+")
 
 BEGINNINGS = (4, 5, 6)
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 12_000
 FEATURES = 1000
 
 
@@ -65,7 +65,7 @@ def character_model(docs: DataFrame) -> np.ndarray:
         yield pa.record_batch({"trigram": pa.array(seen), "n": pa.array(total[seen])})
 
     rows = docs.select("text").mapInArrow(count, "trigram long, n long").groupBy("trigram").agg(F.sum("n").alias("n"))
-    found = rows.toPandas()
+    found = rows.toArrow().to_pandas()
     counts = np.zeros(SYMBOLS**3)
     counts[found["trigram"].to_numpy(np.int64)] = found["n"]
     counts = counts.reshape((SYMBOLS,) * 3)
@@ -163,7 +163,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, features: int = FEATURES) -> ToxicityModel:
-    """Fit the model to labelled documents that aren't held out, `rows` of each label at most.
+    """Fit the model to labelled documents that aren't held out, `rows` at most, chosen by a hash of their ids.
 
     The character model is counted over all of `docs`. Without labelled rows of
     both kinds every text gets the share of toxic ones (0 if there are none).
@@ -172,10 +172,9 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, feature
     marked = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").where(~held_out()).groupBy("doc_id").agg(
         F.max("toxic").alias("toxic")
     )
-    sample = marked.where("toxic = 1").orderBy(F.xxhash64("doc_id")).limit(rows).union(
-        marked.where("toxic = 0").orderBy(F.xxhash64("doc_id")).limit(rows)
-    )
-    texts = docs.select("doc_id", "text").join(sample, "doc_id").select("toxic", "text")
+    sample = marked.orderBy(F.xxhash64("doc_id")).limit(rows)
+    # At most `rows` rows, so safe to broadcast.
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text")
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restored = Restorer(characters)
@@ -186,7 +185,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, feature
 
     examples = texts.mapInArrow(found, "toxic int, found map<string,int>")
     examples = examples.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    labels_learned = examples.select("row", "toxic").toPandas()
+    labels_learned = examples.select("row", "toxic").toArrow().to_pandas()
     y = labels_learned["toxic"].to_numpy(float)
     if not 0 < y.sum() < len(y):
         return ToxicityModel(characters, {}, math.log((y.sum() + 1e-3) / (len(y) - y.sum() + 1e-3)) if len(y) else -7.0)
@@ -197,14 +196,15 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, feature
     chosen = (
         words.groupBy("beginning")
         .agg(F.sum("words").alias("n"), F.sum(F.col("toxic") * F.col("words")).alias("toxic"))
-        .where("toxic >= 3")
+        .where((F.col("toxic") >= 3) & (F.col("toxic") >= 2 * share * F.col("n")))
         .orderBy(surplus.desc(), "beginning")
         .limit(features)
-        .select("beginning")
     )
-    # At most `features` rows, so safe to broadcast.
-    held = words.join(F.broadcast(chosen), "beginning").select("row", "beginning", "words").toPandas()
-    column, names = pd.factorize(held["beginning"], sort=True)
+    names = sorted(r["beginning"] for r in chosen.collect())
+    numbered = docs.sparkSession.createDataFrame(list(enumerate(names)), "feature int, beginning string")
+    # At most `features` rows.
+    held = words.join(F.broadcast(numbered), "beginning").select("row", "feature", "words").toArrow().to_pandas()
+    column = held["feature"].to_numpy(np.int64)
     row = pd.Index(labels_learned["row"]).get_indexer(held["row"])
     weights, bias = _logistic(row, column, strength(held["words"].to_numpy(float)), y, len(names))
     return ToxicityModel(characters, {b: float(w) for b, w in zip(names, weights) if abs(w) > 1e-3}, bias)
