@@ -16,7 +16,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-@functools.lru_cache(maxsize=16)
+@functools.lru_cache(maxsize=8)
 def _powers(base: int, size: int) -> np.ndarray:
     powers = np.full(size, base, np.uint64)
     powers[0] = 1
@@ -30,7 +30,7 @@ class RangeHashes:
         rng = np.random.default_rng(seed)
         values = rng.integers(1, 2**63, 256, dtype=np.uint64)
         base = int(rng.integers(2**40, 2**62)) * 8 + 5 & (1 << 64) - 1
-        size = 1 << max(16, len(data).bit_length())
+        size = 1 << max(20, len(data).bit_length())  # one size for all usual slices
         terms = values[data]
         terms *= _powers(base, size)[: len(data)]
         self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)))

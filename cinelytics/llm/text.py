@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 # Derived arrays (hashes, token ids) are several times a text's size, so tasks
 # work on slices of about this many bytes of text, whatever Arrow's batch size is.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1_000_000
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:

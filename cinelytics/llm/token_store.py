@@ -104,7 +104,7 @@ class PieceEncoder:
 
     PIECES = re.compile(r" ?[^ \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]")
     OTHER_SPACE = r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-    REMEMBERED = 1_000_000  # pieces; beyond that the memory starts anew
+    REMEMBERED = 300_000  # pieces; beyond that the memory starts anew
     LINES = 500
 
     def __init__(self, tokenizer_file: str):
