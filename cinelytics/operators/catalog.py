@@ -516,6 +516,39 @@ def fetch_payloads(
     return ids.mapInPandas(run, FETCH_SCHEMA)
 
 
+def fetch_retry_report(log: DataFrame) -> DataFrame:
+    """Per fetch run: ids asked for, requests, retries and how the ids' latest requests ended.
+
+    Rows that repeat a request_id are one request. A null status is a timeout.
+    """
+    per_id = log.groupBy("run_id", "tmdbId").agg(
+        F.count_distinct("request_id").alias("attempts"),
+        F.max_by("status", F.struct("requested_at", "request_id")).alias("final"),
+    )
+    final = F.col("final")
+    return per_id.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_ids"),
+        F.sum("attempts").alias("n_attempts"),
+        (F.sum("attempts") - F.count(F.lit(1))).alias("n_retries"),
+        F.count_if(final == 200).alias("n_ok"),
+        F.count_if(final == 404).alias("n_not_found"),
+        F.count_if(final.isNull()).alias("n_timed_out"),
+        F.count_if(~final.isin(200, 404)).alias("n_failed"),
+    )
+
+
+FETCH_RETRY_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT run_id, request_id, tmdbId, requested_at, status FROM fetch_log),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, tmdbId ORDER BY requested_at DESC, request_id DESC) AS n FROM r)
+SELECT run_id, count(DISTINCT tmdbId) AS n_ids, count(*) AS n_attempts, count(*) - count(DISTINCT tmdbId) AS n_retries,
+       count(*) FILTER (n = 1 AND status = 200) AS n_ok, count(*) FILTER (n = 1 AND status = 404) AS n_not_found,
+       count(*) FILTER (n = 1 AND status IS NULL) AS n_timed_out,
+       count(*) FILTER (n = 1 AND status NOT IN (200, 404)) AS n_failed
+FROM ranked GROUP BY run_id
+"""
+
+
 def fetch_requests(movies: DataFrame, links: DataFrame) -> DataFrame:
     """Distinct linked external ids to request."""
     return link_movies(movies, links).select("tmdbId").distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.functions.columns import dot
-from cinelytics.operators import approx, catalog, cluster, merge, profile, ratings, recommend, reshape
+from cinelytics.operators import approx, catalog, cluster, merge, profile, ratings, recommend, reshape, text_features
 from cinelytics.sources import ingest
 from cinelytics.session import fresh_path, stable_path
 from cinelytics.sources.collections import (
@@ -287,6 +287,34 @@ def catalog_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.catalog_rating_summary(enriched, rated)
 
 
+def fetch_retry_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attempts, retries and final statuses of each metadata fetch run."""
+    return catalog.fetch_retry_report(_t(spark, base_dir, "fetch_log"))
+
+
+def _catalog_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The enriched catalog with repeated links once, saved for the several passes of the text features."""
+    movies, links, payloads = _catalog_inputs(spark, base_dir)
+    path = fresh_path(spark, "catalog_entries")
+    write_collection(catalog.enriched_catalog(movies, links.dropDuplicates(["movieId", "tmdbId"]), payloads), path)
+    return spark.read.parquet(path)
+
+
+def catalog_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """TF-IDF vectors over title, overview and tagline of every catalog entry."""
+    return text_features.tfidf(_catalog_entries(spark, base_dir))
+
+
+def catalog_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One sparse vector per catalog entry from genres, release year, votes and text, as input for clustering."""
+    return text_features.assembled_features(_catalog_entries(spark, base_dir), _t(spark, base_dir, "movies"))
+
+
+def catalog_word2vec(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word vectors learned from the catalog's texts, averaged per entry."""
+    return text_features.word_vectors(_catalog_entries(spark, base_dir))
+
+
 # Approximate analytics -------------------------------------------------------
 
 

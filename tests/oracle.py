@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["users", "movies", "movies_id", "tmdb_payloads", "rating_events", "embeddings"]
+TABLES = ["users", "movies", "movies_id", "tmdb_payloads", "rating_events", "embeddings", "fetch_log"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

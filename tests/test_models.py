@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
-from cinelytics.operators import cluster, recommend
+from cinelytics.operators import cluster, recommend, text_features
 
 
 @pytest.fixture(scope="module")
@@ -176,3 +176,19 @@ def test_block_top_k_meets_every_cell_across_many_partitions(spark):
     for u in list(users)[:200]:
         best = sorted(movies, key=lambda m: (-round(float(users[u] @ movies[m]), 6), m))[:3]
         assert sorted(got[u]) == sorted(best)
+
+
+def test_word_vectors_depend_on_terms_alone(spark):
+    # Made-up texts: the same terms in another order, and one entry of a rare term only.
+    texts = [(i, "a", "red green blue" if i % 2 else "blue RED, green", None, None) for i in range(8)]
+    rows = spark.createDataFrame(
+        [*texts, (90, "b", "rare", None, None), (91, "c", None, None, None)],
+        "_id long, tmdbId string, title string, overview string, tag_line string",
+    ).selectExpr("_id", "tmdbId", "title", "struct(overview, tag_line) AS description")
+    got = {r["_id"]: r for r in text_features.word_vectors(rows, size=10, partitions=2).collect()}
+    assert len(got) == 10
+    assert all(got[i]["n_terms"] == 3 and any(got[i]["vector"]) for i in range(8))
+    assert all(abs(a - b) < 1e-5 for i in range(8) for a, b in zip(got[0]["vector"], got[i]["vector"]))
+    assert all(got[i]["n_terms"] == 0 and got[i]["vector"] == [0.0] * 10 for i in (90, 91))
+    without = text_features.word_vectors(rows.where("_id >= 90"), size=10)
+    assert {(r["n_terms"], tuple(r["vector"])) for r in without.collect()} == {(0, (0.0,) * 10)}
