@@ -484,3 +484,44 @@ WHERE rk <= 20
 
 USER_PREFERENCES_SQL = _user_ranked_sql("ASC")
 USER_FAVOURITES_SQL = _user_ranked_sql("DESC")
+
+
+def movies_liked_together(users: DataFrame, liked_from: float = 4, per_thousand: int = 1) -> DataFrame:
+    """Ordered pairs of movies that the same users like, with confidence and lift.
+
+    A user likes a movie rated `liked_from` or more. Pairs liked by at least
+    `per_thousand` of 1000 users are kept; only movies that reach this alone
+    can form one, so all others leave before pairs are built.
+    """
+    n_users = users.agg(F.count(F.lit(1))).scalar()
+    good = F.filter("movies", lambda r: r["movieId"].isNotNull() & (r["rating"] >= liked_from))
+    likes = users.select("_id", F.explode(F.array_distinct(good["movieId"])).alias("movie_id"))
+    fans = likes.groupBy("movie_id").agg(F.count(F.lit(1)).alias("fans")).where(F.col("fans") * 1000 >= per_thousand * n_users)
+    lists = likes.join(fans, "movie_id").groupBy("_id").agg(F.collect_list("movie_id").alias("liked"))
+    pairs = (
+        lists.select("liked", F.explode("liked").alias("movie_id"))
+        .select("movie_id", F.explode("liked").alias("other_id"))
+        .where("movie_id <> other_id")
+        .groupBy("movie_id", "other_id")
+        .agg(F.count(F.lit(1)).alias("n_both"))
+        .where(F.col("n_both") * 1000 >= per_thousand * n_users)
+    )
+    others = fans.select(F.col("movie_id").alias("other_id"), F.col("fans").alias("other_fans"))
+    return pairs.join(fans, "movie_id").join(others, "other_id").select(
+        "movie_id", "other_id", "n_both", (F.col("n_both") / F.col("fans")).alias("confidence"),
+        (F.col("n_both") * n_users / (F.col("fans") * F.col("other_fans"))).alias("lift"),
+    )
+
+
+MOVIES_LIKED_TOGETHER_SQL = """
+WITH l AS (
+  SELECT DISTINCT _id, m.movieId AS movie FROM (SELECT _id, unnest(movies) AS m FROM users)
+  WHERE m.rating >= 4 AND m.movieId IS NOT NULL),
+f AS (SELECT movie, count(*) AS fans FROM l GROUP BY movie),
+p AS (
+  SELECT a.movie AS movie_id, b.movie AS other_id, count(*) AS n_both
+  FROM l a JOIN l b ON a._id = b._id AND a.movie <> b.movie GROUP BY ALL),
+u AS (SELECT count(*) AS n FROM users)
+SELECT movie_id, other_id, n_both, n_both / a.fans AS confidence, (n_both / a.fans) / (b.fans / u.n) AS lift
+FROM p JOIN f a ON a.movie = movie_id JOIN f b ON b.movie = other_id, u WHERE n_both * 1000 >= u.n
+"""

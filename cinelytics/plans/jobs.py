@@ -287,6 +287,11 @@ def catalog_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.catalog_rating_summary(enriched, rated)
 
 
+def movies_liked_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of movies that the same users like, for 'who liked this also liked' lists."""
+    return ratings.movies_liked_together(_t(spark, base_dir, "users"))
+
+
 def fetch_retry_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Attempts, retries and final statuses of each metadata fetch run."""
     return catalog.fetch_retry_report(_t(spark, base_dir, "fetch_log"))
