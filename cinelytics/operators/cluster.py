@@ -14,7 +14,9 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -214,6 +216,32 @@ def cluster_report(
     )
 
 
+def sparse_vectors(features: DataFrame) -> DataFrame:
+    """Replace the columns size, indices and values by one vector column, `features`."""
+    vector = F.udf(lambda size, indices, values: Vectors.sparse(size, indices, values), VectorUDT())
+    return features.withColumn("features", vector("size", "indices", "values")).drop("size", "indices", "values")
+
+
+def cluster_entries(
+    vectors: DataFrame, keys: list[str], k: int = 2, seed: int = 1, split_seed: str = "1"
+) -> tuple[DataFrame, KMeansModel]:
+    """Fit k-means on the hash-split training part of `vectors` (keys, features) and label every row.
+
+    Returns (keys, held_out, cluster, silhouette) and the model. The silhouette
+    is the mean of the held-out rows, the same on every row; it is null if they
+    leave a cluster empty.
+    """
+    split = vectors.withColumn("held_out", hash_bucket(split_seed, *keys) >= 80)
+    # Until the centres stand still, not for a fixed number of steps.
+    model = KMeans(k=k, seed=seed, maxIter=500, tol=1e-6, predictionCol="cluster").fit(split.where("NOT held_out"))
+    labelled = model.transform(split)
+    held_out = labelled.where("held_out")
+    silhouette = None
+    if held_out.select("cluster").distinct().count() == k:
+        silhouette = ClusteringEvaluator(predictionCol="cluster").evaluate(held_out)
+    return labelled.select(*keys, "held_out", "cluster", F.lit(silhouette).cast("double").alias("silhouette")), model
+
+
 # Genre pieces that carry no genre.
 NO_GENRE = "(no genres listed)"
 
@@ -261,6 +289,7 @@ def kmeans_labels(model: KMeansModel, vectors: DataFrame, id_col: str) -> DataFr
 __all__ = [
     "assign_nearest",
     "clean_vectors",
+    "cluster_entries",
     "cluster_report",
     "genre_multi_hot",
     "kmeans_fit",
@@ -268,6 +297,7 @@ __all__ = [
     "kmeans_summary",
     "mean_silhouette",
     "point_silhouettes",
+    "sparse_vectors",
 ]
 
 

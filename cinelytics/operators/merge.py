@@ -34,6 +34,17 @@ def _entry(movie: Column, rating: Column, time: Column, prio: int, event_id: Col
     )
 
 
+def latest_events(events: DataFrame) -> DataFrame:
+    """(userId, movieId, e): the latest valid event per user and movie, the greater event_id at equal times."""
+    # Copies of an event are identical rows, so the latest per (user, movie) is
+    # the same with or without them: no de-duplication shuffle is needed here.
+    return (
+        events.where(valid_rating("rating"))
+        .groupBy("userId", "movieId")
+        .agg(F.max_by(F.struct("rating", "ts", "event_id"), F.struct("ts", "event_id")).alias("e"))
+    )
+
+
 def upsert_user_ratings(users: DataFrame, events: DataFrame) -> DataFrame:
     """The user collection with valid new events merged into each document.
 
@@ -43,14 +54,7 @@ def upsert_user_ratings(users: DataFrame, events: DataFrame) -> DataFrame:
     become doubles; `movies` is sorted by ratedAt, then movieId; a user left
     with no ratings keeps a null array if it had one, else an empty one.
     """
-    # Copies of an event are identical rows, so the latest per (user, movie) is
-    # the same with or without them: no de-duplication shuffle is needed here.
-    latest = (
-        events.where(valid_rating("rating"))
-        .groupBy("userId", "movieId")
-        .agg(F.max_by(F.struct("rating", "ts", "event_id"), F.struct("ts", "event_id")).alias("e"))
-    )
-    per_user = latest.groupBy(F.col("userId").alias("_id")).agg(
+    per_user = latest_events(events).groupBy(F.col("userId").alias("_id")).agg(
         F.collect_list(
             _entry(F.col("movieId"), F.col("e.rating"), F.col("e.ts"), 1, F.col("e.event_id"))
         ).alias("new")

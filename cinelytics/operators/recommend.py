@@ -13,6 +13,7 @@ from __future__ import annotations
 import itertools
 import json
 import math
+import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelytics.functions.columns import dot, hash_bucket
-from cinelytics.operators.reshape import titles_for_few
+from cinelytics.operators.reshape import TRAIN_TEST_SPLIT_SQL, titles_for_few
 
 
 class AlsParams(NamedTuple):
@@ -372,7 +373,8 @@ def recommend_for_all(
     each user row is copied once per movie block and each candidate once per
     user block, and each (user block, movie block) cell is one task that
     scores its users against its candidates in numpy and keeps each user's top
-    k. Seen movies (`seen`: user_id, movie_id) are excluded inside the task.
+    k. `seen` (user_id, seen: movie ids without nulls, one row per user) lists the
+    movies that a user is not to be shown; they are left out inside the task.
     Scores are rounded to 6 places; ties go to the smaller movie id.
 
     Without explicit block counts, the two inputs are counted and cut into
@@ -389,8 +391,7 @@ def recommend_for_all(
     if user_blocks is None:
         user_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(users.count() / USERS_PER_CELL))
     if seen is not None:
-        seen_lists = seen.groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
-        users = users.join(seen_lists, "user_id", "left")
+        users = users.join(seen.select("user_id", "seen"), "user_id", "left")
     # Both sides must key cells with the same types, or hash partitioning would
     # send matching cells to different tasks.
     users = users.withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(user_blocks)).cast("int")).withColumn(
@@ -411,3 +412,135 @@ def recommend_for_all(
         .where(F.col("rank") <= k)
         .select("user_id", "rank", "movie_id", "score")
     )
+
+
+# Judging lists -----------------------------------------------------------------
+
+
+def list_quality(lists: DataFrame, liked: DataFrame, k: int = 7) -> DataFrame:
+    """One row (n_users, precision, recall, ndcg): how well lists of k movies find liked ones.
+
+    `lists` is (user_id, rank, movie_id); `liked` (user_id, movie_id) holds each
+    pair once and names the users to judge. The measures are means over them.
+    """
+    gains = [1 / math.log2(position + 1) for position in range(1, k + 1)]
+    best_gain = F.array(*map(F.lit, itertools.accumulate(gains)))
+    per_user = liked.join(lists, ["user_id", "movie_id"], "left").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_liked"),
+        F.count("rank").alias("hits"),
+        F.coalesce(F.sum(1 / F.log2(F.col("rank") + 1)), F.lit(0.0)).alias("gain"),
+    )
+    return per_user.agg(
+        F.count(F.lit(1)).alias("n_users"),
+        F.avg(F.col("hits") / k).alias("precision"),
+        F.avg(F.col("hits") / F.col("n_liked")).alias("recall"),
+        F.avg(F.col("gain") / best_gain[F.least("n_liked", F.lit(k)).cast("int") - 1]).alias("ndcg"),
+    )
+
+
+def evaluate_recommendations(
+    triples: DataFrame, k: int = 7, min_count: int = 100, min_liked: float = 4, seed: str = "42"
+) -> DataFrame:
+    """Top-k lists of a model and of plain popularity, judged on held-out ratings.
+
+    Both choose from the movies with more than `min_count` training ratings
+    that the user has no training rating for. Judged are users with a training
+    rating and a held-out rating of at least `min_liked`.
+    """
+    train, test = split_rows(triples, seed)
+    seen = train.groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
+    liked = test.where(F.col("rating") >= min_liked).select("user_id", "movie_id").distinct()
+    liked = liked.join(seen, "user_id", "left_semi")
+    judged = liked.select("user_id").distinct()
+    popular = train.groupBy("movie_id").count().where(F.col("count") > min_count)
+    model = als_fit(train)
+    by_model = recommend_for_all(
+        user_factors(model).join(judged, "user_id", "left_semi"),
+        popular_candidates(popular, movie_factors(model)), k, seen=seen,
+    )
+    # With one factor, a movie's score is its number of ratings for every user.
+    by_count = recommend_for_all(
+        judged.withColumn("features", F.array(F.lit(1.0))),
+        popular.select("movie_id", F.array(F.col("count").cast("double")).alias("features")), k, seen=seen,
+    )
+    rows = [
+        list_quality(lists, liked, k).select(F.lit(method).alias("method"), "*")
+        for method, lists in (("model", by_model), ("popularity", by_count))
+    ]
+    return rows[0].unionByName(rows[1])
+
+
+POPULARITY_LISTS_SQL = f"""
+WITH r AS ({TRAIN_TEST_SPLIT_SQL}),
+train AS (SELECT user_id, movie_id FROM r WHERE split = 'train'),
+liked AS (
+  SELECT DISTINCT user_id, movie_id FROM r
+  WHERE split = 'test' AND rating >= 4 AND user_id IN (SELECT user_id FROM train)),
+popular AS (SELECT movie_id, count(*) AS n FROM train GROUP BY movie_id HAVING count(*) > 100),
+lists AS (
+  SELECT user_id, movie_id, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, movie_id) AS rank
+  FROM (SELECT DISTINCT user_id FROM liked), popular
+  WHERE (user_id, movie_id) NOT IN (SELECT (user_id, movie_id) FROM train)
+  QUALIFY rank <= 7),
+u AS (
+  SELECT user_id, count(*) AS n_liked, count(rank) AS hits, coalesce(sum(1 / log2(rank + 1)), 0) AS gain
+  FROM liked LEFT JOIN lists USING (user_id, movie_id) GROUP BY user_id)
+SELECT 'popularity' AS method, count(*) AS n_users, avg(hits / 7) AS precision, avg(hits / n_liked) AS recall,
+       avg(gain / list_sum(list_transform(range(1, least(7, n_liked) + 1), lambda i: 1 / log2(i + 1)))) AS ndcg
+FROM u
+"""
+
+
+# Replacing a model in use ----------------------------------------------------------
+
+
+def publish_model(model: ALSModel, store: str) -> None:
+    """Make `model` the current one of the folder `store`; earlier ones stay beside it."""
+    path = f"{store}/models/{uuid.uuid4().hex}"
+    model.write().save(path)
+    # Listed only once complete, so readers never meet half a model.
+    published = model.userFactors.sparkSession.range(1).select(
+        F.current_timestamp().alias("published_at"), F.lit(path).alias("path")
+    )
+    published.write.mode("append").parquet(f"{store}/published")
+
+
+def current_model(spark: SparkSession, store: str) -> ALSModel | None:
+    """The model published last in the folder `store`, if any."""
+    if not _fs_exists(spark, f"{store}/published"):
+        return None
+    return ALSModel.load(spark.read.parquet(f"{store}/published").orderBy(F.desc("published_at")).first().path)
+
+
+def refresh_model(old: DataFrame, new: DataFrame, test: DataFrame, store: str) -> DataFrame:
+    """Fit a model to the `new` ratings; publish it if it predicts `test` better than the current one.
+
+    All three hold (user_id, movie_id, rating). Without a current model, one is
+    fitted to the `old` ratings and published first. Test ratings count if
+    their user and movie occur in `old`. One row: n_old, n_new, n_test,
+    stored_rmse, new_rmse, baseline_rmse (always predicting the mean of `old`), replaced.
+    """
+    stored = current_model(old.sparkSession, store)
+    if stored is None:
+        stored = als_fit(old)
+        publish_model(stored, store)
+    fresh = als_fit(new)
+    known = test.join(old.select("user_id").distinct(), "user_id", "left_semi")
+    known = known.join(old.select("movie_id").distinct(), "movie_id", "left_semi")
+    scored = fresh.setPredictionCol("fresh").transform(stored.setPredictionCol("stored").transform(known))
+    scored = scored.withColumn("mean", old.agg(F.avg("rating")).scalar())
+
+    def error(prediction: str) -> F.Column:
+        return F.sqrt(F.avg((F.col("rating").cast("double") - F.col(prediction)) ** 2))
+
+    errors = scored.agg(
+        F.count(F.lit(1)).alias("n_test"), error("stored").alias("stored_rmse"),
+        error("fresh").alias("new_rmse"), error("mean").alias("baseline_rmse"),
+    ).first()
+    replaced = errors.n_test > 0 and errors.new_rmse < errors.stored_rmse
+    if replaced:
+        publish_model(fresh, store)
+    return old.sparkSession.createDataFrame(
+        [(old.count(), new.count(), *errors, replaced)],
+        "n_old bigint, n_new bigint, n_test bigint, stored_rmse double, new_rmse double, baseline_rmse double, replaced boolean",
+    )

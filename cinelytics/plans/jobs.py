@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.functions.columns import dot
-from cinelytics.operators import approx, catalog, cluster, merge, profile, ratings, recommend, reshape, text_features
+from cinelytics.operators import approx, catalog, cluster, merge, profile, ratings, recommend, reshape, similar
+from cinelytics.operators import text_features
 from cinelytics.sources import ingest
 from cinelytics.session import fresh_path, stable_path
 from cinelytics.sources.collections import (
@@ -320,6 +321,21 @@ def catalog_word2vec(spark: SparkSession, base_dir: str) -> DataFrame:
     return text_features.word_vectors(_catalog_entries(spark, base_dir))
 
 
+def similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per catalog movie the ten others with the most similar text."""
+    return similar.similar_movies(_catalog_entries(spark, base_dir))
+
+
+def cluster_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Two clusters of catalog entries by their own features; the centres are saved as table `centers`."""
+    out = out_dir or fresh_path(spark, "cluster_catalog")
+    write_collection(catalog_features(spark, base_dir), f"{out}/features")
+    vectors = cluster.sparse_vectors(spark.read.parquet(f"{out}/features"))
+    labelled, model = cluster.cluster_entries(vectors, text_features.ENTRY)
+    _write_reports(out, {"centers": cluster.cluster_centers(spark, cluster.center_lists(model))})
+    return labelled
+
+
 # Approximate analytics -------------------------------------------------------
 
 
@@ -450,17 +466,37 @@ def recommend_all_users(
     model = recommend.als_fit(reshape.rating_triples(users))
     popular = ratings.popular_movies(users, min_count)
     candidates = recommend.popular_candidates(popular, recommend.movie_factors(model))
-    seen = (
-        users.select(F.col("_id").alias("user_id"), F.explode("movies.movieId").alias("movie_id"))
-        .where(F.col("movie_id").isNotNull())
-        .join(popular.select("movie_id"), "movie_id", "left_semi")
-    )
+    seen = users.select(F.col("_id").alias("user_id"), F.array_compact("movies.movieId").alias("seen"))
     recs = recommend.recommend_for_all(recommend.user_factors(model), candidates, k, seen=seen)
     path = out_path or fresh_path(spark, "recommend_all_users")
     write_collection(recs, path)
     return spark.read.parquet(path)
 
 
+def evaluate_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well top-seven lists by model and by popularity find movies that users liked in held-out ratings."""
+    return recommend.evaluate_recommendations(_triples(spark, base_dir))
+
+
+def refresh_model(
+    spark: SparkSession, base_dir: str, cutoff: str = "2026-06-01 00:00:00+00:00", store: str | None = None
+) -> DataFrame:
+    """Retrain on stored ratings and those logged before `cutoff`; replace the model in `store` if that is better.
+
+    Both models are tested on the latest logged rating per user and movie since `cutoff`.
+    """
+    users = _t(spark, base_dir, "users")
+    events = _t(spark, base_dir, "rating_events")
+    moment = F.lit(cutoff).cast("timestamp")
+    merged = merge.upsert_user_ratings(users, events.where(F.col("ts") < moment))
+    test = merge.latest_events(events.where(F.col("ts") >= moment)).select(
+        F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id"), "e.rating"
+    )
+    return recommend.refresh_model(
+        reshape.rating_triples(users), reshape.rating_triples(merged), test, store or fresh_path(spark, "model_store")
+    )
+
+
 def cluster_users_by_factors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two-cluster k-means over ALS user factors, with each user's silhouette."""
     model = recommend.als_fit(_triples(spark, base_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from cinelytics.operators import cluster, ratings, recommend, reshape
 from cinelytics.plans import jobs
 from cinelytics.sources.collections import read_table
+from tests.oracle import assert_same, duck
 
 
 @pytest.fixture(scope="module")
@@ -141,3 +142,41 @@ def test_grid_search_job_covers_the_grid_and_marks_the_minimum(spark, base):
     low = min(r.rmse for r in finite)
     first = min((r for r in finite if r.rmse == low), key=lambda r: (r["rank"], r.max_iter, r.reg_param))
     assert best[0] == first
+
+
+def test_popularity_lists_are_judged_as_in_sql_and_the_model_covers_the_same_users(spark, base):
+    result = jobs.evaluate_recommendations(spark, base).cache()
+    assert_same(result.where("method = 'popularity'"), duck(base), recommend.POPULARITY_LISTS_SQL)
+    by_method = {r.method: r for r in result.collect()}
+    assert by_method["model"].n_users == by_method["popularity"].n_users > 0
+    assert 0 < by_method["model"].precision < 1 and 0 < by_method["model"].ndcg < 1
+
+
+def test_refreshed_model_takes_the_stored_ones_place_only_when_better(spark, base, tmp_path):
+    store = str(tmp_path / "store")
+    row = jobs.refresh_model(spark, base, store=store).first()
+    assert row.new_rmse < row.baseline_rmse and row.n_test > 0
+    assert row.replaced == (row.new_rmse < row.stored_rmse)
+    assert spark.read.parquet(f"{store}/published").count() == 1 + row.replaced
+    # The same ratings again give the same model, which is no better than the one in use.
+    again = jobs.refresh_model(spark, base, store=store).first()
+    if row.replaced:
+        assert again.stored_rmse == pytest.approx(row.new_rmse, rel=1e-6)
+
+
+def test_catalog_clusters_keep_entries_with_their_nearer_mean(spark, base, tmp_path):
+    out = str(tmp_path / "clusters")
+    rows = {(r._id, r.tmdbId): r for r in jobs.cluster_catalog(spark, base, out_dir=out).collect()}
+    features = spark.read.parquet(f"{out}/features").collect()
+    assert spark.read.parquet(f"{out}/centers").count() == 2
+    x = np.zeros((len(features), features[0].size))
+    for i, f in enumerate(features):
+        x[i, f.indices] = f["values"]
+    mine = [rows[f._id, f.tmdbId] for f in features]
+    cluster_of = np.array([r.cluster for r in mine])
+    train = np.array([not r.held_out for r in mine])
+    means = np.array([x[train & (cluster_of == c)].mean(axis=0) for c in (0, 1)])
+    d = ((x[:, None] - means[None]) ** 2).sum(axis=2)
+    own = d[np.arange(len(x)), cluster_of]
+    assert (own <= d.min(axis=1) * 1.001).all()
+    assert len({r.silhouette for r in mine}) == 1 and -1 <= mine[0].silhouette <= 1

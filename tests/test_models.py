@@ -83,7 +83,8 @@ def test_block_top_k_matches_brute_force_with_ties_and_seen_movies(spark):
     seen = [(u, m) for u in users for m in movies if rng.random() < 0.2]
     uf = spark.createDataFrame([(u, v.tolist()) for u, v in users.items()], "user_id bigint, features array<double>")
     mf = spark.createDataFrame([(m, v.tolist()) for m, v in movies.items()], "movie_id bigint, features array<double>")
-    sdf = spark.createDataFrame(seen, "user_id bigint, movie_id bigint")
+    lists = [(u, [m for v, m in seen if v == u]) for u in users]
+    sdf = spark.createDataFrame(lists, "user_id bigint, seen array<bigint>")
     got = {}
     for r in recommend.recommend_for_all(uf, mf, 5, seen=sdf, user_blocks=3, movie_blocks=4).collect():
         got.setdefault(r.user_id, []).append((r.rank, r.movie_id, r.score))
