@@ -24,6 +24,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             held += n
         if begin < batch.num_rows:
             yield batch.slice(begin)
+        # Arrow keeps freed memory for later, and a Python worker lives through many tasks.
+        pa.default_memory_pool().release_unused()
 
 
 def utf8(column: pa.Array) -> list[bytes]:
