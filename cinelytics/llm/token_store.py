@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelytics.llm.text import slices
@@ -152,12 +152,20 @@ def piece_encoder(tokenizer_file: str) -> PieceEncoder:
     return PieceEncoder(tokenizer_file)
 
 
-def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2) -> None:
+def stored_order() -> tuple[Column, ...]:
+    """The order in which a table read from Parquet files was written, for `write_store`."""
+    return F.col("_metadata.file_name"), F.col("_metadata.row_index")
+
+
+def write_store(
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2, order: tuple[Column, ...] | None = None
+) -> None:
     """Encode every text of `docs` (doc_id, text) and write a token store to the new folder `path`.
 
-    Documents follow each other by ascending doc_id (null first; equal ids by
-    text), each ended by `end_id`. A null text is empty. Other columns are
-    ignored. Work is cut by doc_id ranges, so no task sees the whole corpus.
+    Documents follow each other by ascending `order` (default: doc_id; null
+    first; equal ones by text), each ended by `end_id`. A null text is empty.
+    Other columns are ignored. Work is cut by ranges of `order`, so no task sees
+    the whole corpus.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,10 +192,13 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2
         if chunks:
             yield flush()
 
+    order = order or (F.col("doc_id"),)
+    keys = [f"order_{i}" for i in range(len(order))]
     (
-        docs.select("doc_id", "text")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        docs.select("doc_id", "text", *(column.alias(key) for key, column in zip(keys, order)))
+        .repartitionByRange(*keys)
+        .sortWithinPartitions(*keys, "text")
+        .select("doc_id", "text")
         .mapInArrow(encode, SEGMENTS)
         .write.parquet(path)
     )

@@ -35,9 +35,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Write the documents as a packed token store and list them as read back."""
+    """Write the documents, in the order they are stored in, as a packed token store and list them as read back."""
     path = fresh_path(spark, "token_store")
-    token_store.write_store(docs, path, default_tokenizer())
+    token_store.write_store(docs, path, default_tokenizer(), order=token_store.stored_order())
     return token_store.read_documents(spark, path)
 
 

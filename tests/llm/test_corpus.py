@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cinelytics.llm import (
     decontaminate,
     language_model,
@@ -83,6 +84,16 @@ def test_token_store_holds_what_the_tokenizer_says(spark, docs, texts, tmp_path)
     assert token_store.read_documents(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_token_store_keeps_the_training_order(spark, docs, tmp_path):
+    mixture.mix(docs).write.parquet(str(tmp_path / "mix"))
+    mixed = spark.read.parquet(str(tmp_path / "mix"))
+    placed = mixture.place(docs).select("doc.doc_id", F.explode("positions").alias("at"))
+    want = [r.doc_id for r in placed.orderBy("at", "doc_id").collect()]
+    assert want != sorted(want)
+    listed = corpus_pipeline.store_tokens(spark, mixed, "")
+    assert [r.doc_id for r in listed.orderBy("start").collect()] == want
+
+
 def test_repeats_match_a_scan_for_earlier_strings(spark, docs, texts):
     seen: set[bytes] = set()
     found = {r.doc_id: r for r in repeats.remove_repeats(docs.union(docs.limit(3))).collect()}
