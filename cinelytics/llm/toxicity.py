@@ -3,8 +3,8 @@
 A disguised word ("1d10t", "i d i o t", "idiooot") is a noisy copy of a plain
 one: letters were replaced by look-alikes, spaced out or repeated. The likeliest
 plain word under a character model of the corpus is restored by a Viterbi search
-over the lattice of possible letters. A logistic model on word beginnings then
-scores the restored text.
+over the lattice of possible letters. A logistic model on word beginnings and
+short words, with and without repeated letters, then scores the restored text.
 """
 
 from __future__ import annotations
@@ -33,9 +33,15 @@ SEPARATORS = " .*_-"
 REPLACED, SPACED, REPEATED, KEPT = (math.log(p) for p in (0.3, 0.3, 0.5, 0.02))
 SYMBOLS = 28  # 0: no letter, 1 to 26: a to z, 27: other letters
 
-LEET = re.compile(r"[^\W\d_][0-9@$!|+]+[^\W\d_]|^[0-9@$!|+]{1,2}[^\W\d_]{2}")
-SPELLED = re.compile(r"(?<![^\W_])[^\W_](?:[ .*_-][^\W_]){3,}(?![^\W_])")
-TRIPLE = re.compile(r"([^\W\d_])\1\1")
+LETTER = re.compile(r"[^\W\d_]")
+HIDDEN = re.compile("[" + re.escape("".join(LOOKALIKES)) + "]")
+# Three or more single characters, with anything but letters and digits between them.
+SPELLED = re.compile(r"(?<![^\W_])[\w@$!|+](?:[\W_]{1,8}?[\w@$!|+](?![^\W_])){2,}")
+BETWEEN = re.compile(r"(?:[^\w@$!|+]|_)+")
+# Ends that are punctuation: a symbol three times, or twice if it is no usual look-alike.
+EMPHASIS = re.compile(r"(?:([^\w\s])\1{2,}|([^\w\s@$|+])\2)$")
+DOUBLED = re.compile(r"([^\W\d_])\1+")
+TRIPLE = re.compile(r"([^\W\d_])\1\1+")
 WORD = re.compile(r"[^\W\d_]+")
 
 BEGINNINGS = (4, 5, 6)
@@ -79,6 +85,8 @@ def restore(written: str, model: np.ndarray) -> str:
     def symbol(c: str) -> int:
         return ord(c) - 96 if "a" <= c <= "z" else 27 * c.isalpha()
 
+    # In "i|d|i|o|t" look-alikes stand between the letters; in "! d ! o t" they are letters.
+    separators = SEPARATORS + "@$!|+" if " " not in written and SPELLED.fullmatch(written) else SEPARATORS
     paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
     for i, c in enumerate([*written, " "]):
         options = [(letter, REPLACED) for letter in LOOKALIKES.get(c, "")]
@@ -86,9 +94,9 @@ def restore(written: str, model: np.ndarray) -> str:
             options.append((c, 0.0))
         else:
             options.append((c, KEPT))
-        if c in SEPARATORS and i < len(written):
+        if i < len(written) and (c in separators or written[i:] == "!"):
             options.append(("", SPACED))
-        elif i and c == written[i - 1]:
+        elif i and c == written[i - 1] and not c.isalpha() and len(written) > 3:  # a short word needs all its letters
             options.append(("", REPEATED))
         longer: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (score, text) in paths.items():
@@ -121,18 +129,33 @@ class Restorer:
     def __call__(self, text: str) -> set[str]:
         """The distinct words of the restored text, in lower case."""
         text = text.lower()
-        extra = [self.plain(m[0]) for m in SPELLED.finditer(text)]
+        extra = [self.plain(BETWEEN.sub(" ", m[0])) for m in SPELLED.finditer(text) if LETTER.search(m[0])]
         tokens = set(text.split())
-        odd = {t for t in tokens if not t.isalpha() and LEET.search(t.strip(",.;:?\"'()[]"))}
-        if TRIPLE.search(text):
-            odd |= {t for t in tokens if TRIPLE.search(t)}
-        extra += [self.plain(re.sub(r"([^\w\s])\1+$", "", t).strip(",.;:?\"'()[]#%&*")) for t in odd]
+        odd = {t for t in tokens if not t.isalpha() and HIDDEN.search(t)}
+        for token in odd:
+            token = EMPHASIS.sub("", token).strip(",.;:?\"'()[]#%&*")
+            extra.append(self.plain(token) if HIDDEN.search(token) and LETTER.search(token) else token)
         return set(WORD.findall(" ".join([*tokens.difference(odd), *extra])))
 
 
+def _parts(word: str) -> set[str]:
+    """What a word is known by: its first four to six letters, or all of a shorter one."""
+    return {word[:n] for n in BEGINNINGS if len(word) >= n} if len(word) > 3 else {word}
+
+
 def beginnings(words: set[str]) -> Counter:
-    """How many different words begin with each string of four to six letters."""
-    return Counter([w[:n] for n in BEGINNINGS for w in words if len(w) >= n])
+    """How many different words begin with each string of four to six letters, or are a shorter one.
+
+    A word with repeated letters also counts as the ones with each of them once
+    and, if they come more than twice, twice.
+    """
+    found = [w[:n] for n in BEGINNINGS for w in words if len(w) >= n]
+    found += [w for w in words if len(w) < 4]
+    written = " ".join(words)
+    for word, once in zip(written.split(), DOUBLED.sub(r"\1", written).split()):
+        if word != once:
+            found += (_parts(once) | _parts(TRIPLE.sub(r"\1\1", word))) - _parts(word)
+    return Counter(found)
 
 
 def strength(n):

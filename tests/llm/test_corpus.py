@@ -264,6 +264,22 @@ def test_toxicity_is_learned_and_seen_through_disguises(spark):
     assert all(0 <= r.score <= 1 for r in toxicity.score(docs, nothing).collect())
 
 
+def test_every_disguise_is_decoded(spark):
+    # Made-up insults: "grobnat" and the short "zug" mark toxic documents.
+    rows = [(i, prose(i, 60) + (f" {('grobnat', 'zug')[i // 4 % 2]} {prose(i + 9, 5)}" if i % 4 == 0 else "")) for i in range(800)]
+    rows += [(i, f"{prose(i, 20)} grobnat {prose(i, 20)} zug") for i in range(800, 840)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0 or i >= 800)) for i, _ in rows], "doc_id bigint, toxic int")
+    scorer = toxicity.train(docs, labels).scorer()
+    disguised = [
+        "grobna7", "9robnat", "ggrobnaat", "g  r  o  b  n  a  t", "g r 0 b n @ t", "g/r/o/b/n/a/t", "g|r|o|b|n|a|t",
+        "g, r, o, b, n, a, t", "zug", "zu9", "zuug", "z u g",
+    ]
+    scores = {w: scorer(f"{prose(1, 20)} {w} {prose(2, 20)}") for w in disguised}
+    assert min(scores.values()) >= 0.3, scores
+    assert scorer(f"{prose(1, 20)} kaddan so! {prose(2, 20)}") < 0.3
+
+
 def test_urls_are_judged_by_the_list_of_their_day(spark):
     entries = spark.sql("""SELECT * FROM VALUES ('Bad.example', true, timestamp'2024-01-10'), ('bad.example', false, timestamp'2024-02-10'),
         ('ok.example/ads', true, timestamp'2024-01-01'), (null, true, timestamp'2024-01-01'), ('x', true, null) AS t(pattern, listed, at)""")
