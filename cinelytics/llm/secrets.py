@@ -1,7 +1,8 @@
 """Finding secrets in documents, with a random forest that drops false positives.
 
-Long tokens with digits are candidates. Most are hashes, ids or paths, so a
-forest trained on labelled findings judges each by its shape and surroundings.
+Candidates are long tokens with digits, values assigned to a name, and quoted
+values after a word like "password". Most are hashes, ids, paths or plain words,
+so a forest trained on labelled findings judges each by its shape and surroundings.
 """
 
 from __future__ import annotations
@@ -20,6 +21,12 @@ from pyspark.sql import functions as F
 from cinelytics.llm.text import slices
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}")
+QUOTED = r""""(?:[^"\\\n]|\\.)+"|'(?:[^'\\\n]|\\.)+'|`[^`\n]+`"""
+# A value without quotes ends at white space or where the next assignment begins.
+ASSIGNED = re.compile(
+    rf"""(?<=[\w"'\])}}])[ \t]*(?::=|=>|==?|:(?!//))[ \t]*(?:(?i:bearer|basic|token)[ \t]+)?({QUOTED}|(?:(?![;,&?]["']?[\w.-]+["']?[ \t]*[=:])\S)+)"""
+)
+IN_QUOTES = re.compile(rf"(?<!\w)(?:{QUOTED})")
 AROUND = 48  # characters of surroundings that are looked at on each side
 SECRET_WORDS = re.compile(r"(?i)secret|token|passw|passwd|pwd|api.?key|access.?key|private|credential|auth|bearer")
 HARMLESS_WORDS = re.compile(r"(?i)commit|sha\d*|md5|checksum|digest|uuid|guid|etag|revision|build|version|image|id$")
@@ -51,7 +58,7 @@ def features(value: str, before: str, after: str, dictionary: frozenset[str], pa
     return [
         float(n), kinds.count(2) / n, kinds.count(1) / n, kinds.count(3) / n,
         sum(a != b for a, b in zip(kinds, kinds[1:])) / n,
-        -sum(pairs.get(low[i : i + 2], -12.0) for i in range(n - 1)) / (n - 1),
+        -sum(pairs.get(low[i : i + 2], -12.0) for i in range(n - 1)) / max(1, n - 1),
         -sum(p * math.log2(p) for p in share), float(all(c in "0123456789abcdef-" for c in low)),
         covered / n, value.count("/") / n, float(bool(PATH.search(before)) or after[:1] == "/"),
         float(bool(re.search(r"[=:]\s*[\"']?$", before))), float(before.endswith(("'", '"'))),
@@ -100,22 +107,39 @@ def _described(rows: DataFrame, known, extra: str) -> DataFrame:
 
 def train(findings: DataFrame, known) -> RandomForestClassificationModel:
     """Fit the forest to labelled findings (value, before, after, is_secret); incomplete ones are ignored."""
-    usable = findings.where("length(value) > 1 AND is_secret IS NOT NULL").withColumn(
+    usable = findings.where("length(value) > 0 AND is_secret IS NOT NULL").withColumn(
         "label", F.col("is_secret").cast("double")
     )
     forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=11, featureSubsetStrategy="sqrt")
     return forest.fit(_described(usable, known, "label"))
 
 
+def spans(text: str) -> list[tuple[int, int]]:
+    """(start, end) of every candidate in `text`, without its quotes or the punctuation after it."""
+    found = {m.span() for m in CANDIDATE.finditer(text)}
+    for m in ASSIGNED.finditer(text):
+        start, end = m.span(1)
+        if end - start > 2 and text[start] in "\"'`" and text[start] == text[end - 1]:
+            found.add((start + 1, end - 1))
+        else:
+            value = m[1].rstrip(",;.)]}>\"'`")
+            if value:
+                found.add((start, start + len(value)))
+    for m in IN_QUOTES.finditer(text):
+        if SECRET_WORDS.search(text, max(0, m.start() - AROUND), m.start()):
+            found.add((m.start() + 1, m.end() - 1))
+    return sorted(found)
+
+
 def candidates(docs: DataFrame) -> DataFrame:
     """(doc_id, start, value, before, after) of every candidate in the whole texts; start counts characters."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = [
-                (i, m.start(), m[0], text[max(0, m.start() - AROUND) : m.start()], text[m.end() : m.end() + AROUND])
+                (i, start, text[start:end], text[max(0, start - AROUND) : start], text[end : end + AROUND])
                 for i, text in enumerate(batch.column("text").to_pylist()) if text
-                for m in CANDIDATE.finditer(text)
+                for start, end in spans(text)
             ]
             if rows:
                 at, start, value, before, after = zip(*rows)

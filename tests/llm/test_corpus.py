@@ -302,3 +302,21 @@ def test_secrets_are_told_from_digests(spark, docs):
     found = secrets.scan(docs.select("doc_id", "text").union(spark.createDataFrame(asked, "doc_id bigint, text string")), findings)
     judged = {r.doc_id: r.is_secret for r in found.where("doc_id >= 1000").collect()}
     assert judged == {i: i % 2 == 1 for i in range(1000, 1040)}
+
+
+def test_secrets_of_any_length_and_characters_are_judged(spark, docs):
+    # Made-up values; none opens anything.
+    rng = random.Random(4)
+    password = lambda: "".join(rng.choice("abcdeXYZQ23456789&$#!") for _ in range(rng.randint(8, 20)))
+    rows = [(password(), f"{prose(i, 4)} password = \"", '" ', True) for i in range(200)]
+    rows += [(rng.choice(WORDS), f"{prose(i, 4)} " + ("note: ", "password: ")[i % 2], " ", False) for i in range(200)]
+    findings = spark.createDataFrame(rows, "value string, before string, after string, is_secret boolean")
+    lines = {
+        'password = "Tr0ub4dor&3"': "Tr0ub4dor&3", 'token="s3cr3tPass12"': "s3cr3tPass12", "password=Zk4$fP9!qLw2#vT8@x": "Zk4$fP9!qLw2#vT8@x",
+        "the password is 'X7&bQ2$c'.": "X7&bQ2$c", "Authorization: Bearer X7&bQ2$c": "X7&bQ2$c",
+        "api_key: abcdefghijklmnopqrstuvwxyzabcdef": "abcdefghijklmnopqrstuvwxyzabcdef", "pin: 7": "7",
+    }
+    assert all(value in [line[a:b] for a, b in secrets.spans(line)] for line, value in lines.items())
+    asked = [(1000 + i, f"{prose(i, 30)} {line} {prose(i, 9)}") for i, line in enumerate([*list(lines)[:4], "note: kadan", "password: lovor"])]
+    found = secrets.scan(docs.select("doc_id", "text").union(spark.createDataFrame(asked, "doc_id bigint, text string")), findings)
+    assert {r.doc_id for r in found.where("doc_id >= 1000 AND is_secret").collect()} == {1000, 1001, 1002, 1003}
