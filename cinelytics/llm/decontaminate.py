@@ -7,7 +7,9 @@ seed are compared word by word around it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,31 +19,54 @@ from pyspark.sql import functions as F
 from cinelytics.llm.rolling import mixed, word_hashes
 from cinelytics.llm.text import slices, utf8
 
-# Word positions that count. Between them these masks hit every stretch of
-# OVERLAP words with up to two substitutions, wherever those are.
-MASKS = ((0, 1, 2, 3, 4, 6), (0, 2, 3, 7, 8, 9))
 OVERLAP = 13
 SIMILARITY = 0.8
-SHORTEST = 1 + max(m[-1] for m in MASKS)
 FILTER_BITS = 1 << 25
 
+# Word positions that count. Between them these masks hit every stretch of
+# OVERLAP words with up to two substitutions, wherever those are.
+MASKS = ((0, 1, 2, 3, 4, 6), (0, 2, 3, 7, 8, 9))
+
+
+def short_masks(length: int) -> list[tuple[int, ...]]:
+    """Masks for items of `length` words, fewer than OVERLAP, laid at their first word.
+
+    The words are cut into two parts more than may be substituted; some two parts
+    are then untouched, and each mask is a pair of parts. Where nothing may be
+    substituted the one mask is the whole item.
+    """
+    changed = length - math.ceil(SIMILARITY * length)
+    if not changed:
+        return [tuple(range(length))]
+    parts = np.array_split(np.arange(length), changed + 2)
+    return [tuple(np.concatenate(pair).tolist()) for pair in itertools.combinations(parts, 2)]
+
 
-def _seeds(column: pa.Array, keep=None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _seeds(column: pa.Array, short: Sequence[int], items: bool, keep=None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text index, seed, surrounding word hashes) of every mask position of a batch of texts.
 
-    `keep` chooses seeds before their surroundings are gathered. Surroundings are
+    `short` has the lengths of short items whose masks are used too. `items`: the
+    texts are test items, so each has the masks of its own length only. `keep`
+    chooses seeds before their surroundings are gathered. Surroundings are
     OVERLAP - 1 words on each side; places beyond the text are 0.
     """
     hashes, text = word_hashes(utf8(column))
+    sizes = np.bincount(text, minlength=1)
+    first = np.diff(text, prepend=-1) != 0
     found = []
-    for m, mask in enumerate(MASKS):
-        n = len(hashes) - mask[-1]
+    masks = [(0, mask) for mask in MASKS] + [(length, mask) for length in short for mask in short_masks(length)]
+    for m, (length, mask) in enumerate(masks):
+        reach = length - 1 if length else mask[-1]
+        n = len(hashes) - reach
         if n <= 0:
             continue
-        seed = np.full(n, m + 1, np.uint64)
+        seed = np.full(n, m + 1 if not length else length << 32 | mask[0] << 16 | mask[-1], np.uint64)
         for i in mask:
             seed = mixed(seed + hashes[i : i + n])
-        inside = text[:n] == text[mask[-1] :]
+        inside = text[:n] == text[reach:]
+        if items:
+            own = sizes[text[:n]]
+            inside &= (own == length) & first[:n] if length else own >= OVERLAP
         at = np.flatnonzero(inside if keep is None else inside & keep(seed))
         found.append((at, seed[at]))
     at = np.concatenate([a for a, _ in found]) if found else np.empty(0, np.int64)
@@ -53,14 +78,14 @@ def _seeds(column: pa.Array, keep=None) -> tuple[np.ndarray, np.ndarray, np.ndar
     return text[at], seed, words.astype("<u4")
 
 
-def _seed_rows(table: DataFrame, key: str, keep_bits=None) -> DataFrame:
-    """(key, seed, words) of `table` (key, text); with `keep_bits`, only seeds that the filter knows."""
+def _seed_rows(table: DataFrame, key: str, short: Sequence[int], keep_bits=None) -> DataFrame:
+    """(key, seed, words) of test items; with `keep_bits`, of documents, only seeds that the filter knows."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = None if keep_bits is None else np.frombuffer(keep_bits.value, np.uint8)
         keep = None if known is None else lambda s: _known(known, s) & _known(known, s >> np.uint64(32))
         for batch in slices(batches):
-            text, seed, words = _seeds(batch.column("text"), keep)
+            text, seed, words = _seeds(batch.column("text"), short, keep is None, keep)
             yield pa.record_batch(
                 [batch.column(key).take(pa.array(text)), pa.array(seed.view(np.int64)), pa.array([w.tobytes() for w in words], pa.binary())],
                 [key, "seed", "words"],
@@ -90,18 +115,20 @@ def _filter(seeds: DataFrame) -> bytes:
     return table.tobytes()
 
 
-def leaks(docs: DataFrame, tests: DataFrame) -> DataFrame:
+def leaks(docs: DataFrame, tests: DataFrame, least_words: int = 1) -> DataFrame:
     """Pairs of a document and a test item it holds a passage of: (doc_id, item_id, matched).
 
     A passage is OVERLAP aligned words (the whole item, if that is shorter) of
     which SIMILARITY or more are equal; `matched` is the most equal words found
-    in one. Items of fewer than SHORTEST words prove nothing and never match, nor
-    do null texts. Repeated rows give one pair. Only a filter of fixed size is
+    in one. Items of fewer than `least_words` words, null and empty ones never match. Repeated rows give one pair. Only a filter of fixed size is
     broadcast; document seeds that pass it meet the items' seeds in a join.
     """
-    item_seeds = _seed_rows(tests, "item_id").checkpoint()
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    tests = tests.where(words >= least_words)
+    short = sorted(r["n"] for r in tests.select(words.alias("n")).where(F.col("n") < OVERLAP).distinct().collect())
+    item_seeds = _seed_rows(tests, "item_id", short).checkpoint()
     keep = docs.sparkSession.sparkContext.broadcast(_filter(item_seeds))
-    doc_seeds = _seed_rows(docs, "doc_id", keep)
+    doc_seeds = _seed_rows(docs, "doc_id", short, keep)
     met = doc_seeds.join(item_seeds.withColumnRenamed("words", "item_words"), "seed")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +145,7 @@ def leaks(docs: DataFrame, tests: DataFrame) -> DataFrame:
             # A window that leaves the item counts only if the item has no longer one.
             equal = np.where(held == held.max(axis=1, keepdims=True), equal, 0)
             matched = equal.max(axis=1)
-            leaked = np.flatnonzero((matched >= SIMILARITY * held.max(axis=1)) & (held.max(axis=1) >= SHORTEST))
+            leaked = np.flatnonzero(matched >= SIMILARITY * held.max(axis=1))
             yield pa.record_batch(
                 [batch.column("doc_id").take(pa.array(leaked)), batch.column("item_id").take(pa.array(leaked)), pa.array(matched[leaked], pa.int32())],
                 ["doc_id", "item_id", "matched"],

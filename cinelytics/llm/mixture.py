@@ -18,12 +18,18 @@ MAX_PASSES = 3
 RANGES = 1 << 16
 
 
-def cycled_weights(rank: Column, weights: tuple[float, ...] = (1.0, 2.0, 3.0)) -> Column:
-    """A constant schedule per source: the given weights in turn, by the source's rank from 0."""
-    return F.array(F.element_at(F.array(*map(F.lit, weights)), (rank % len(weights) + 1).cast("int")))
+# A weight for each third of training. The sources weigh 1, 2 and 3 on average:
+# the first kind comes late, the second early, the third more and more.
+CURRICULUM = ((0.0, 1.0, 2.0), (3.0, 2.0, 1.0), (2.0, 3.0, 4.0))
 
 
-def source_targets(sources: DataFrame, schedule=cycled_weights, max_passes: int = MAX_PASSES) -> DataFrame:
+def cycled_schedules(rank: Column, schedules: tuple[tuple[float, ...], ...] = CURRICULUM) -> Column:
+    """A schedule per source: the given ones in turn, by the source's rank from 0."""
+    listed = F.array(*(F.array(*map(F.lit, weights)) for weights in schedules))
+    return F.element_at(listed, (rank % len(schedules) + 1).cast("int"))
+
+
+def source_targets(sources: DataFrame, schedule=cycled_schedules, max_passes: int = MAX_PASSES) -> DataFrame:
     """Words to take from each source of (source_key, source, source_size).
 
     `schedule` maps the source's rank (code point order, null last) to an array
@@ -55,17 +61,20 @@ def source_targets(sources: DataFrame, schedule=cycled_weights, max_passes: int
     ).drop("level", "cap", "weight")
 
 
-def place(docs: DataFrame, schedule=cycled_weights, max_passes: int = MAX_PASSES, seed: int = 17) -> DataFrame:
+def place(
+    docs: DataFrame, schedule=cycled_schedules, max_passes: int = MAX_PASSES, seed: int = 17, carried: tuple[str, ...] = ("*",)
+) -> DataFrame:
     """How often each document of (doc_id, text, source) is used, and when.
 
-    Returns `doc` (the whole input row), size (words in the text, null: 0),
-    source_size, target (of its source), passes and positions (one number from
+    Returns `doc` (the `carried` columns of the input row; texts are shuffled only
+    if they are among them), size (words in the text, null: 0), source_size, target (of its source), passes and positions (one number from
     0 to 1 per use, the point of training at which it comes). Documents are
     used whole, so a source's words miss its target by half a document at most.
     Repeated rows count as documents of their own; no documents give no rows.
     """
     sized = docs.select(
-        F.struct("*").alias("doc"),
+        F.struct(*carried).alias("doc"),
+        "doc_id",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         # A key without nulls, so that joins and windows share one partitioning.
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"),
@@ -84,7 +93,7 @@ def place(docs: DataFrame, schedule=cycled_weights, max_passes: int = MAX_PASSES
         "source_key", "range", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("range_start")
     ).join(targets, "source_key")
 
-    inside = Window.partitionBy("source_key", "range").orderBy("shuffled", "doc.doc_id")
+    inside = Window.partitionBy("source_key", "range").orderBy("shuffled", "doc_id")
     middle = (
         F.col("range_start")
         + F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -123,7 +132,7 @@ def position(share: Column, schedule: Column) -> Column:
     return F.aggregate(schedule, state, stage)["done"] / F.size(schedule)
 
 
-def mix(docs: DataFrame, schedule=cycled_weights, max_passes: int = MAX_PASSES) -> DataFrame:
+def mix(docs: DataFrame, schedule=cycled_schedules, max_passes: int = MAX_PASSES) -> DataFrame:
     """The training mix: each use of a document as a row with the input's columns, in training order."""
     placed = place(docs, schedule, max_passes)
     used = placed.select("doc", F.explode("positions").alias("position"))

@@ -11,7 +11,7 @@ over what the one before left undecided:
 3. Only chunks that share an anchor but differ are opened into single strings,
    which are grouped by content.
 
-Contents are compared by 96 bits of hash.
+Contents are compared by 128 bits of hash, single strings by 96.
 """
 
 from __future__ import annotations
@@ -105,11 +105,11 @@ def chunks(docs: DataFrame, length: int, anchor: int, common=None) -> DataFrame:
                 key = key.view(np.int64)
                 place = (start * length + strings) * 2 + np.isin(key, hot)
                 yield pa.record_batch(
-                    [pa.array(key), pa.array(content.astype(np.uint32).view(np.int32)), batch.column("doc_id").take(pa.array(text)), pa.array(place)],
+                    [pa.array(key), pa.array(content.view(np.int64)), batch.column("doc_id").take(pa.array(text)), pa.array(place)],
                     ["anchor", "content", "doc_id", "place"],
                 )
 
-    return docs.mapInArrow(rows, "anchor long, content int, doc_id long, place long")
+    return docs.mapInArrow(rows, "anchor long, content long, doc_id long, place long")
 
 
 def common_anchors(docs: DataFrame, length: int, anchor: int) -> np.ndarray:
@@ -213,14 +213,17 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     Returns doc_id, kept (the bytes left, joined), n_bytes (before) and removed:
     sorted [begin, end) byte ranges that don't touch. Earlier means a smaller
     doc_id, or the same document and an earlier start; strings never cross
-    documents and are judged on the input. A null text is empty. Rows without
-    doc_id are left out; of rows that share one, the greatest text counts.
+    documents and are judged on the input. A null text is empty. Every row is
+    returned: rows without doc_id come first, and rows that share one are
+    documents of their own, ordered by text.
     """
-    docs = docs.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
+    docs = docs.select(
+        F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
+        F.col("doc_id").cast("long").alias("given"),
     )
-    if docs.groupBy("doc_id").count().where("count > 1").limit(1).count():
-        docs = docs.groupBy("doc_id").agg(F.max("text").alias("text")).checkpoint()
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").limit(1).count():
+        in_order = docs.repartitionByRange("given").sortWithinPartitions("given", "text")
+        docs = in_order.withColumn("doc_id", F.monotonically_increasing_id()).checkpoint()
     common = docs.sparkSession.sparkContext.broadcast(common_anchors(docs, length, anchor))
     is_common = F.col("place") % 2 == 1
     marks = (
@@ -251,7 +254,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
                 edges = [0, *(e for span in spans for e in span), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
             yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(kept, pa.binary()), pa.array(map(len, texts), pa.int64()), pa.array(removed, pa.list_(pa.list_(pa.int64())))],
+                [batch.column("given"), pa.array(kept, pa.binary()), pa.array(map(len, texts), pa.int64()), pa.array(removed, pa.list_(pa.list_(pa.int64())))],
                 ["doc_id", "kept", "n_bytes", "removed"],
             )
 

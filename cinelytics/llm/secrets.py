@@ -105,11 +105,16 @@ def _described(rows: DataFrame, known, extra: str) -> DataFrame:
     return described.withColumn("features", array_to_vector("features"))
 
 
-def train(findings: DataFrame, known) -> RandomForestClassificationModel:
-    """Fit the forest to labelled findings (value, before, after, is_secret); incomplete ones are ignored."""
+def train(findings: DataFrame, known) -> RandomForestClassificationModel | None:
+    """Fit the forest to labelled findings (value, before, after, is_secret); incomplete ones are ignored.
+
+    None if there aren't both secrets and harmless values to learn from.
+    """
     usable = findings.where("length(value) > 0 AND is_secret IS NOT NULL").withColumn(
         "label", F.col("is_secret").cast("double")
     )
+    if usable.select("label").distinct().count() < 2:
+        return None
     forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=11, featureSubsetStrategy="sqrt")
     return forest.fit(_described(usable, known, "label"))
 
@@ -160,11 +165,14 @@ def scan(docs: DataFrame, findings: DataFrame, threshold: float = 0.5) -> DataFr
     Returns doc_id, start and length (in characters), score (the forest's share
     of trees for a secret) and is_secret. The values themselves are not
     returned, so that the report can be passed on. Null and empty texts have no
-    candidates; repeated rows are reported as often as they come.
+    candidates; repeated rows are reported as often as they come. Without findings
+    of both kinds nothing can be told apart: all scores are 0 and no candidate is a secret.
     """
     known = language(docs)
     model = train(findings, known)
     found = candidates(docs).withColumn("length", F.length("value").cast("long"))
+    if model is None:
+        return found.select("doc_id", "start", "length", F.lit(0.0).alias("score"), F.lit(False).alias("is_secret"))
     judged = model.transform(_described(found, known, "doc_id, start, length"))
     score = F.element_at(vector_to_array("probability"), 2)
     return judged.select("doc_id", "start", "length", score.alias("score"), (score >= threshold).alias("is_secret"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelytics.llm.text import slices, utf8, words
+from cinelytics.session import fresh_path
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -145,10 +146,17 @@ def near_duplicate_groups(
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of every near-duplicate group: the one with the smallest doc_id.
+    """One document of every near-duplicate group: the one with the smallest doc_id, else one without.
 
-    Of rows that share this doc_id one is kept. Rows without doc_id can't be told apart and go.
+    Rows are told apart by a number that is saved with them, so unlike rows stay
+    whether their doc_id is null or shared. Survivors are chosen among ids and
+    fingerprints; the texts are only filtered.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    path = fresh_path(docs.sparkSession, "numbered_documents")
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    saved = docs.sparkSession.read.parquet(path)
+    groups = near_duplicate_groups(saved.select(F.col("row").alias("doc_id"), "doc.text"), shingle_words, max_bits)
+    named = groups.select(F.col("doc_id").alias("row"), "component_id").join(saved.select("row", "doc.doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = named.groupBy("component_id").agg(first.alias("row")).select("row")
+    return saved.join(kept, "row", "left_semi").select("doc.*")

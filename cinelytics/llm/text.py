@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,6 +12,9 @@ import pyarrow.compute as pc
 # work on slices of about this many bytes of text, whatever Arrow's batch size is.
 SLICE_BYTES = 1_000_000
 
+# Hands freed memory back to the system, where the C library can (glibc).
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
+
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about `SLICE_BYTES` of text, one row at least."""
@@ -24,8 +28,9 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             held += n
         if begin < batch.num_rows:
             yield batch.slice(begin)
-        # Arrow keeps freed memory for later, and a Python worker lives through many tasks.
+        # Freed memory would be kept for later, and a Python worker lives through many tasks.
         pa.default_memory_pool().release_unused()
+        _trim(0)
 
 
 def utf8(column: pa.Array) -> list[bytes]:

@@ -104,7 +104,7 @@ class PieceEncoder:
 
     PIECES = re.compile(r" ?[^ \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]")
     OTHER_SPACE = r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-    REMEMBERED = 300_000  # pieces; beyond that the memory starts anew
+    REMEMBERED = 400_000  # pieces; beyond that those not met since the last time are forgotten
     LINES = 500
 
     def __init__(self, tokenizer_file: str):
@@ -116,6 +116,7 @@ class PieceEncoder:
         self.whole = re.compile("|".join([self.OTHER_SPACE, *special]))
         self.line_break = self._ids("\n")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -138,8 +139,11 @@ class PieceEncoder:
         """The ids of each text."""
         pieces = [None if self.whole.search(t) else self.PIECES.findall(t) for t in texts]
         if len(self.known) > self.REMEMBERED:
-            self.known.clear()
-        self._learn(list(set().union(*(p for p in pieces if p)).difference(self.known)))
+            self.known, self.older = {}, self.known
+        missing = set().union(*(p for p in pieces if p)).difference(self.known)
+        again = missing & self.older.keys()
+        self.known.update((p, self.older[p]) for p in again)
+        self._learn(list(missing - again))
         return [
             self._ids(t) if p is None else np.frombuffer(b"".join(map(self.known.__getitem__, p)), "<u4")
             for t, p in zip(texts, pieces)

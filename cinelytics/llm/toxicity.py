@@ -10,6 +10,7 @@ short words, with and without repeated letters, then scores the restored text.
 from __future__ import annotations
 
 import math
+import os
 import re
 import string
 from collections import Counter
@@ -81,20 +82,25 @@ def character_model(docs: DataFrame) -> np.ndarray:
 
 
 def restore(written: str, model: np.ndarray) -> str:
-    """The likeliest plain spelling of `written` (lower case), by a Viterbi search over its lattice."""
+    """The likeliest plain spelling of `written` (lower case), by a Viterbi search over its lattice.
+
+    What all open paths have in common is settled, so they stay short in the longest token.
+    """
     def symbol(c: str) -> int:
         return ord(c) - 96 if "a" <= c <= "z" else 27 * c.isalpha()
 
     # In "i|d|i|o|t" look-alikes stand between the letters; in "! d ! o t" they are letters.
     separators = SEPARATORS + "@$!|+" if " " not in written and SPELLED.fullmatch(written) else SEPARATORS
     paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    settled: list[str] = []
+    end = len(written) - 1
     for i, c in enumerate([*written, " "]):
         options = [(letter, REPLACED) for letter in LOOKALIKES.get(c, "")]
         if i == len(written) or c.isalpha():
             options.append((c, 0.0))
         else:
             options.append((c, KEPT))
-        if i < len(written) and (c in separators or written[i:] == "!"):
+        if i < len(written) and (c in separators or (c == "!" and i == end)):
             options.append(("", SPACED))
         elif i and c == written[i - 1] and not c.isalpha() and len(written) > 3:  # a short word needs all its letters
             options.append(("", REPEATED))
@@ -109,7 +115,11 @@ def restore(written: str, model: np.ndarray) -> str:
                 if state not in longer or total > longer[state][0]:
                     longer[state] = (total, text + letter)
         paths = longer
-    return max(paths.values())[1].strip()
+        if i % 64 == 63:
+            shared = os.path.commonprefix([text for _, text in paths.values()])
+            settled.append(shared)
+            paths = {state: (score, text[len(shared) :]) for state, (score, text) in paths.items()}
+    return ("".join(settled) + max(paths.values())[1]).strip()
 
 
 @dataclass
@@ -120,6 +130,8 @@ class Restorer:
     known: dict[str, str] = field(default_factory=dict)
 
     def plain(self, written: str) -> str:
+        if len(written) > 100:  # hardly ever met again
+            return restore(written, self.model)
         if len(self.known) > 100_000:
             self.known.clear()
         if written not in self.known:

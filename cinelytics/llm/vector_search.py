@@ -1,8 +1,9 @@
 """Exact nearest neighbours by inner product, searched dimension block by block.
 
-Vectors are held by column. Scores grow one block of dimensions at a time, and
-after each the candidates that can't reach any query's best scores, whatever
-their remaining dimensions hold, are dropped and the rest moved together.
+Vectors are held by column, the dimensions that differ most first. Scores grow
+one block of dimensions at a time, and after each a query's candidates that can't
+reach its best scores, whatever their remaining dimensions hold, are dropped and
+the rest moved together.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DIMENSIONS = 16
+DIMENSIONS = 8
 CANDIDATES = 4096
 CELL_QUERIES = 4096
 CELL_VECTORS = 1 << 16
+LEAST_VECTORS = 4096  # in a cell, so that small tables are spread too
+AT_ONCE = 512  # queries of a cell whose scores are held at once
 EXACT = float(1 << 53)
 
 
@@ -41,7 +44,9 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -
         F.xxhash64("vec_id", "embedding").alias("dealt"),
     )
     counts = usable.agg(F.count("*"), F.count_if("asks")).first()
-    columns, rows = -(-counts[0] // CELL_VECTORS) or 1, -(-counts[1] // CELL_QUERIES) or 1
+    rows = -(-counts[1] // CELL_QUERIES) or 1
+    slots = vectors.sparkSession.sparkContext.defaultParallelism
+    columns = max(-(-counts[0] // CELL_VECTORS), min(slots // rows, counts[0] // LEAST_VECTORS), 1)
     across = F.explode(F.sequence(F.lit(0), F.lit(columns - 1)))
     down = F.explode(F.sequence(F.lit(0), F.lit(rows - 1)))
     length = F.size("x").alias("length")
@@ -54,7 +59,10 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -
     keys = ("length", "row", "column")
 
     def cell(asked: pa.Table, held: pa.Table) -> pa.Table:
-        query, vec, score = best(*_matrix(asked), *_matrix(held), k)
+        (query_ids, queries), (ids, x) = _matrix(asked), _matrix(held)
+        parts = [slice(i, i + AT_ONCE) for i in range(0, len(query_ids), AT_ONCE)] or [slice(0)]
+        found = [best(query_ids[p], queries[p], ids, x, k) for p in parts]
+        query, vec, score = (np.concatenate(f) for f in zip(*found))
         return pa.table({"query_id": query, "vec_id": vec, "score": score})
 
     found = queries.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInArrow(
@@ -93,24 +101,16 @@ def best(
         at, vec = np.nonzero(query_ids[:, None] != ids)
         limits = np.iinfo(np.int64)
         return _top(query_ids, at, ids[vec], np.clip(scores[at, vec], limits.min, limits.max).astype(np.int64), k)
-    columns = np.ascontiguousarray(vectors.T)
+    spread = np.argsort(-vectors.var(axis=0), kind="stable")
+    columns, queries = np.ascontiguousarray(vectors.T[spread]), queries[:, spread]
     blocks = [slice(d, d + DIMENSIONS) for d in range(0, queries.shape[1], DIMENSIONS)]
     to_beat = np.full(len(query_ids), -np.inf)
     at, vec, score = nothing, nothing, nothing.astype(float)
     for tile in _tiles(len(ids)):
-        alive, scores = np.arange(len(ids))[tile], None
-        for n, block in enumerate(blocks):
-            part = queries[:, block] @ columns[block, alive]
-            scores = part if scores is None else scores + part
-            rest = slice(block.stop, None)
-            if n + 1 < len(blocks) and np.isfinite(to_beat).all():
-                left = np.sqrt((queries[:, rest] ** 2).sum(1))[:, None] * np.sqrt((columns[rest, alive] ** 2).sum(0))
-                able = (scores + left * (1 + 1e-9) >= to_beat[:, None]).any(0)
-                alive, scores = alive[able], scores[:, able]
-        if scores is None:
-            scores = np.zeros((len(query_ids), len(alive)))
-        q, c = np.nonzero((scores >= to_beat[:, None]) & (query_ids[:, None] != ids[alive]))
-        at, vec, score = np.append(at, q), np.append(vec, ids[alive[c]]), np.append(score, scores[q, c])
+        q, c, found = surviving(queries, columns[:, tile], blocks, to_beat)
+        c += tile.start
+        other = query_ids[q] != ids[c]
+        at, vec, score = np.append(at, q[other]), np.append(vec, ids[c[other]]), np.append(score, found[other])
         order, rank = _ranked(at, vec, score)
         order = order[rank < k]
         at, vec, score = at[order], vec[order], score[order]
@@ -120,6 +120,41 @@ def best(
     return query_ids[at], vec, score.astype(np.int64)
 
 
+def surviving(
+    queries: np.ndarray, columns: np.ndarray, blocks: list[slice], to_beat: np.ndarray, left: list[int] | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, candidate, score) of the pairs that reach the query's score to beat.
+
+    All pairs of a tile go through matrix products while most of them are open;
+    then the open ones alone go on. `left`, if given, gets the number of open pairs after each block.
+    """
+    scores = np.zeros((len(queries), columns.shape[1]))
+    q = c = score = None
+    for block in blocks:
+        rest = slice(block.stop, None)
+        own, other = np.sqrt((queries[:, rest] ** 2).sum(1)), np.sqrt((columns[rest] ** 2).sum(0)) * (1 + 1e-9)
+        if q is None:
+            scores += queries[:, block] @ columns[block]
+            able = scores + own[:, None] * other >= to_beat[:, None]
+            count = np.count_nonzero(able)
+            if count < able.size / 4:
+                q, c = np.nonzero(able)
+                score = scores[q, c]
+        else:
+            for i in range(0, len(q), 1 << 16):
+                some = slice(i, i + (1 << 16))
+                score[some] += np.einsum("ij,ji->i", queries[q[some], block], columns[block, c[some]])
+            able = score + own[q] * other[c] >= to_beat[q]
+            q, c, score = q[able], c[able], score[able]
+            count = len(q)
+        if left is not None:
+            left.append(int(count))
+    if q is None:
+        q, c = np.nonzero(scores >= to_beat[:, None])
+        score = scores[q, c]
+    return q, c, score
+
+
 def _ranked(at: np.ndarray, vec: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order by query, best score and smallest id, and each row's rank in its query from 0."""
     order = np.lexsort((vec, -score, at))

@@ -2,9 +2,11 @@
 
 import collections
 import hashlib
+import itertools
 import math
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -96,21 +98,37 @@ def test_token_store_keeps_the_training_order(spark, docs, tmp_path):
 
 def test_repeats_match_a_scan_for_earlier_strings(spark, docs, texts):
     seen: set[bytes] = set()
-    found = {r.doc_id: r for r in repeats.remove_repeats(docs.union(docs.limit(3))).collect()}
-    assert set(found) == set(texts)
-    for doc_id in sorted(texts):
-        text = (texts[doc_id] or "").encode()
+    extra = [(None, texts[1]), (None, "x" + texts[7]), (7, texts[10] + "!"), (13, texts[13])]
+    more = spark.createDataFrame(extra, "doc_id bigint, text string")
+    found: dict = {}
+    for r in repeats.remove_repeats(docs.select("doc_id", "text").union(more)).collect():
+        found.setdefault((r.doc_id, r.n_bytes), []).append(r)
+    in_order = sorted([*texts.items(), *extra], key=lambda r: (r[0] is not None, r[0] or 0, (r[1] or "").encode()))
+    assert sum(map(len, found.values())) == len(in_order)
+    for doc_id, text in in_order:
+        text = (text or "").encode()
         covered = np.zeros(len(text), bool)
         for at in range(len(text) - 99):
             string = text[at : at + 100]
             if string in seen:
                 covered[at : at + 100] = True
             seen.add(string)
-        assert found[doc_id].kept == np.frombuffer(text, np.uint8)[~covered].tobytes(), doc_id
-        assert sum(b - a for a, b in found[doc_id].removed) == covered.sum()
+        kept = np.frombuffer(text, np.uint8)[~covered].tobytes()
+        assert any(r.kept == kept and sum(b - a for a, b in r.removed) == covered.sum() for r in found[doc_id, len(text)]), doc_id
     assert repeats.remove_repeats(empty(spark)).count() == 0
 
 
+def test_texts_that_share_only_a_line_keep_it(spark):
+    # Made-up texts around one line under 100 bytes; 32 bits of their chunks' hashes are equal.
+    line = "Licensed under the terms of the example licence, version 2.0; see NOTICE for it"
+    texts = [
+        f"ltviwwybgqy avgwsyw lvwfebqyfziibbpiiyxy{line}wwknixchukhphvrzrsmihkxmvvlbunmugwlmkgzk",
+        f"uf kvlzdydgukhkqpjkjnufjjpusdjhyazyfjzos{line}smuyvscgudzlgsmwshpglnbfdsigqubbdhl mdwh",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.kept.decode() for r in repeats.remove_repeats(docs).collect()} == dict(enumerate(texts))
+
+
 def test_common_anchors_change_nothing(spark, monkeypatch):
     line = prose(3, 25)
     rows = [(i, f"{prose(i, 6)} {line} {prose(i + 500, 6)}") for i in range(200)]
@@ -148,6 +166,14 @@ def test_simhash_groups_match_all_pairs(spark, docs, texts):
     assert simhash.near_duplicate_groups(empty(spark)).count() == 0
 
 
+def test_unlike_rows_stay_whatever_their_id(spark):
+    rows = [(None, prose(1, 90), "a"), (None, prose(2, 90), "b"), (4, prose(3, 90), "c"), (4, prose(4, 90), "d"), (5, prose(1, 90), "e")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, row string")
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns and sorted(r.row for r in kept.collect()) == ["b", "c", "d", "e"]
+    assert simhash.keep_one_of_each(empty(spark)).count() == 0
+
+
 @pytest.mark.parametrize("bits", [0, 1, 2, 4, 7])
 def test_links_miss_no_pair_within_the_distance(spark, bits):
     rng = random.Random(bits)
@@ -175,13 +201,43 @@ def test_leaks_survive_substitutions_and_clean_documents_stay(spark):
         rows.append((50 + i, " ".join(words[:7]) + " " + prose(i + 90, 60)))
         want.add((i, i))
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    tests = spark.createDataFrame([*items.items(), (90, None), (91, "too short")], "item_id bigint, text string")
+    tests = spark.createDataFrame([*items.items(), (90, None), (91, "no match")], "item_id bigint, text string")
     assert {(r.doc_id, r.item_id) for r in decontaminate.leaks(docs.union(docs), tests).collect()} == want
     kept = decontaminate.without_leaks(docs, tests)
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {i for i, _ in want}
     assert decontaminate.leaks(docs.limit(0), tests).count() == decontaminate.leaks(docs, tests.limit(0)).count() == 0
 
 
+def test_leaks_of_items_of_any_length_match_all_windows(spark):
+    rng = random.Random(7)
+    items = {i: [f"w{i}x{k}" for k in range(1 + i % 20)] for i in range(60)}
+    docs = {}
+    for i, words in items.items():
+        for copy in range(4):  # with up to three words changed
+            changed = [w if k not in rng.sample(range(len(words)), min(len(words), copy)) else f"c{k}" for k, w in enumerate(words)]
+            docs[i * 10 + copy] = prose(i, 20).split() + changed + prose(i + 1, rng.choice((0, 15))).split()
+
+    def leaked(doc: list[str], item: list[str]) -> bool:
+        size = min(len(item), 13)
+        return any(
+            sum(a == b for a, b in zip(doc[d : d + size], item[i : i + size])) >= 0.8 * size
+            for i in range(len(item) - size + 1) for d in range(len(doc) - size + 1)
+        )
+
+    table = lambda rows, key: spark.createDataFrame([(i, " ".join(w)) for i, w in rows.items()], f"{key} bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.leaks(table(docs, "doc_id"), table(items, "item_id")).collect()}
+    assert found == {(d, i) for d in docs for i in items if leaked(docs[d], items[i])}
+    longer = decontaminate.leaks(table(docs, "doc_id"), table(items, "item_id"), least_words=5).collect()
+    assert {(r.doc_id, r.item_id) for r in longer} == {(d, i) for d, i in found if len(items[i]) >= 5}
+
+
+def test_every_mask_set_covers_all_substitutions():
+    for length in range(1, 13):
+        changed = length - math.ceil(0.8 * length)
+        for places in itertools.combinations(range(length), changed):
+            assert any(not set(mask) & set(places) for mask in decontaminate.short_masks(length)), (length, places)
+
+
 def test_mixture_meets_targets_and_keeps_columns(spark, docs):
     rows = [(i, prose(i, 20 + i % 50), "abcd"[i % 4] if i % 9 else None) for i in range(900)] + [(900, prose(1, 300), "tiny")]
     many = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
@@ -221,6 +277,16 @@ def test_vector_search_matches_brute_force(spark):
     assert vector_search.search(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_search_drops_candidates_before_the_last_dimensions():
+    rng = np.random.default_rng(8)
+    queries, columns = np.floor(256 * rng.normal(0, 0.125, (40, 64))), np.floor(256 * rng.normal(0, 0.125, (64, 4000)))
+    scores = queries @ columns
+    to_beat, left = np.sort(scores, axis=1)[:, -5], []
+    found = vector_search.surviving(queries, columns, [slice(d, d + 8) for d in range(0, 64, 8)], to_beat, left)
+    assert len(found[0]) == 200 and (found[2] == scores[found[0], found[1]]).all()
+    assert left == sorted(left, reverse=True) and left[5] < 0.3 * scores.size and left[6] < 0.1 * scores.size
+
+
 def test_language_model_counts_exactly_and_beats_independent_words(spark, docs, texts):
     rows = [(i, " ".join(f"{w} {w}x" for w in prose(i, 60).split())) for i in range(100, 400)]
     both = docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id bigint, text string"))
@@ -264,6 +330,19 @@ def test_toxicity_is_learned_and_seen_through_disguises(spark):
     assert all(0 <= r.score <= 1 for r in toxicity.score(docs, nothing).collect())
 
 
+def test_restoring_takes_time_in_proportion_to_a_token():
+    rng = random.Random(9)
+    model = np.log(np.random.default_rng(1).dirichlet(np.ones(toxicity.SYMBOLS), (toxicity.SYMBOLS,) * 2))
+    for letters in ("abcdefghijklmnopqrstuvwxyz0123456789+/", "a b 1 0 "):
+        token = "".join(rng.choice(letters) for _ in range(300))
+        assert len(toxicity.restore(token, model)) > 100
+        started = time.process_time()
+        toxicity.restore(token * 100, model)
+        short = time.process_time() - started
+        toxicity.restore(token * 1000, model)
+        assert time.process_time() - started - short < 25 * short
+
+
 def test_every_disguise_is_decoded(spark):
     # Made-up insults: "grobnat" and the short "zug" mark toxic documents.
     rows = [(i, prose(i, 60) + (f" {('grobnat', 'zug')[i // 4 % 2]} {prose(i + 9, 5)}" if i % 4 == 0 else "")) for i in range(800)]
@@ -304,6 +383,15 @@ def test_secrets_are_told_from_digests(spark, docs):
     assert judged == {i: i % 2 == 1 for i in range(1000, 1040)}
 
 
+def test_one_sided_or_missing_findings_name_no_secret(spark, docs):
+    schema = "value string, before string, after string, is_secret boolean"
+    asked = spark.createDataFrame([(1, 'token = "abc123def456ghi789"')], "doc_id bigint, text string")
+    for rows in ([], [("abc", "x ", " ", False)], [("abc", "x ", " ", True)]):
+        assert [r.is_secret for r in secrets.scan(asked, spark.createDataFrame(rows, schema)).collect()] == [False]
+    both = spark.createDataFrame([("abc", "x ", " ", False), ("k9$x", 'key="', '"', True)], schema)
+    assert secrets.scan(asked.limit(0), both).count() == 0 and secrets.scan(docs.union(docs), both).count() >= 0
+
+
 def test_secrets_of_any_length_and_characters_are_judged(spark, docs):
     # Made-up values; none opens anything.
     rng = random.Random(4)
