@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
 # Derived arrays (hashes, token ids) are several times a text's size, so tasks
 # work on slices of about this many bytes of text, whatever Arrow's batch size is.
@@ -16,8 +18,29 @@ SLICE_BYTES = 1_000_000
 _trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
 
 
+# What the tasks of one stage share in this Python worker.
+_shared: dict[Any, Any] = {}
+
+
+def _forget_other_stages() -> None:
+    context = TaskContext.get()
+    stage = context.stageId() if context else None
+    if _shared.get("stage") != stage:
+        _shared.clear()
+        _shared["stage"] = stage
+
+
+def once_per_stage(make: Callable[[str], Any], name: str) -> Any:
+    """`make(name)`, made once for all tasks of a stage that run in this worker and dropped when it turns to another."""
+    _forget_other_stages()
+    if (make, name) not in _shared:
+        _shared[make, name] = make(name)
+    return _shared[make, name]
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about `SLICE_BYTES` of text, one row at least."""
+    _forget_other_stages()
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
         begin, held = 0, 0

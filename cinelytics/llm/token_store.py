@@ -9,7 +9,6 @@ the blocks' byte positions, so any range of ids is read without the others.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 import struct
@@ -22,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinelytics.llm.text import slices
+from cinelytics.llm.text import once_per_stage, slices
 
 BLOCK = 4096
 COVERED = 0.95  # share of a block's ids that the packed width must hold
@@ -150,12 +149,6 @@ class PieceEncoder:
         ]
 
 
-@functools.lru_cache(maxsize=1)
-def piece_encoder(tokenizer_file: str) -> PieceEncoder:
-    """One encoder per Python worker, so that the tasks it runs share what they have met."""
-    return PieceEncoder(tokenizer_file)
-
-
 def stored_order() -> tuple[Column, ...]:
     """The order in which a table read from Parquet files was written, for `write_store`."""
     return F.col("_metadata.file_name"), F.col("_metadata.row_index")
@@ -173,7 +166,7 @@ def write_store(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = piece_encoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, part = once_per_stage(PieceEncoder, tokenizer_file), TaskContext.get().partitionId()
         doc_ids: list[int | None] = []
         chunks: list[np.ndarray] = []
         segment, start, held = 0, 0, 0
