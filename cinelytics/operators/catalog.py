@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -563,9 +563,41 @@ def refresh_catalog(stored: DataFrame, new_payloads: DataFrame) -> DataFrame:
     stored; repeated link rows stay repeated. Applying the same responses again
     gives the same table. Write the result to a new location.
     """
-    changed = decoded_latest(new_payloads)
-    kept = stored.join(changed.select("tmdbId"), "tmdbId", "left_anti")
-    replaced = attach_descriptions(stored.drop("description", "error"), changed).join(
-        changed.select("tmdbId"), "tmdbId", "left_semi"
+    changed = decoded_latest(new_payloads).select("tmdbId", F.struct("description", "error").alias("new"))
+
+    def current(column: str) -> F.Column:
+        return F.when(F.col("new").isNotNull(), F.col("new")[column]).otherwise(F.col(column)).alias(column)
+
+    merged = stored.join(changed, "tmdbId", "left")
+    return merged.select(*(current(c) if c in ("description", "error") else c for c in stored.columns))
+
+
+def description_history(payloads: DataFrame) -> DataFrame:
+    """Every version of each id's description: (tmdbId, version, valid_from, valid_to, description).
+
+    A successful response starts a version if any description field differs from
+    the response before it; other keys of the body don't matter. A version holds
+    until the next one, the last one has no end.
+    """
+    by_time = Window.partitionBy("tmdbId").orderBy("fetched_at")
+    described = parse_payloads(payloads).where("error IS NULL").dropDuplicates(["tmdbId", "fetched_at"])
+    before = described.select(
+        "tmdbId", F.col("fetched_at").alias("valid_from"), "description",
+        F.row_number().over(by_time).alias("n"), F.lag("description").over(by_time).alias("before"),
+    )
+    versions = Window.partitionBy("tmdbId").orderBy("valid_from")
+    return before.where((F.col("n") == 1) | ~F.col("description").eqNullSafe(F.col("before"))).select(
+        "tmdbId", F.row_number().over(versions).alias("version"), "valid_from",
+        F.lead("valid_from").over(versions).alias("valid_to"), "description",
     )
-    return kept.select(*stored.columns).unionByName(replaced.select(*stored.columns))
+
+
+DESCRIPTION_HISTORY_SQL = f"""
+WITH p AS (SELECT DISTINCT tmdbId, fetched_at, description FROM ({PARSE_PAYLOADS_SQL}) WHERE error IS NULL),
+b AS (
+  SELECT *, row_number() OVER t AS n, lag(description) OVER t AS before
+  FROM p WINDOW t AS (PARTITION BY tmdbId ORDER BY fetched_at))
+SELECT tmdbId, CAST(row_number() OVER v AS INTEGER) AS version, fetched_at AS valid_from,
+       lead(fetched_at) OVER v AS valid_to, description
+FROM b WHERE n = 1 OR description IS DISTINCT FROM before WINDOW v AS (PARTITION BY tmdbId ORDER BY fetched_at)
+"""

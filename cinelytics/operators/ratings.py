@@ -83,6 +83,40 @@ FROM r GROUP BY 1
 """
 
 
+def user_retention(users: DataFrame, events: DataFrame) -> DataFrame:
+    """Per month in which users began and number of months after it, the share of them who rated then.
+
+    Ratings are those of `rating_activity_monthly`. Months without active users give no row.
+    """
+    snapshot = rating_elements(users).where(F.col("rated_at").isNotNull()).select("user_id", F.col("rated_at").alias("t"))
+    log = events.select(F.col("userId").alias("user_id"), F.col("ts").alias("t"))
+    day = utc_date("t")
+    # Months since year 0; distinct pairs, so copies of an event change nothing.
+    active = snapshot.unionByName(log).select("user_id", (F.year(day) * 12 + F.month(day) - 1).alias("month")).distinct()
+    began = active.groupBy("user_id").agg(F.min("month").alias("began"), F.collect_set("month").alias("months"))
+    counts = began.select("began", F.explode("months").alias("month")).groupBy("began", "month").agg(F.count(F.lit(1)).alias("n_active"))
+    sizes = counts.where("month = began").select("began", F.col("n_active").alias("n_users"))
+    year, month = F.floor(F.col("began") / 12).cast("int"), (F.col("began") % 12 + 1).cast("int")
+    return counts.join(sizes, "began").select(
+        F.make_date(year, month, F.lit(1)).alias("cohort"), (F.col("month") - F.col("began")).alias("months_after"),
+        "n_users", "n_active", (F.col("n_active") / F.col("n_users")).alias("share"),
+    )
+
+
+USER_RETENTION_SQL = """
+WITH r AS (
+  SELECT m.ratedAt AS t, _id AS u FROM (SELECT _id, unnest(movies) AS m FROM users) WHERE m.ratedAt IS NOT NULL
+  UNION ALL SELECT ts, userId FROM rating_events),
+a AS (SELECT DISTINCT u, CAST(date_trunc('month', t AT TIME ZONE 'UTC') AS DATE) AS month FROM r),
+c AS (SELECT u, min(month) AS cohort FROM a GROUP BY u),
+n AS (SELECT cohort, count(*) AS n_users FROM c GROUP BY cohort),
+m AS (SELECT cohort, month, count(*) AS n_active FROM a JOIN c USING (u) GROUP BY cohort, month)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_after, n_users, n_active,
+       n_active / n_users AS share
+FROM m JOIN n USING (cohort)
+"""
+
+
 def _valid_sorted_by_movie(users: DataFrame) -> F.Column:
     """A user's elements with non-null movie and rating, sorted by movie id.
 
@@ -486,20 +520,37 @@ USER_PREFERENCES_SQL = _user_ranked_sql("ASC")
 USER_FAVOURITES_SQL = _user_ranked_sql("DESC")
 
 
+def liked_movies(users: DataFrame, liked_from: float = 4) -> DataFrame:
+    """(_id, movie_id), once for each movie that a user rated `liked_from` or more."""
+    good = F.filter("movies", lambda r: r["movieId"].isNotNull() & (r["rating"] >= liked_from))
+    return users.select("_id", F.explode(F.array_distinct(good["movieId"])).alias("movie_id"))
+
+
+PAIRED_AT_ONCE = 256  # liked movies of one user
+
+
 def movies_liked_together(users: DataFrame, liked_from: float = 4, per_thousand: int = 1) -> DataFrame:
     """Ordered pairs of movies that the same users like, with confidence and lift.
 
     A user likes a movie rated `liked_from` or more. Pairs liked by at least
     `per_thousand` of 1000 users are kept; only movies that reach this alone
-    can form one, so all others leave before pairs are built.
+    can form one, so all others leave before pairs are built. A long list is
+    cut into blocks, and pairs of blocks are dealt over all tasks.
     """
     n_users = users.agg(F.count(F.lit(1))).scalar()
-    good = F.filter("movies", lambda r: r["movieId"].isNotNull() & (r["rating"] >= liked_from))
-    likes = users.select("_id", F.explode(F.array_distinct(good["movieId"])).alias("movie_id"))
+    likes = liked_movies(users, liked_from)
     fans = likes.groupBy("movie_id").agg(F.count(F.lit(1)).alias("fans")).where(F.col("fans") * 1000 >= per_thousand * n_users)
     lists = likes.join(fans, "movie_id").groupBy("_id").agg(F.collect_list("movie_id").alias("liked"))
+    blocks = F.transform(
+        F.sequence(F.lit(0), F.floor((F.size("liked") - 1) / PAIRED_AT_ONCE).cast("int")),
+        lambda i: F.slice("liked", i * PAIRED_AT_ONCE + 1, F.lit(PAIRED_AT_ONCE)),
+    )
+    cut = lists.select("_id", blocks.alias("blocks"))
     pairs = (
-        lists.select("liked", F.explode("liked").alias("movie_id"))
+        cut.select("_id", "blocks", F.posexplode("blocks").alias("i", "own"))
+        .select("_id", "i", "own", F.posexplode("blocks").alias("j", "liked"))
+        .repartition("_id", "i", "j")
+        .select("liked", F.explode("own").alias("movie_id"))
         .select("movie_id", F.explode("liked").alias("other_id"))
         .where("movie_id <> other_id")
         .groupBy("movie_id", "other_id")
@@ -513,6 +564,31 @@ def movies_liked_together(users: DataFrame, liked_from: float = 4, per_thousand:
     )
 
 
+def explain_recommendations(recommended: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """For each recommendation (user_id, rank, movie_id), the liked movie whose admirers most often like it too.
+
+    Adds title, because_id, because_title and the pair's confidence. Ties go to the
+    pair with more common admirers, then to the smaller id. Without a pair of
+    `movies_liked_together` the reason is null.
+    """
+    likes = liked_movies(users).select(F.col("_id").alias("user_id"), F.col("movie_id").alias("because_id"))
+    pairs = movies_liked_together(users).select(
+        F.col("movie_id").alias("because_id"), F.col("other_id").alias("movie_id"), "n_both", "confidence"
+    )
+    best = F.max(F.struct("confidence", "n_both", -F.col("because_id")))
+    reasons = (
+        recommended.select("user_id", "rank", "movie_id").join(likes, "user_id").join(pairs, ["because_id", "movie_id"])
+        .groupBy("user_id", "rank").agg(best.alias("best"))
+        .select("user_id", "rank", (-F.col("best")["col3"]).alias("because_id"), "best.confidence")
+    )
+    titles = movies.select(F.col("_id").alias("movie_id"), "title")
+    return (
+        recommended.select("user_id", "rank", "movie_id").join(reasons, ["user_id", "rank"], "left").join(titles, "movie_id", "left")
+        .join(titles.toDF("because_id", "because_title"), "because_id", "left")
+        .select("user_id", "rank", "movie_id", "title", "because_id", "because_title", "confidence")
+    )
+
+
 MOVIES_LIKED_TOGETHER_SQL = """
 WITH l AS (
   SELECT DISTINCT _id, m.movieId AS movie FROM (SELECT _id, unnest(movies) AS m FROM users)

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.functions.columns import dot
-from cinelytics.operators import approx, catalog, cluster, merge, profile, ratings, recommend, reshape, similar
-from cinelytics.operators import text_features
+from cinelytics.operators import approx, catalog, cluster, debias, examples, fold_in, merge, profile
+from cinelytics.operators import ratings, recommend, reshape, similar, text_features, titles
 from cinelytics.sources import ingest
 from cinelytics.session import fresh_path, stable_path
 from cinelytics.sources.collections import (
+    LINKED_MOVIES,
     declared_nullability,
+    query_views,
     read_collection,
     read_table,
     table_path,
@@ -26,6 +28,7 @@ from cinelytics.sources.collections import (
 )
 from cinelytics.sources.collections import schema_report as _schema_report
 from cinelytics.sources.schemas import DECLARED, USERS
+from cinelytics.streaming import bursts
 from cinelytics.streaming import ratings as streaming
 
 
@@ -114,6 +117,14 @@ def rating_triples(spark: SparkSession, base_dir: str) -> DataFrame:
     return reshape.rating_triples(_t(spark, base_dir, "users"))
 
 
+def sql_over_views(
+    spark: SparkSession, base_dir: str, views: dict[str, str] | None = None, query: str = LINKED_MOVIES
+) -> DataFrame:
+    """Run a SQL query over collections under view names of one's own; by default, movies with their links."""
+    views = views or {"movies": "movies", "movies_ref": "movies_id"}
+    return query_views({view: _t(spark, base_dir, name) for view, name in views.items()}, query)
+
+
 def explode_genres(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per '|'-separated genre piece of each movie, as stored."""
     return reshape.explode_genres(_t(spark, base_dir, "movies"))
@@ -473,6 +484,43 @@ def recommend_all_users(
     return spark.read.parquet(path)
 
 
+def fold_in_new_users(
+    spark: SparkSession, base_dir: str, store: str | None = None, out_path: str | None = None, k: int = 7, min_count: int = 100
+) -> DataFrame:
+    """Top k popular movies for users known only from the rating log, written as a table.
+
+    Uses the model published in `store`; only if there is none, one is trained on the stored ratings.
+    """
+    users = _t(spark, base_dir, "users")
+    store = store or stable_path(spark, "rating_model", base_dir)
+    model = recommend.current_model(spark, store)
+    if model is None:
+        model = recommend.als_fit(reshape.rating_triples(users))
+        recommend.publish_model(model, store)
+    factors = recommend.movie_factors(model)
+    rated = merge.latest_events(_t(spark, base_dir, "rating_events")).join(
+        users.select(F.col("_id").alias("userId")), "userId", "left_anti"
+    ).select(F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id"), "e.rating")
+    candidates = recommend.popular_candidates(ratings.popular_movies(users, min_count), factors)
+    seen = rated.groupBy("user_id").agg(F.collect_list("movie_id").alias("seen"))
+    path = out_path or fresh_path(spark, "fold_in_new_users")
+    write_collection(recommend.recommend_for_all(fold_in.fold_in(rated, factors), candidates, k, seen=seen), path)
+    return spark.read.parquet(path)
+
+
+def explain_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A reason for every recommendation: a movie the user likes whose admirers like the recommended one too."""
+    users = _t(spark, base_dir, "users")
+    return ratings.explain_recommendations(recommend_all_users(spark, base_dir), users, _t(spark, base_dir, "movies"))
+
+
+def ranking_features(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Examples for a ranking model, one for each logged rating, written as a table."""
+    path = out_path or fresh_path(spark, "ranking_features")
+    write_collection(examples.ranking_features(_t(spark, base_dir, "users"), _t(spark, base_dir, "rating_events")), path)
+    return spark.read.parquet(path)
+
+
 def evaluate_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """How well top-seven lists by model and by popularity find movies that users liked in held-out ratings."""
     return recommend.evaluate_recommendations(_triples(spark, base_dir))
@@ -540,6 +588,38 @@ def cluster_movies_by_genre(spark: SparkSession, base_dir: str, k: int = 8) -> D
     return cluster.kmeans_labels(model, vectors, "_id")
 
 
+# Catalog clean-up and fair ratings ------------------------------------------------
+
+
+def clean_catalog(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """The catalog with names apart from years and one spelling per genre, written as a table."""
+    path = out_path or fresh_path(spark, "clean_catalog")
+    write_collection(titles.clean_catalog(_t(spark, base_dir, "movies")), path)
+    return spark.read.parquet(path)
+
+
+def description_history(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Every version of each movie description that the metadata service gave, written as a table."""
+    path = out_path or fresh_path(spark, "description_history")
+    write_collection(catalog.description_history(_t(spark, base_dir, "tmdb_payloads")), path)
+    return spark.read.parquet(path)
+
+
+def duplicate_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movies that the catalog lists under several ids, misspelt titles included, with one id for each film."""
+    return titles.duplicate_movies(_t(spark, base_dir, "movies"))
+
+
+def debiased_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each movie's mean rating, corrected for how harshly its raters judge and for having few of them."""
+    return debias.debiased_ratings(_t(spark, base_dir, "users"))
+
+
+def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The share of the users who began in a month that still rate in each later month."""
+    return ratings.user_retention(_t(spark, base_dir, "users"), _t(spark, base_dir, "rating_events"))
+
+
 # Writing jobs --------------------------------------------------------------------
 
 
@@ -662,3 +742,9 @@ def stream_user_sessions(spark: SparkSession, base_dir: str, out_dir: str | None
     """Streams the log into an activity table; sessions split by 30 idle minutes."""
     (table,) = _run_stream(spark, base_dir, out_dir, "stream_sessions", streaming.start_activity_log, "activity")
     return streaming.user_sessions(streaming.read_appended(spark, table, streaming.ACTIVITY_COLUMNS))
+
+
+def stream_rating_bursts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streams the log; users and days with far more events than in the week before."""
+    (table,) = _run_stream(spark, base_dir, out_dir, "stream_bursts", bursts.start_rating_bursts, "alerts")
+    return bursts.read_rating_bursts(spark, table)

@@ -64,6 +64,33 @@ def register_views(spark: SparkSession, base_dir: str, names: list[str], prefix:
     return views
 
 
+LINKED_MOVIES = """
+SELECT movies._id, movies.title, movies.genres, movies_ref.tmdbId
+FROM movies INNER JOIN movies_ref ON movies._id = movies_ref.movieId
+WHERE movies_ref.tmdbId != ''
+"""
+
+
+def query_views(tables: dict[str, DataFrame], query: str) -> DataFrame:
+    """Run one SQL query over tables under the given view names.
+
+    The names exist only while the query is read: views of the session that had
+    them are put back, so different tables never get in each other's way.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    hidden = {t.name: spark.table(t.name) for t in spark.catalog.listTables() if t.isTemporary and t.name in tables}
+    try:
+        for name, table in tables.items():
+            table.createOrReplaceTempView(name)
+        return spark.sql(query)
+    finally:
+        for name in tables:
+            if name in hidden:
+                hidden[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)
+
+
 def write_collection(
     df: DataFrame,
     path: str,
