@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 
+from cinelytics.llm.text import once_per_stage
+
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 LOWER = np.array([*bytes(range(256)).lower()], np.uint8)
 
@@ -16,7 +16,6 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-@functools.lru_cache(maxsize=8)
 def _powers(base: int, size: int) -> np.ndarray:
     powers = np.full(size, base, np.uint64)
     powers[0] = 1
@@ -32,9 +31,9 @@ class RangeHashes:
         base = int(rng.integers(2**40, 2**62)) * 8 + 5 & (1 << 64) - 1
         size = 1 << max(20, len(data).bit_length())  # one size for all usual slices
         terms = values[data]
-        terms *= _powers(base, size)[: len(data)]
+        terms *= once_per_stage(_powers, base, size)[: len(data)]
         self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)))
-        self.back = _powers(pow(base, -1, 1 << 64), size)
+        self.back = once_per_stage(_powers, pow(base, -1, 1 << 64), size)
 
     def __call__(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mixed((self.sums[end] - self.sums[begin]) * self.back[begin])

@@ -30,12 +30,12 @@ def _forget_other_stages() -> None:
         _shared["stage"] = stage
 
 
-def once_per_stage(make: Callable[[str], Any], name: str) -> Any:
-    """`make(name)`, made once for all tasks of a stage that run in this worker and dropped when it turns to another."""
+def once_per_stage(make: Callable, *args: Any) -> Any:
+    """`make(*args)`, made once for all tasks of a stage that run in this worker and dropped when it turns to another."""
     _forget_other_stages()
-    if (make, name) not in _shared:
-        _shared[make, name] = make(name)
-    return _shared[make, name]
+    if (make, args) not in _shared:
+        _shared[make, args] = make(*args)
+    return _shared[make, args]
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:

@@ -103,7 +103,7 @@ class PieceEncoder:
 
     PIECES = re.compile(r" ?[^ \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]")
     OTHER_SPACE = r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-    REMEMBERED = 400_000  # pieces; beyond that those not met since the last time are forgotten
+    REMEMBERED = 150_000  # pieces; beyond that those not met since the last time are forgotten
     LINES = 500
 
     def __init__(self, tokenizer_file: str):

@@ -18,7 +18,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -240,7 +239,9 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, feature
     # At most `features` rows.
     held = words.join(F.broadcast(numbered), "beginning").select("row", "feature", "words").toArrow().to_pandas()
     column = held["feature"].to_numpy(np.int64)
-    row = pd.Index(labels_learned["row"]).get_indexer(held["row"])
+    rows = labels_learned["row"].to_numpy()
+    in_order = np.argsort(rows)
+    row = in_order[np.searchsorted(rows[in_order], held["row"].to_numpy(np.int64))]
     weights, bias = _logistic(row, column, strength(held["words"].to_numpy(float)), y, len(names))
     return ToxicityModel(characters, {b: float(w) for b, w in zip(names, weights) if abs(w) > 1e-3}, bias)
 
