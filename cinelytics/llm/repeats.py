@@ -224,6 +224,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").limit(1).count():
         in_order = docs.repartitionByRange("given").sortWithinPartitions("given", "text")
         docs = in_order.withColumn("doc_id", F.monotonically_increasing_id()).checkpoint()
+    # None is null by now. Saying so lets both joins with texts below share one shuffle.
+    docs = docs.where("doc_id IS NOT NULL")
     common = docs.sparkSession.sparkContext.broadcast(common_anchors(docs, length, anchor))
     is_common = F.col("place") % 2 == 1
     marks = (
