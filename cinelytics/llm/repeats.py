@@ -237,6 +237,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
         .agg(F.collect_list(F.struct("start", "strings", "repeated")).alias("marks"))
         .checkpoint()
     )
+    # Spark deletes the chunks' shuffle files, by far the largest, once the driver's JVM drops what named them.
+    docs.sparkSession.sparkContext._jvm.System.gc()
     opened = docs.join(marks.where("exists(marks, m -> NOT m.repeated)"), "doc_id")
     firsts = (
         opened.mapInArrow(lambda b: _strings(b, length), "high long, low int, doc_id long, start long")
