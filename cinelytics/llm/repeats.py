@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cinelytics.llm.rolling import RangeHashes
 from cinelytics.llm.text import slices, utf8
+from cinelytics.session import fresh_path
 
 LENGTH = 100
 ANCHOR = 50
@@ -217,6 +218,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     returned: rows without doc_id come first, and rows that share one are
     documents of their own, ordered by text.
     """
+    spark = docs.sparkSession
     docs = docs.select(
         F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
         F.col("doc_id").cast("long").alias("given"),
@@ -226,19 +228,21 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
         docs = in_order.withColumn("doc_id", F.monotonically_increasing_id()).checkpoint()
     # None is null by now. Saying so lets both joins with texts below share one shuffle.
     docs = docs.where("doc_id IS NOT NULL")
-    common = docs.sparkSession.sparkContext.broadcast(common_anchors(docs, length, anchor))
+    common = spark.sparkContext.broadcast(common_anchors(docs, length, anchor))
     is_common = F.col("place") % 2 == 1
-    marks = (
+    marks_path = fresh_path(spark, "repeat_marks")
+    (
         chunks(docs, length, anchor, common)
         .repartition("anchor", F.when(is_common, F.pmod("doc_id", F.lit(256))))
         .sortWithinPartitions("anchor", "content", "doc_id", "place")
         .mapInArrow(lambda b: undecided(b, length), "doc_id long, start long, strings long, repeated boolean")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "strings", "repeated")).alias("marks"))
-        .checkpoint()
+        .write.parquet(marks_path)
     )
+    marks = spark.read.parquet(marks_path)
     # Spark deletes the chunks' shuffle files, by far the largest, once the driver's JVM drops what named them.
-    docs.sparkSession.sparkContext._jvm.System.gc()
+    spark.sparkContext._jvm.System.gc()
     opened = docs.join(marks.where("exists(marks, m -> NOT m.repeated)"), "doc_id")
     firsts = (
         opened.mapInArrow(lambda b: _strings(b, length), "high long, low int, doc_id long, start long")
