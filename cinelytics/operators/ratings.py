@@ -314,6 +314,39 @@ GROUP BY gender, age
 """
 
 
+def rating_cube(users: DataFrame) -> DataFrame:
+    """Users, ratings and mean rating by gender, age and occupation, with all subtotals.
+
+    `by` names the columns a row is grouped by; the others are null there. Case
+    and outer spaces of gender and occupation don't matter, and empty is null.
+    Each user's ratings are summed inside the document, so eight rows a user,
+    not a rating, are added up before the shuffle.
+    """
+    rated = F.filter("movies", lambda e: e["movieId"].isNotNull() & e["rating"].isNotNull())
+    per_user = users.select(
+        F.nullif(F.upper(F.trim("gender")), F.lit("")).alias("gender"), "age",
+        F.nullif(F.lower(F.trim("occupation")), F.lit("")).alias("occupation"),
+        F.size(rated).alias("n"), F.aggregate(rated, F.lit(0).cast("bigint"), lambda total, e: total + e["rating"]).alias("total"),
+    ).where("n > 0")
+    names = ["gender", "age", "occupation"]
+    by = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in names))
+    return per_user.cube(*names).agg(
+        by.alias("by"), F.count(F.lit(1)).alias("n_users"), F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("mean_rating")
+    )
+
+
+RATING_CUBE_SQL = """
+WITH r AS (
+  SELECT _id, nullif(upper(trim(gender)), '') AS gender, age, nullif(lower(trim(occupation)), '') AS occupation, m.rating AS rating
+  FROM (SELECT *, unnest(movies) AS m FROM users) WHERE m.movieId IS NOT NULL AND m.rating IS NOT NULL)
+SELECT gender, age, occupation,
+       concat_ws(',', CASE WHEN grouping(gender) = 0 THEN 'gender' END, CASE WHEN grouping(age) = 0 THEN 'age' END,
+                 CASE WHEN grouping(occupation) = 0 THEN 'occupation' END) AS by,
+       count(DISTINCT _id) AS n_users, count(*) AS n_ratings, avg(rating) AS mean_rating
+FROM r GROUP BY CUBE (gender, age, occupation)
+"""
+
+
 def unknown_movie_ratings(users: DataFrame, events: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings (embedded or logged) naming movies absent from the catalog, per source and movie."""
     snapshot = rating_elements(users).where(F.col("movie_id").isNotNull()).select(

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.functions.columns import dot
-from cinelytics.operators import approx, catalog, cluster, debias, examples, fold_in, merge, profile
-from cinelytics.operators import ratings, recommend, reshape, similar, text_features, titles
+from cinelytics.operators import approx, catalog, cluster, debias, examples, fold_in, graph, merge, profile
+from cinelytics.operators import ratings, recommend, reshape, similar, text_features, titles, trends
 from cinelytics.sources import ingest
 from cinelytics.session import fresh_path, stable_path
 from cinelytics.sources.collections import (
@@ -620,6 +620,34 @@ def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return ratings.user_retention(_t(spark, base_dir, "users"), _t(spark, base_dir, "rating_events"))
 
 
+def rating_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users, ratings and mean rating by gender, age and occupation, with all subtotals."""
+    return ratings.rating_cube(_t(spark, base_dir, "users"))
+
+
+def rating_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months of the rating log whose ratings are distributed unlike the stored ones."""
+    return trends.rating_drift(_t(spark, base_dir, "users"), _t(spark, base_dir, "rating_events"))
+
+
+def rating_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many ratings to expect for each movie in the month that is under way."""
+    return trends.rating_forecast(_t(spark, base_dir, "users"), _t(spark, base_dir, "rating_events"))
+
+
+def rating_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movies that many users came to like one after another, for 'watch next' lists."""
+    return trends.rating_sequences(_t(spark, base_dir, "users"))
+
+
+def movie_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How central each movie is among those that the same users like; 1 is average."""
+    pairs = ratings.movies_liked_together(_t(spark, base_dir, "users"))
+    scores = graph.centrality(pairs.select(F.col("movie_id").alias("a"), F.col("other_id").alias("b"), F.col("n_both").alias("weight")))
+    movies = _t(spark, base_dir, "movies").select(F.col("_id").alias("movie_id"), "title")
+    return scores.withColumnRenamed("node", "movie_id").join(movies, "movie_id", "left").select("movie_id", "title", F.col("score").alias("influence"))
+
+
 # Writing jobs --------------------------------------------------------------------
 
 
