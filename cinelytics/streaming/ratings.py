@@ -6,7 +6,8 @@ new folder `batch_id=N/attempt=<uuid>`. When a stopped job restarts from its
 checkpoint, Spark replays the unfinished batch under the same id and with the
 same input, so a second attempt may exist; readers take exactly one completed
 attempt (one holding `_SUCCESS`) per batch id. Nothing is lost, nothing is
-counted twice, and nothing is ever deleted.
+counted twice, and nothing is ever deleted. `merge_batches` keeps the number of
+folders that readers open small.
 
 Three table shapes are used:
 
@@ -28,6 +29,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -79,26 +81,79 @@ def _write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.parquet(f"{table_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
-def completed_attempts(spark: SparkSession, table_dir: str) -> list[str]:
-    """One completed attempt folder per batch id (the first by name), from a file listing."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/batch_id=*/attempt=*/_SUCCESS")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    chosen: dict[str, str] = {}
-    for status in fs.globStatus(pattern) or []:
-        attempt = status.getPath().getParent()
-        batch = attempt.getParent().getName()
-        if batch not in chosen or attempt.toString() < chosen[batch]:
-            chosen[batch] = attempt.toString()
-    return [chosen[b] for b in sorted(chosen, key=lambda name: int(name.split("=", 1)[1]))]
+def _completed(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching `pattern` whose write was completed, by name, from a file listing."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    fs = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getParent().toString() for status in fs.globStatus(marks) or [])
+
+
+def _number(path: str, name: str) -> int:
+    """N of the folder `name=N` in a path."""
+    return int(path.rsplit(f"/{name}=", 1)[1].split("/", 1)[0])
+
+
+def numbers_above(n: int) -> str:
+    """A file name pattern for the whole numbers above `n`, so that the listing itself leaves out the others."""
+    if n < 0:
+        return "*"
+    digits, any_digit = str(n), "[0-9]"
+    longer = any_digit * (len(digits) + 1) + "*"
+    greater = [f"{digits[:i]}[{int(d) + 1}-9]{any_digit * (len(digits) - i - 1)}" for i, d in enumerate(digits) if d != "9"]
+    return "{" + ",".join([longer, *greater]) + "}"
+
+
+def merged_batches(spark: SparkSession, table_dir: str) -> tuple[list[str], int]:
+    """Folders of merged batches that follow each other from the first batch on, and the last batch they hold (or -1)."""
+    following: dict[int, tuple[int, str]] = {}
+    for path in _completed(spark, f"{table_dir}/merged/after=*/upto=*/attempt=*"):
+        after = _number(path, "after")
+        following[after] = max(following.get(after, (-1, "")), (_number(path, "upto"), path))
+    chain, last = [], -1
+    while last in following:
+        last, path = following[last]
+        chain.append(path)
+    return chain, last
+
+
+def completed_attempts(spark: SparkSession, table_dir: str, after: int = -1) -> list[str]:
+    """One completed attempt folder (the first by name) per batch id above `after`."""
+    chosen: dict[int, str] = {}
+    for path in _completed(spark, f"{table_dir}/batch_id={numbers_above(after)}/attempt=*"):
+        chosen.setdefault(_number(path, "batch_id"), path)
+    return [chosen[batch] for batch in sorted(chosen)]
+
+
+def _read_attempts(spark: SparkSession, table_dir: str, paths: list[str]) -> DataFrame:
+    return spark.read.option("basePath", table_dir).parquet(*paths).drop("attempt")
 
 
 def _read_batches(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The completed output of every batch in one scan, with `batch_id` and `attempt`."""
-    paths = completed_attempts(spark, table_dir)
-    if not paths:
+    """The completed output of every batch, merged or not, with its `batch_id`."""
+    merged, last = merged_batches(spark, table_dir)
+    paths = completed_attempts(spark, table_dir, last)
+    if not merged and not paths:
         raise FileNotFoundError(f"no completed batch under {table_dir}")
-    return spark.read.option("basePath", table_dir).parquet(*paths)
+    parts = [spark.read.parquet(*merged)] if merged else []
+    parts += [_read_attempts(spark, table_dir, paths)] if paths else []
+    return reduce(DataFrame.unionByName, parts)
+
+
+def merge_batches(spark: SparkSession, table_dir: str) -> int:
+    """Write the batches since the last merge together, in files of a good size; returns their number.
+
+    Run it now and then (say, daily) beside a streaming job, whatever the shape
+    of its table: readers then open a few merged folders and the newest batches
+    only. Each row is merged once. The merged batches' own folders stay, are no
+    longer read, and may be deleted once no running query reads them. A merge
+    that stops half-way or runs twice changes nothing for readers.
+    """
+    _, last = merged_batches(spark, table_dir)
+    paths = completed_attempts(spark, table_dir, last)
+    if paths:
+        target = f"{table_dir}/merged/after={last}/upto={_number(paths[-1], 'batch_id')}/attempt={uuid.uuid4().hex}"
+        _read_attempts(spark, table_dir, paths).hint("rebalance").write.parquet(target)
+    return len(paths)
 
 
 def _start(

@@ -1,5 +1,6 @@
 """Stopping and restarting the streamed ingestion loses and duplicates nothing."""
 
+import fnmatch
 import glob
 import os
 import tempfile
@@ -77,6 +78,44 @@ def test_keyed_table_compaction_keeps_the_latest_row_per_key(spark):
     assert sorted(tuple(r) for r in compacted.collect()) == [(1, 10, 5.0), (1, 11, 4.0)]
 
 
+def test_patterns_name_exactly_the_greater_numbers():
+    for n in [-1, 0, 7, 9, 10, 19, 90, 99, 100, 109, 989, 999, 1099]:
+        inside = streaming.numbers_above(n).strip("{}").split(",")
+        assert [m for m in range(3000) if any(fnmatch.fnmatchcase(str(m), p) for p in inside)] == list(range(n + 1, 3000))
+
+
+def test_merged_batches_are_read_once_and_instead_of_their_parts(spark, tmp_path):
+    table = str(tmp_path / "table")
+
+    def write(batch: int) -> None:
+        streaming._write_batch(spark.createDataFrame([(batch % 3, batch)], "k bigint, v bigint"), table, batch)
+
+    def check(upto: int) -> None:
+        assert sorted(r.v for r in streaming.read_appended(spark, table, ["v"]).collect()) == list(range(upto + 1))
+        latest = {r.k: r.v for r in streaming.read_keyed(spark, table, ["k"], ["k", "v"]).collect()}
+        assert latest == {v % 3: v for v in range(upto + 1)}
+
+    for batch in range(9):
+        write(batch)
+    assert streaming.merge_batches(spark, table) == 9 and streaming.merge_batches(spark, table) == 0
+    check(8)
+    write(8)  # replayed after the merge
+    for batch in range(9, 12):
+        write(batch)
+    check(11)
+    assert len(streaming.completed_attempts(spark, table, 8)) == 3
+    # Two merges at once, the second seeing one batch more; and one that never completed.
+    streaming._read_attempts(spark, table, streaming.completed_attempts(spark, table, 8)[:2]).write.parquet(f"{table}/merged/after=8/upto=10/attempt=a")
+    assert streaming.merge_batches(spark, table) == 1
+    streaming._read_attempts(spark, table, streaming.completed_attempts(spark, table, 8)).write.parquet(f"{table}/merged/after=8/upto=11/attempt=b")
+    os.makedirs(f"{table}/merged/after=11/upto=20/attempt=c")
+    check(11)
+    write(12)
+    check(12)
+    files = {f.split("/attempt=")[0].split("/table/")[1] for f in streaming.read_appended(spark, table, ["v"]).inputFiles()}
+    assert files == {"merged/after=-1/upto=8", "merged/after=8/upto=11", "batch_id=12"}
+
+
 STREAM_JOBS = {
     "stream_ingest_ratings": streaming.INGESTED_RATINGS_SQL,
     "stream_quarantine_ratings": streaming.QUARANTINED_RATINGS_SQL,
