@@ -218,7 +218,7 @@ def cluster_report(
 
 def sparse_vectors(features: DataFrame) -> DataFrame:
     """Replace the columns size, indices and values by one vector column, `features`."""
-    vector = F.udf(lambda size, indices, values: Vectors.sparse(size, indices, values), VectorUDT())
+    vector = F.udf(lambda size, indices, values: Vectors.sparse(size, indices, values), VectorUDT(), useArrow=True)
     return features.withColumn("features", vector("size", "indices", "values")).drop("size", "indices", "values")
 
 
