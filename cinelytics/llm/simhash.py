@@ -73,6 +73,8 @@ def links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     segment's Hamming ball, setting bits only: of two values one bit apart,
     one reaches the other that way. Beyond one bit, bits are also cleared.
     Table matches are verified on all 64 bits. A pair may come more than once.
+    The probes outnumber the nodes by far, which Spark's size estimates don't
+    see, so the join asks for a shuffle instead of a broadcast.
     """
     tables, probes = [], []
     for i, (first, width, radius) in enumerate(segments(max_bits)):
@@ -91,7 +93,7 @@ def links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         F.col("node").alias("other"), F.col("fp").alias("other_fp"), F.explode(F.concat(*probes)).alias("key")
     )
     differing = F.bit_count(F.col("fp").bitwiseXOR(F.col("other_fp")))
-    return table.join(probe, "key").where(differing.between(1, max_bits)).select(
+    return table.hint("merge").join(probe, "key").where(differing.between(1, max_bits)).select(
         F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")
     )
 

@@ -166,6 +166,13 @@ def test_simhash_groups_match_all_pairs(spark, docs, texts):
     assert simhash.near_duplicate_groups(empty(spark)).count() == 0
 
 
+def test_probes_of_fingerprints_are_not_broadcast(spark):
+    nodes = spark.createDataFrame([(1, 7), (2, 3), (3, -1)], "node bigint, fp bigint")
+    linked = simhash.links(nodes)
+    assert {(r.a, r.b) for r in linked.collect()} == {(2, 1)}
+    assert "Broadcast" not in linked._jdf.queryExecution().executedPlan().toString()
+
+
 def test_unlike_rows_stay_whatever_their_id(spark):
     rows = [(None, prose(1, 90), "a"), (None, prose(2, 90), "b"), (4, prose(3, 90), "c"), (4, prose(4, 90), "d"), (5, prose(1, 90), "e")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, row string")
