@@ -67,11 +67,26 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many words of each document a mix of all sources by cycling schedules takes, and when."""
-    return mixture.place(read_table(spark, base_dir, "documents"), carried=("doc_id",)).select(
-        "doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("passes")).alias("taken"), "positions"
+def source_mixture(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the mix of all sources by cycling schedules, in training order, and list what it takes of each document.
+
+    The words taken are counted in the mix as read back; documents that it leaves out follow with none.
+    """
+    path = out_dir or fresh_path(spark, "source_mixture")
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "source")
+    # Ids may repeat. A stored table's rows come in the same order each time, so their numbers tell them apart.
+    numbered = docs.withColumn("row", F.monotonically_increasing_id())
+    mixture.numbered_mix(numbered).write.option("compression", "zstd").parquet(path)
+    uses = spark.read.parquet(path).select(
+        "row", "doc.doc_id", mixture.word_count("doc.text").alias("size"), "source_size", "target", "position"
     )
+    taken = uses.groupBy("row", "doc_id", "size", "source_size", "target").agg(
+        F.sum("size").alias("taken"), F.array_sort(F.collect_list("position")).alias("positions")
+    )
+    left_out = mixture.place(docs, carried=("doc_id",)).where("passes = 0").select(
+        "doc.doc_id", "size", "source_size", "target", F.lit(0).cast("long").alias("taken"), "positions"
+    )
+    return taken.drop("row").unionByName(left_out)
 
 
 def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,6 +23,11 @@ RANGES = 1 << 16
 CURRICULUM = ((0.0, 1.0, 2.0), (3.0, 2.0, 1.0), (2.0, 3.0, 4.0))
 
 
+def word_count(text: str) -> Column:
+    """Words in the text of that column; 0 if it is null."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def cycled_schedules(rank: Column, schedules: tuple[tuple[float, ...], ...] = CURRICULUM) -> Column:
     """A schedule per source: the given ones in turn, by the source's rank from 0."""
     listed = F.array(*(F.array(*map(F.lit, weights)) for weights in schedules))
@@ -75,7 +80,7 @@ def place(
     sized = docs.select(
         F.struct(*carried).alias("doc"),
         "doc_id",
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        word_count("text").alias("size"),
         # A key without nulls, so that joins and windows share one partitioning.
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"),
         F.xxhash64("doc_id", F.lit(seed)).alias("shuffled"),
@@ -93,7 +98,8 @@ def place(
         "source_key", "range", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("range_start")
     ).join(targets, "source_key")
 
-    inside = Window.partitionBy("source_key", "range").orderBy("shuffled", "doc_id")
+    # Rows that share all of these are alike in everything but their text.
+    inside = Window.partitionBy("source_key", "range").orderBy("shuffled", "doc_id", "size")
     middle = (
         F.col("range_start")
         + F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -137,3 +143,18 @@ def mix(docs: DataFrame, schedule=cycled_schedules, max_passes: int = MAX_PASSES
     placed = place(docs, schedule, max_passes)
     used = placed.select("doc", F.explode("positions").alias("position"))
     return used.repartitionByRange("position").sortWithinPartitions("position", "doc.doc_id").select("doc.*")
+
+
+def numbered_mix(docs: DataFrame, schedule=cycled_schedules, max_passes: int = MAX_PASSES) -> DataFrame:
+    """The training mix of documents with a unique `row`, with what placed each use.
+
+    Returns row, doc (the input row), source_size, target and position, in
+    training order. `docs` is read more than once and must number its rows alike
+    each time. Texts join their positions without being sorted, which takes less
+    memory than `mix`.
+    """
+    placed = place(docs, schedule, max_passes, carried=("row",)).where("passes > 0")
+    placed = placed.select("doc.row", "source_size", "target", "positions")
+    used = docs.select("row", F.struct("*").alias("doc")).join(placed.hint("shuffle_hash"), "row")
+    used = used.select("row", "doc", "source_size", "target", F.explode("positions").alias("position"))
+    return used.repartitionByRange("position").sortWithinPartitions("position", "doc.doc_id")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cinelytics.llm import (
     decontaminate,
+    jobs,
     language_model,
     mixture,
     repeats,
@@ -260,6 +261,24 @@ def test_mixture_meets_targets_and_keeps_columns(spark, docs):
     assert mixture.mix(empty(spark)).count() == 0
 
 
+def test_words_taken_are_those_of_the_written_mix(spark, tmp_path):
+    rows = [(i // 2, prose(i, i % 40), "abc"[i % 3] if i % 7 else None) for i in range(300)] + [(None, None, "tiny"), (7, prose(1, 9), "tiny")]
+    many = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    many.write.parquet(str(tmp_path / "in" / "documents.parquet"))
+    found = jobs.source_mixture(spark, str(tmp_path / "in"), out_dir=str(tmp_path / "mix")).collect()
+    mixed = spark.read.parquet(str(tmp_path / "mix"))
+    in_mix = collections.Counter()
+    for r in mixed.select("doc.doc_id", "doc.text").collect():
+        in_mix[r.doc_id] += len((r.text or "").split())
+    taken = collections.Counter()
+    for r in found:
+        taken[r.doc_id] += r.taken
+        assert r.taken == r["size"] * len(r.positions)
+    assert taken == in_mix and len(found) == len(rows)
+    placed = mixture.place(many).select("doc.doc_id", "size", "source_size", "target", "positions").collect()
+    assert sorted(map(repr, placed)) == sorted(repr(r) for r in spark.createDataFrame(found).select(placed[0].__fields__).collect())
+
+
 def test_a_source_weighted_late_comes_late(spark):
     rows = [(i, prose(i, 20), "ab"[i % 2]) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
