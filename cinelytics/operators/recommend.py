@@ -322,20 +322,21 @@ def _block_top_k(k: int, chunk_rows: int):
         take = min(k, len(mids))
         out_u, out_m, out_s = [], [], []
         has_seen = "seen" in users.columns
-        for start in range(0, len(users), chunk_rows):
-            part = users.iloc[start : start + chunk_rows]
+        rows = max(1, min(chunk_rows, SCORES_AT_ONCE // len(mids)))
+        for start in range(0, len(users), rows):
+            part = users.iloc[start : start + rows]
             uf = np.stack(part["features"].map(lambda a: np.asarray(a, dtype=np.float64)).to_numpy())
             # Accumulate the products column by column, in order, as the JVM dot does.
             scores = np.zeros((len(part), len(mids)))
             for j in range(uf.shape[1]):
-                scores = scores + uf[:, j : j + 1] * mf[:, j][None, :]
+                scores += uf[:, j : j + 1] * mf[:, j][None, :]
             if has_seen:
                 for row, seen in enumerate(part["seen"].to_numpy()):
                     if seen is not None and len(seen):
                         cols = position.get_indexer(np.asarray(seen, dtype=np.int64))
                         scores[row, cols[cols >= 0]] = -np.inf
             keyed = np.round(scores, 6)
-            kth = np.partition(keyed, len(mids) - take, axis=1)[:, len(mids) - take]
+            kth = np.partition(keyed, len(mids) - take, axis=1)[:, len(mids) - take].copy()
             for row, uid in enumerate(part["user_id"].to_numpy()):
                 cand = np.nonzero((keyed[row] >= kth[row]) & np.isfinite(keyed[row]))[0]
                 best = cand[np.lexsort((mids[cand], -keyed[row, cand]))][:take]
@@ -352,10 +353,12 @@ def _block_top_k(k: int, chunk_rows: int):
 
 
 # Target sizes of one scoring cell: users scored together, and candidate movies
-# each of them is scored against. A cell's score matrix is built `chunk_rows`
-# users at a time, so its memory stays near chunk_rows x MOVIES_PER_CELL doubles.
+# each of them is scored against. A cell's score matrix is built for at most
+# `chunk_rows` users and SCORES_AT_ONCE scores at a time, whatever the cell's size;
+# a task holds about four such matrices.
 USERS_PER_CELL = 20000
 MOVIES_PER_CELL = 8192
+SCORES_AT_ONCE = 1 << 19
 
 
 def recommend_for_all(

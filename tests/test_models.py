@@ -2,8 +2,10 @@
 
 import os
 import tempfile
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
@@ -95,6 +97,19 @@ def test_block_top_k_matches_brute_force_with_ties_and_seen_movies(spark):
         assert sorted(got.get(u, [])) == want
 
 
+def test_scoring_memory_does_not_follow_the_number_of_candidates():
+    rng = np.random.default_rng(4)
+    users = pd.DataFrame({"user_id": range(600), "features": list(rng.normal(size=(600, 4)))})
+    movies = pd.DataFrame({"movie_id": range(8192), "features": list(rng.normal(size=(8192, 4)))})
+    tracemalloc.start()
+    try:
+        found = recommend._block_top_k(3, 512)(users, movies)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 1800 and peak < 50e6
+
+
 def test_recommend_for_user_scores_the_right_entities(spark):
     # Disjoint id ranges: a user/movie swap would find no factors at all.
     users = spark.createDataFrame([(1, [1.0, 0.0]), (3, [0.0, 2.0])], "user_id bigint, features array<double>")
