@@ -164,6 +164,12 @@ def test_refreshed_model_takes_the_stored_ones_place_only_when_better(spark, bas
         assert again.stored_rmse == pytest.approx(row.new_rmse, rel=1e-6)
 
 
+def test_a_refreshed_model_is_fitted_to_saved_merged_ratings(spark, base, tmp_path):
+    path = str(tmp_path / "merged")
+    row = jobs.refresh_model(spark, base, store=str(tmp_path / "store"), merged_path=path).first()
+    assert spark.read.parquet(path).selectExpr("sum(size(movies))").first()[0] == row.n_new
+
+
 def test_catalog_clusters_keep_entries_with_their_nearer_mean(spark, base, tmp_path):
     out = str(tmp_path / "clusters")
     rows = {(r._id, r.tmdbId): r for r in jobs.cluster_catalog(spark, base, out_dir=out).collect()}
