@@ -2,31 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cinelytics.functions.columns import MICROS_PER_DAY, valid_rating
 from cinelytics.operators.reshape import rated_elements
 
 
-def known_before(known: DataFrame, key: str) -> DataFrame:
-    """(key, ts, n, mean): number and mean of the key's ratings strictly before each of its times.
+# Ratings are counted in periods first, so that a movie with a large share of all
+# ratings is spread over many tasks, and inside each period after that.
+PERIOD_DAYS = 30
 
-    Sums run over a key's days first and inside each day after that, so a movie
-    with a large share of all ratings is spread over many tasks.
+
+def with_known_before(rows: DataFrame, rated: DataFrame, side: str) -> DataFrame:
+    """Add {side}_n and {side}_mean: number and mean of the same user's or movie's ratings strictly before each row's ts.
+
+    Both inputs hold the same ratings as (user_id, movie_id, period, ts, n, total),
+    `rows` possibly with more columns. `rated` gives each period's sums alone, so
+    that the wider rows are shuffled only once.
     """
-    day = F.floor(F.unix_micros("ts") / MICROS_PER_DAY).alias("day")
-    moments = known.groupBy(key, day, "ts").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
-    days = moments.groupBy(key, "day").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    key = f"{side}_id"
+    before = Window.partitionBy(key).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(key, "period").orderBy(F.unix_micros("ts")).rangeBetween(Window.unboundedPreceding, -1)
 
-    def earlier(column: str, order: str, *within: str) -> F.Column:
-        frame = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    def earlier(column: str, frame: WindowSpec) -> F.Column:
         return F.coalesce(F.sum(column).over(frame), F.lit(0))
 
-    starts = days.select(key, "day", *(earlier(c, "day", key).alias(f"{c}_start") for c in ("n", "total")))
-    inside = moments.select(key, "day", "ts", *(earlier(c, "ts", key, "day").alias(c) for c in ("n", "total")))
-    n, total = F.col("n") + F.col("n_start"), F.col("total") + F.col("total_start")
-    return inside.join(starts, [key, "day"]).select(key, "ts", n.alias("n"), F.when(n > 0, total / n).alias("mean"))
+    periods = rated.groupBy(key, "period").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    starts = periods.select(key, "period", earlier("n", before).alias("n_start"), earlier("total", before).alias("total_start"))
+    rows = rows.select("*", earlier("n", inside).alias("n_inside"), earlier("total", inside).alias("total_inside"))
+    n, total = F.col("n_start") + F.col("n_inside"), F.col("total_start") + F.col("total_inside")
+    return rows.join(starts, [key, "period"]).withColumns(
+        {f"{side}_n": n, f"{side}_mean": F.when(n > 0, total / n)}
+    ).drop("n_start", "total_start", "n_inside", "total_inside")
 
 
 def ranking_features(users: DataFrame, events: DataFrame) -> DataFrame:
@@ -37,16 +45,25 @@ def ranking_features(users: DataFrame, events: DataFrame) -> DataFrame:
     """
     logged = events.where(valid_rating("rating")).select(
         "event_id", F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id"), "rating", "ts"
-    ).dropDuplicates(["event_id"])
+    )
     stored = rated_elements(users).where("rated_at IS NOT NULL").select(
-        "user_id", "movie_id", F.col("rating").cast("double").alias("rating"), F.col("rated_at").alias("ts")
+        F.lit(None).cast("bigint").alias("event_id"), "user_id", "movie_id",
+        F.col("rating").cast("double").alias("rating"), F.col("rated_at").alias("ts"),
+    )
+    period = F.floor(F.unix_micros("ts") / (PERIOD_DAYS * MICROS_PER_DAY))
+    # Filtered here, all later steps need the same rows and share one shuffle.
+    known = logged.unionByName(stored).withColumn("period", period).where(
+        "user_id IS NOT NULL AND movie_id IS NOT NULL AND period IS NOT NULL"
+    ).repartition("user_id", "period")
+    # Copies of an event are alike and count once; embedded repeats count each.
+    is_logged = F.col("event_id").isNotNull()
+    rated = known.groupBy("user_id", "period", "movie_id", "ts", "event_id").agg(
+        F.when(is_logged, 1).otherwise(F.count(F.lit(1))).alias("n"),
+        F.when(is_logged, F.max("rating")).otherwise(F.sum("rating")).alias("total"),
     )
-    known = stored.unionByName(logged.drop("event_id"))
-    for side in ("user", "movie"):
-        before = known_before(known, f"{side}_id").withColumnsRenamed({"n": f"{side}_n", "mean": f"{side}_mean"})
-        logged = logged.join(before, [f"{side}_id", "ts"])
-    return logged.select(
-        "event_id", "user_id", "movie_id", "rating", "ts", "user_n", "user_mean", "movie_n", "movie_mean"
+    rows = with_known_before(with_known_before(rated, rated, "user"), rated, "movie")
+    return rows.where(is_logged).select(
+        "event_id", "user_id", "movie_id", F.col("total").alias("rating"), "ts", "user_n", "user_mean", "movie_n", "movie_mean"
     )
 
 
