@@ -3,6 +3,7 @@
 import os
 from datetime import datetime, timedelta
 
+import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -49,3 +50,30 @@ def test_alerts_show_at_once_and_late_events_withdraw_them(spark, tmp_path):
         seen = max(int(name.split("=")[1]) for name in os.listdir(tmp_path / "alerts") if name.startswith("batch_id=")) + 1
         assert {r for r in new if r[1] == day} == want, i
     assert [(r.user_id, r.n_events) for r in bursts.read_rating_bursts(spark, str(tmp_path / "alerts")).where("mean_before < 1").collect()] == [(2, 5)]
+
+
+def test_many_users_are_judged_with_one_access_to_the_state():
+    class State(list):
+        reads = writes = 0
+
+        def get(self):
+            self.reads += 1
+            return iter(self)
+
+        def appendValue(self, entry):
+            self.writes += 1
+            self.append(entry)
+
+    class Handle:
+        def getListState(self, name, schema, ttl_ms):
+            return state
+
+    state, detector = State(), bursts.BurstDetector()
+    detector.init(Handle())
+    # 50 users with one event a day for 20 days; every tenth user has five more on the last day.
+    rows = [(user, day) for user in range(50) for day in range(20)] + [(user, 19) for user in range(0, 50, 10) for _ in range(5)]
+    frame = pd.DataFrame(rows, columns=["user_id", "day"]).assign(users=0).rename_axis("event_id").reset_index()
+    (alerts,) = detector.handleInputRows((0,), iter([frame[:700], frame[700:], frame[:9]]), None)
+    assert alerts.values.tolist() == [[user, 19, 6, 1.0, True] for user in range(0, 50, 10)]
+    assert not list(detector.handleInputRows((0,), iter([frame]), None))  # copies change nothing
+    assert (state.reads, state.writes) == (2, 1)
