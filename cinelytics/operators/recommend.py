@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelytics.functions.columns import dot, hash_bucket
+from cinelytics.operators.als_paths import RatingBlocks
 from cinelytics.operators.reshape import TRAIN_TEST_SPLIT_SQL, titles_for_few
 
 
@@ -142,15 +143,6 @@ def split_rows(triples: DataFrame, seed: str, train_share: int = 80) -> tuple[Da
     return triples.where(bucket < train_share), triples.where(bucket >= train_share)
 
 
-def model_rmse(model: ALSModel, rows: DataFrame) -> float | None:
-    """RMSE of a fitted model on rows whose user and movie both have factors."""
-    pred = model.transform(rows)
-    value = pred.agg(
-        F.sqrt(F.avg(F.pow(F.col("rating").cast("double") - F.col("prediction").cast("double"), 2)))
-    ).first()[0]
-    return None if value is None or math.isnan(value) else float(value)
-
-
 def grid_search(
     train: DataFrame,
     ranks: Iterable[int] = GRID_RANKS,
@@ -164,28 +156,25 @@ def grid_search(
 
     Returns the trial table (rank, max_iter, reg_param, rmse, is_best) and the
     winning parameters: the lowest finite RMSE, ties to the earliest in grid
-    order. The inner split is cached while the trials run and released after;
-    `parallelism` trials run concurrently as separate Spark jobs.
+    order. Models that differ only in their number of iterations share one run
+    of them, which is scored on the way; `parallelism` runs are made at once as
+    separate Spark jobs. The ratings are kept in blocks meanwhile.
     """
-    fit_rows, valid_rows = split_rows(train, inner_seed)
-    fit_rows = fit_rows.cache()
-    valid_rows = valid_rows.cache()
+    ranks, max_iters, reg_params = list(ranks), list(max_iters), list(reg_params)
     combos = list(itertools.product(ranks, max_iters, reg_params))
-
-    def trial(combo: tuple[int, int, float]) -> float | None:
-        rank, max_iter, reg = combo
-        params = base._replace(rank=rank, max_iter=max_iter, reg_param=reg)
-        return model_rmse(als_fit(fit_rows, params), valid_rows)
-
-    try:
-        if parallelism > 1:
-            with ThreadPoolExecutor(max_workers=parallelism) as pool:
-                scores = list(pool.map(trial, combos))
-        else:
-            scores = [trial(c) for c in combos]
-    finally:
-        fit_rows.unpersist()
-        valid_rows.unpersist()
+    fit_rows, _ = split_rows(train, inner_seed)
+    rows = train.withColumn("train", hash_bucket(inner_seed, "user_id", "movie_id") < 80)
+    blocks = RatingBlocks(rows)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        try:
+            # Without iterations, ALS gives the factors from which all models of a rank begin.
+            begins = dict(zip(ranks, pool.map(lambda r: als_fit(fit_rows, base._replace(rank=r, max_iter=0)).userFactors, ranks)))
+            runs = list(itertools.product(ranks, reg_params))
+            errors = dict(zip(runs, pool.map(lambda run: blocks.errors(begins[run[0]], run[1], max_iters), runs)))
+        finally:
+            blocks.unpersist()
+    scores = [errors[rank, reg][max_iter] for rank, max_iter, reg in combos]
 
     best_index = None
     for i, s in enumerate(scores):

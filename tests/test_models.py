@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
-from cinelytics.operators import cluster, recommend, text_features
+from cinelytics.operators import als_paths, cluster, recommend, text_features
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +65,43 @@ def test_grid_search_marks_the_lowest_finite_rmse(spark, planted):
     assert (best.rank, best.max_iter, best.reg_param) == (winner.rank, winner.max_iter, winner.reg_param)
 
 
+def test_grid_search_runs_shared_iterations_once_and_scores_as_if_each_model_were_fitted(spark, planted, monkeypatch):
+    # A movie and a user with one rating each are cold in one part, and repeated ratings count each time.
+    rare = spark.createDataFrame([(1, 2000, 1.0), (900, 1001, 2.0), (5, 1002, 1.0), (5, 1002, 1.0)], planted.schema)
+    rows = planted.unionByName(rare)
+    train, rest = recommend.split_rows(rows, "7")
+    expected = {}
+    for rank, max_iter in ((2, 2), (2, 5), (3, 2), (3, 5)):
+        model = recommend.als_fit(train, recommend.AlsParams(rank=rank, max_iter=max_iter, reg_param=0.01))
+        scored = model.transform(rest)
+        expected[rank, max_iter] = scored.agg(F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2))).first()[0]
+    fit, iterations = recommend.als_fit, []
+    monkeypatch.setattr(recommend, "als_fit", lambda t, p: iterations.append(p.max_iter) or fit(t, p))
+    table, _ = recommend.grid_search(rows, ranks=(2, 3), max_iters=(2, 5), reg_params=(0.01,), parallelism=2)
+    assert {(r["rank"], r.max_iter): r.rmse for r in table.collect()} == pytest.approx(expected, abs=1e-5)
+    assert sum(iterations) == 0
+
+
+def test_a_block_is_solved_alike_in_steps_of_any_size(monkeypatch):
+    rng = np.random.default_rng(5)
+    users, movies = rng.integers(0, 9, 400), rng.integers(0, 30, 400)
+    ratings, train = rng.integers(1, 6, 400).astype(np.float32), (rng.random(400) < 0.8) & (users != 4)
+    factors = rng.normal(size=(len(np.unique(movies)), 3)).astype(np.float32)
+    block = als_paths.make_block(0, 1, users, movies, ratings, train)
+    monkeypatch.setattr(als_paths, "IDS_AT_ONCE", 2)
+    monkeypatch.setattr(als_paths, "RATINGS_AT_ONCE", 7)
+    got = als_paths.solve(block, factors, 0.1)
+    position = np.searchsorted(np.unique(movies), movies)
+    for i, user in enumerate(block.ids):
+        own = train & (users == user)
+        x = factors[position[own]].astype(float)
+        if own.any():
+            want = np.linalg.solve(x.T @ x + 0.1 * own.sum() * np.eye(3), x.T @ ratings[own])
+            assert got[i] == pytest.approx(want, abs=1e-5)
+        else:
+            assert np.isnan(got[i]).all()
+
+
 def test_fit_or_load_trains_once_then_loads_and_rejects_partial_models(spark, planted):
     path = os.path.join(tempfile.mkdtemp(prefix="fol-"), "model")
     grid = dict(ranks=(3,), max_iters=(5,), reg_params=(0.01, 0.1))
