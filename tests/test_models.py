@@ -115,6 +115,14 @@ def test_fit_or_load_trains_once_then_loads_and_rejects_partial_models(spark, pl
         recommend.fit_or_load(planted, partial, **grid)
 
 
+def test_fit_or_load_fits_only_the_winner_to_the_end(planted, monkeypatch):
+    fit, iterations = recommend.als_fit, []
+    monkeypatch.setattr(recommend, "als_fit", lambda t, p: iterations.append(p.max_iter) or fit(t, p))
+    path = os.path.join(tempfile.mkdtemp(prefix="fol-"), "model")
+    found = recommend.fit_or_load(planted, path, ranks=(3,), max_iters=(2, 5), reg_params=(0.01, 0.1))
+    assert sum(iterations) == found.params.max_iter
+
+
 def test_block_top_k_matches_brute_force_with_ties_and_seen_movies(spark):
     rng = np.random.default_rng(3)
     users = {u: rng.integers(-2, 3, 4).astype(float) for u in range(1, 41)}
