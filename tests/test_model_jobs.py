@@ -118,6 +118,13 @@ def test_recommend_titles_are_the_models_best_popular_movies(spark, base):
     assert [r.score for r in out] == pytest.approx([-s for s, _ in scored], abs=2e-6)
 
 
+def test_recommend_titles_fits_only_the_model_it_uses_to_the_end(spark, data_root, tmp_path, monkeypatch):
+    fit, iterations = recommend.als_fit, []
+    monkeypatch.setattr(recommend, "als_fit", lambda t, p: iterations.append(p.max_iter) or fit(t, p))
+    jobs.recommend_titles(spark, f"{data_root}/sf0.001", model_path=str(tmp_path / "model"))
+    assert sum(iterations) in (4, 10, 15)
+
+
 def test_fit_or_load_model_beats_the_training_mean_on_held_out_rows(spark, base):
     row = jobs.fit_or_load_model(spark, base).first()
     assert (row["rank"], row.max_iter) in {(r, i) for r in (5, 7, 10) for i in (4, 10, 15)}
