@@ -3,12 +3,15 @@
 A model of 15 iterations passes through those of 4 and 10 with the same rank,
 regularisation and seed, so one path gives the errors of all three. Ratings are
 cut once into blocks of users and blocks of movies, which all paths share. In
-each iteration a block gets the factors that its ratings need and solves its own.
+each iteration a task gets the factors that its blocks need, each factor once, and
+solves them one after the other.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -18,10 +21,12 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Factors are sent to every block that needs them, so fewer blocks send less and
-# larger blocks take more memory: about 12 bytes a rating.
-MIN_BLOCKS = 4
-RATINGS_PER_BLOCK = 16_000_000
+# Factors are sent to every task that needs them, so fewer tasks send less; paths run
+# at once keep the other cores busy. A task holds all its ratings only while they are
+# cut (13 bytes each), later one block of them at a time.
+MIN_TASKS = 2
+RATINGS_PER_TASK = 32_000_000
+RATINGS_PER_BLOCK = 4_000_000
 # Sizes of the steps in which a block is solved, which bound the memory for its equations.
 IDS_AT_ONCE = 1 << 14
 RATINGS_AT_ONCE = 1 << 13
@@ -30,8 +35,8 @@ RATINGS_AT_ONCE = 1 << 13
 class Block(NamedTuple):
     """The ratings of one block of users (or movies), its `ids` ascending.
 
-    `others` are positions among the movies (or users) that the block has ratings
-    with, ordered by their block and id, as their factors arrive.
+    `others` are positions among the movies (or users) that the block's task has
+    ratings with, ordered by their block and id, as their factors arrive.
     """
 
     number: int
@@ -40,7 +45,7 @@ class Block(NamedTuple):
     others: np.ndarray
     ratings: np.ndarray
     held_out: tuple[np.ndarray, np.ndarray, np.ndarray]  # position in ids, in others, rating
-    needed: list[np.ndarray]  # for each block of the other side, positions of the ids that it needs
+    needed: list[np.ndarray]  # for each task of the other side, positions of the ids that it needs
 
 
 def block_of(ids: np.ndarray, n_blocks: int) -> np.ndarray:
@@ -48,13 +53,19 @@ def block_of(ids: np.ndarray, n_blocks: int) -> np.ndarray:
     return (mixed % np.uint64(n_blocks)).astype(np.int64)
 
 
-def make_block(number: int, n_blocks: int, own: np.ndarray, other: np.ndarray, rating: np.ndarray, train: np.ndarray) -> Block:
+def make_block(
+    number: int, n_blocks: int, own: np.ndarray, other: np.ndarray, rating: np.ndarray, train: np.ndarray,
+    other_ids: np.ndarray | None = None, n_tasks: int = 1,
+) -> Block:
+    """A block from its ratings; `other_ids` are those of its whole task, ascending (default: of the block)."""
     ids, row = np.unique(own, return_inverse=True)
-    other_ids, column = np.unique(other, return_inverse=True)
+    other_ids = np.unique(other) if other_ids is None else other_ids
+    column = np.searchsorted(other_ids, other)
     blocks = block_of(other_ids, n_blocks)
     place = np.empty(len(other_ids), np.int32)
     place[np.argsort(blocks, kind="stable")] = np.arange(len(other_ids), dtype=np.int32)
-    needed = [np.unique(row[blocks[column] == b]).astype(np.int32) for b in range(n_blocks)]
+    tasks = (blocks % n_tasks)[column]
+    needed = [np.unique(row[tasks == task]).astype(np.int32) for task in range(n_tasks)]
     row, column = row.astype(np.int32), place[column]
     order = np.flatnonzero(train)
     order = order[np.argsort(row[order], kind="stable")]
@@ -102,15 +113,16 @@ def squared_error(block: Block, own: np.ndarray, others: np.ndarray) -> tuple[fl
     return total, n
 
 
-def _received(items: Iterator[tuple]) -> tuple[Block, np.ndarray | None]:
-    """A block and the factors sent to it, in the order of the blocks that sent them."""
-    block, parts = None, {}
+def _received(items: Iterator[tuple]) -> tuple[np.ndarray | None, Iterator[Block]]:
+    """The factors sent to a task, in the order of the blocks that sent them, and its blocks, which follow."""
+    parts, first = {}, []
     for _, value in items:
         if isinstance(value, Block):
-            block = value
-        else:
-            parts[value[0]] = value[1]
-    return block, np.concatenate([parts[b] for b in sorted(parts)]) if parts else None
+            first.append(value)
+            break
+        parts[value[0]] = value[1]
+    factors = np.concatenate([parts.pop(b) for b in sorted(parts)]) if parts else None
+    return factors, itertools.chain(first, (block for _, block in items))
 
 
 def _sent(block: Block, factors: np.ndarray) -> Iterator[tuple]:
@@ -122,16 +134,19 @@ def _sent(block: Block, factors: np.ndarray) -> Iterator[tuple]:
 class RatingBlocks:
     """Training and held-out ratings, cut into blocks of users and of movies and kept for many paths.
 
-    `rows` holds user_id, movie_id (32-bit), rating and train (boolean).
+    `rows` holds user_id, movie_id (32-bit), rating and train (boolean). Each task
+    has every `n_tasks`-th block.
     """
 
-    def __init__(self, rows: DataFrame, n_blocks: int | None = None):
-        self.n_blocks = n_blocks or max(MIN_BLOCKS, math.ceil(rows.count() / RATINGS_PER_BLOCK))
+    def __init__(self, rows: DataFrame):
+        n_ratings = rows.count()
+        self.n_tasks = max(MIN_TASKS, math.ceil(n_ratings / RATINGS_PER_TASK))
+        self.n_blocks = self.n_tasks * max(1, math.ceil(n_ratings / self.n_tasks / RATINGS_PER_BLOCK))
         self.users = self._blocks(rows, "user_id", "movie_id")
         self.movies = self._blocks(rows, "movie_id", "user_id")
 
     def _blocks(self, rows: DataFrame, own: str, other: str) -> RDD:
-        n_blocks = self.n_blocks
+        n_blocks, n_tasks = self.n_blocks, self.n_tasks
         types = {"own": np.int32, "other": np.int32, "rating": np.float32, "train": np.bool_}
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,20 +157,26 @@ class RatingBlocks:
                     values = [pa.array([c[blocks == b].tobytes()], pa.binary()) for c in columns]
                     yield pa.record_batch([pa.array([b], pa.int32()), *values], ["block", *types])
 
-        def join(number: int, pieces: Iterator[tuple]) -> Iterator[tuple]:
-            columns = list(zip(*(values for _, values in pieces))) or [()] * len(types)
-            arrays = [np.frombuffer(b"".join(c), t) for c, t in zip(columns, types.values())]
-            yield number, make_block(number, n_blocks, *arrays)
+        def join(pieces: Iterator[tuple]) -> Iterator[tuple]:
+            by_block = defaultdict(list)
+            for number, values in pieces:
+                by_block[number].append(values)
+            others = [np.unique(np.frombuffer(b"".join(v[1] for v in values), np.int32)) for values in by_block.values()]
+            other_ids = np.unique(np.concatenate(others)) if others else None
+            for number in sorted(by_block):
+                columns = zip(*by_block.pop(number))
+                arrays = [np.frombuffer(b"".join(c), t) for c, t in zip(columns, types.values())]
+                yield number, make_block(number, n_blocks, *arrays, other_ids, n_tasks)
 
         pieces = rows.select(
             F.col(own).cast("int").alias("own"), F.col(other).cast("int").alias("other"),
             F.col("rating").cast("float").alias("rating"), "train",
         ).mapInArrow(cut, "block int, own binary, other binary, rating binary, train binary")
-        keyed = pieces.rdd.map(lambda r: (r[0], tuple(r[1:]))).partitionBy(n_blocks, int)
-        return keyed.mapPartitionsWithIndex(join, True).persist(StorageLevel.MEMORY_AND_DISK)
+        keyed = pieces.rdd.map(lambda r: (r[0], tuple(r[1:]))).partitionBy(n_tasks, int)
+        return keyed.mapPartitions(join, True).persist(StorageLevel.MEMORY_AND_DISK)
 
     def _start(self, user_factors: DataFrame) -> RDD:
-        """The users' first factors, sent to the blocks of movies."""
+        """The users' first factors, sent to the tasks of movies."""
         n_blocks = self.n_blocks
         rank = user_factors.select(F.size("features")).first()[0]
 
@@ -165,47 +186,48 @@ class RatingBlocks:
             factors = np.array([r[1] for r in rows], np.float32).reshape(-1, rank)
             blocks = block_of(ids, n_blocks)
             for b in np.unique(blocks).tolist():
-                yield b, (ids[blocks == b], factors[blocks == b])
+                yield b, (b, ids[blocks == b], factors[blocks == b])
 
         def place(items: Iterator[tuple]) -> Iterator[tuple]:
-            block, parts = None, []
+            parts = defaultdict(list)
             for _, value in items:
-                if isinstance(value, Block):
-                    block = value
-                else:
-                    parts.append(value)
-            factors = np.full((len(block.ids), rank), np.nan, np.float32)
-            for ids, values in parts:
-                factors[np.searchsorted(block.ids, ids)] = values
-            return _sent(block, factors)
-
-        first = user_factors.select("id", "features").rdd.mapPartitions(cut).partitionBy(n_blocks, int)
-        return self.users.union(first).mapPartitions(place).partitionBy(n_blocks, int)
+                if not isinstance(value, Block):
+                    parts[value[0]].append(value[1:])
+                    continue
+                factors = np.full((len(value.ids), rank), np.nan, np.float32)
+                for ids, values in parts.pop(value.number, []):
+                    factors[np.searchsorted(value.ids, ids)] = values
+                yield from _sent(value, factors)
+
+        first = user_factors.select("id", "features").rdd.mapPartitions(cut).partitionBy(self.n_tasks, int)
+        return first.union(self.users).mapPartitions(place).partitionBy(self.n_tasks, int)
 
     def errors(self, user_factors: DataFrame, reg_param: float, max_iters: Iterable[int]) -> dict[int, float | None]:
         """Held-out RMSE after each number of iterations in `max_iters`, begun from `user_factors` (id, features)."""
 
         def step(items: Iterator[tuple]) -> Iterator[tuple]:
-            block, factors = _received(items)
-            return iter(()) if factors is None else _sent(block, solve(block, factors, reg_param))
+            factors, blocks = _received(items)
+            for block in blocks:
+                yield from _sent(block, solve(block, factors, reg_param))
 
         def judge(items: Iterator[tuple]) -> Iterator[tuple[float, int]]:
-            block, factors = _received(items)
-            if factors is not None:
+            factors, blocks = _received(items)
+            for block in blocks:
                 yield squared_error(block, solve(block, factors, reg_param), factors)
 
         found, wanted = {}, set(max_iters)
         sent = self._start(user_factors)
         for done in range(1, max(wanted) + 1):
-            to_users = self.movies.union(sent).mapPartitions(step).partitionBy(self.n_blocks, int)
-            at_users = self.users.union(to_users)
+            # Factors come first, so that a task needs to hold only one block.
+            to_users = sent.union(self.movies).mapPartitions(step).partitionBy(self.n_tasks, int)
+            at_users = to_users.union(self.users)
             if done in wanted:
                 # Later iterations go on from the shuffled factors of this one.
                 sums = at_users.mapPartitions(judge).collect()
                 n = sum(count for _, count in sums)
                 error = math.sqrt(sum(total for total, _ in sums) / n) if n else math.nan
                 found[done] = None if math.isnan(error) else error
-            sent = at_users.mapPartitions(step).partitionBy(self.n_blocks, int)
+            sent = at_users.mapPartitions(step).partitionBy(self.n_tasks, int)
         return found
 
     def unpersist(self) -> None:

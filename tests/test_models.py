@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
+from cinelytics.functions.columns import hash_bucket
 from cinelytics.operators import als_paths, cluster, recommend, text_features
 
 
@@ -82,6 +83,22 @@ def test_grid_search_runs_shared_iterations_once_and_scores_as_if_each_model_wer
     assert sum(iterations) == 0
 
 
+def test_smaller_blocks_send_no_more_factors_and_give_the_same_errors(spark, planted, monkeypatch):
+    rows = planted.withColumn("train", hash_bucket("7", "user_id", "movie_id") < 80)
+    start = recommend.als_fit(planted, recommend.AlsParams(rank=3, max_iter=0)).userFactors
+    errors, sent = [], []
+    for size in (als_paths.RATINGS_PER_BLOCK, 200):
+        monkeypatch.setattr(als_paths, "RATINGS_PER_BLOCK", size)
+        ratings = als_paths.RatingBlocks(rows)
+        blocks = [b for _, b in ratings.users.union(ratings.movies).collect()]
+        sent.append((len(blocks), sum(len(ids) for b in blocks for ids in b.needed)))
+        errors.append(ratings.errors(start, 0.01, (1, 3)))
+        ratings.unpersist()
+    # 200 users and 60 movies, each sent to two tasks at most.
+    assert sent[1][0] > 2 * sent[0][0] and sent[1][1] <= 2 * 260
+    assert errors[0] == pytest.approx(errors[1], abs=1e-5)
+
+
 def test_a_block_is_solved_alike_in_steps_of_any_size(monkeypatch):
     rng = np.random.default_rng(5)
     users, movies = rng.integers(0, 9, 400), rng.integers(0, 30, 400)
