@@ -1,5 +1,7 @@
 """Training and clustering jobs on the generated tables, checked by the laws they promise."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -125,6 +127,11 @@ def test_recommend_titles_fits_only_the_model_it_uses_to_the_end(spark, data_roo
     assert sum(iterations) in (4, 10, 15)
 
 
+def test_the_whole_search_runs_at_once_on_twelve_cores():
+    cluster_of_12 = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=12))
+    assert jobs.trial_parallelism(cluster_of_12) == len(recommend.GRID_RANKS) * len(recommend.GRID_REG_PARAMS)
+
+
 def test_fit_or_load_model_beats_the_training_mean_on_held_out_rows(spark, base):
     row = jobs.fit_or_load_model(spark, base).first()
     assert (row["rank"], row.max_iter) in {(r, i) for r in (5, 7, 10) for i in (4, 10, 15)}
